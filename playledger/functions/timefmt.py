@@ -48,5 +48,19 @@ def russian_label(local: Column) -> Column:
         F.dayofmonth(local),
         F.element_at(months, F.month(local)),
         F.year(local),
-        F.date_format(local, "HH:mm"),
+        hh_mm(local),
+    )
+
+
+def hh_mm(local: Column) -> Column:
+    """'HH:MM' of a local NTZ time, read from its fields (no zone involved)."""
+    return F.format_string("%02d:%02d", F.hour(local), F.minute(local))
+
+
+def iso_seconds(local: Column) -> Column:
+    """'YYYY-MM-DDTHH:MM:SS' of a local NTZ time, read from its fields."""
+    return F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d",
+        F.year(local), F.month(local), F.dayofmonth(local),
+        F.hour(local), F.minute(local), F.second(local),
     )

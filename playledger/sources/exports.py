@@ -84,36 +84,47 @@ _MEMBER_SCHEMA = T.StructType([
 ])
 
 
-def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unpack each archive; one output row per file member, text as UTF-8.
+def _unzipper(columns: list[str]):
+    """Build the per-partition unzip function.
 
-    A member that is not valid UTF-8 gets NULL content (quarantined later as
-    ``bad_json``); an unreadable archive yields no members.
+    It is a closure so that it ships to the Python workers by value, with
+    nothing to import there but the standard library and pandas.
     """
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            out = []
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(row.data))
-                infos = archive.infolist()
-            except zipfile.BadZipFile:
-                continue
-            for info in infos:
-                if info.is_dir():
-                    continue
+
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Unpack each archive; one output row per file member, text as UTF-8.
+
+        A member that is not valid UTF-8 gets NULL content (quarantined later
+        as ``bad_json``); an unreadable archive yields no members.
+        """
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                out = []
                 try:
-                    text = archive.read(info).decode("utf-8")
-                except UnicodeDecodeError:
-                    text = None
-                out.append((row.listener_id, row.archive_id, row.archive_name, row.uploaded_at, info.filename, text))
-            if out:
-                yield pd.DataFrame(out, columns=[f.name for f in _MEMBER_SCHEMA.fields])
+                    archive = zipfile.ZipFile(io.BytesIO(row.data))
+                    infos = archive.infolist()
+                except zipfile.BadZipFile:
+                    continue
+                for info in infos:
+                    if info.is_dir():
+                        continue
+                    try:
+                        text = archive.read(info).decode("utf-8")
+                    except UnicodeDecodeError:
+                        text = None
+                    out.append((row.listener_id, row.archive_id, row.archive_name, row.uploaded_at,
+                                info.filename, text))
+                if out:
+                    yield pd.DataFrame(out, columns=columns)
+
+    return unzip
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """File members of every archive: listener, archive, member path, text."""
+    columns = [f.name for f in _MEMBER_SCHEMA.fields]
     return archives.select("listener_id", "archive_id", "archive_name", "uploaded_at", "data").mapInPandas(
-        _unzip_batches, _MEMBER_SCHEMA
+        _unzipper(columns), _MEMBER_SCHEMA
     )
 
 

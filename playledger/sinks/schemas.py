@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _s(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _s(ddl: str) -> str:
+    return ddl
+
+
+def table_schema(name: str) -> T.StructType:
+    """The table's schema (parsed with the active session)."""
+    return T.StructType.fromDDL(TABLES[name])
 
 
 TABLES = {

@@ -33,7 +33,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def schema(self, name: str) -> T.StructType:
-        return schemas.TABLES[name]
+        return schemas.table_schema(name)
 
     def read(self, name: str) -> DataFrame:
         """The table, or an empty frame of its schema when nothing was written."""

@@ -227,3 +227,44 @@ def recent_raw_plays(raw: DataFrame, k: int = 20) -> DataFrame:
         F.get_json_object("payload", "$.track.name").alias("track_name"),
         F.get_json_object("payload", "$.track.artists[0].name").alias("artist_name"),
     )
+
+
+def plays_crediting(local: DataFrame, artist: F.Column) -> DataFrame:
+    """Plays whose artist_names contain ``artist`` exactly."""
+    return local.where(F.array_contains("artist_names", artist))
+
+
+def plays_tagged(local: DataFrame, tags: DataFrame, genre: F.Column) -> DataFrame:
+    """Plays carrying ``genre`` among their artists' tags, each play once."""
+    tagged = play_genres(local, tags).where(F.col("genre") == genre).select(*PLAY_KEY)
+    return local.join(tagged, list(PLAY_KEY), "left_semi")
+
+
+def listen_again_candidates(
+    plays: DataFrame, as_of, min_plays: int, idle_days: int, k: int = 10,
+) -> DataFrame:
+    """Per listener, often-played tracks not heard for ``idle_days`` before ``as_of``.
+
+    Counts plays per (listener, track_id) up to ``as_of``; a track qualifies
+    with at least ``min_plays`` plays and a last play before ``as_of`` minus
+    ``idle_days`` days.  Ranked by plays, then the earlier last play, then id;
+    the name is the one on the latest play.
+    """
+    cutoff = F.lit(as_of).cast("timestamp")
+    counted = (
+        plays.where(F.col("track_id").isNotNull() & (F.col("played_at") <= cutoff))
+        .groupBy("listener_id", "track_id")
+        .agg(
+            F.count(F.lit(1)).alias("play_count"),
+            F.max("played_at").alias("last_played_at"),
+            F.max_by("track_name", "played_at").alias("track_name"),
+        )
+    )
+    idle = counted.where(
+        (F.col("play_count") >= min_plays)
+        & (F.col("last_played_at") < cutoff - F.expr(f"INTERVAL {int(idle_days)} DAYS"))
+    )
+    order = [F.col("play_count").desc(), F.col("last_played_at").asc(), F.col("track_id").asc()]
+    return top_k(idle, order, k, ("listener_id",)).select(
+        "listener_id", "rank", "track_id", "track_name", "play_count", "last_played_at",
+    )

@@ -7,6 +7,7 @@ zone; per-listener reports rank every listener separately.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from playledger.operators import reports as rep
 from playledger.operators import timezones
 from playledger.plans.datasets import ListeningSources
@@ -191,3 +192,53 @@ def all_time_top_artists(spark: SparkSession, source_dir: str, k: int = 20) -> D
 
 def recent_raw_plays(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return rep.recent_raw_plays(ListeningSources(spark, source_dir).raw_plays, k)
+
+
+def _period_top_artist(s: ListeningSources, start: str, end: str) -> DataFrame:
+    """The period's most played artist name (one row, or none)."""
+    return rep.top_artists(s.period(start, end), 1).select(F.col("artist_name").alias("chosen"))
+
+
+def _period_top_genre(s: ListeningSources, start: str, end: str) -> DataFrame:
+    return rep.top_genres(s.period(start, end), s.tags, 1).select(F.col("genre").alias("chosen"))
+
+
+def artist_filtered_top_tracks(spark: SparkSession, source_dir: str, artist: str | None = None,
+                               start: str = PERIOD_START, end: str = PERIOD_END, k: int = 10) -> DataFrame:
+    """Top tracks among plays crediting ``artist`` (default: the period's top artist)."""
+    s = ListeningSources(spark, source_dir)
+    period = s.period(start, end)
+    if artist is not None:
+        chosen = rep.plays_crediting(period, F.lit(artist))
+    else:
+        top = _period_top_artist(s, start, end)
+        chosen = period.join(F.broadcast(top), F.array_contains("artist_names", F.col("chosen")), "left_semi")
+    return rep.top_tracks(chosen, k).select("rank", "track_name", "artists", "play_count")
+
+
+def genre_filtered_top_tracks(spark: SparkSession, source_dir: str, genre: str | None = None,
+                              start: str = PERIOD_START, end: str = PERIOD_END, k: int = 10) -> DataFrame:
+    """Top tracks among plays tagged ``genre`` (default: the period's top genre)."""
+    s = ListeningSources(spark, source_dir)
+    period = s.period(start, end)
+    if genre is not None:
+        chosen = rep.plays_tagged(period, s.tags, F.lit(genre))
+    else:
+        top = _period_top_genre(s, start, end)
+        tagged = rep.play_genres(period, s.tags).join(
+            F.broadcast(top), F.col("genre") == F.col("chosen"), "left_semi"
+        ).select(*rep.PLAY_KEY)
+        chosen = period.join(tagged, list(rep.PLAY_KEY), "left_semi")
+    return rep.top_tracks(chosen, k).select("rank", "track_name", "artists", "play_count")
+
+
+LISTEN_AGAIN_AS_OF = "2025-01-01 00:00:00Z"
+LISTEN_AGAIN_MIN_PLAYS = 2
+LISTEN_AGAIN_IDLE_DAYS = 90
+
+
+def listen_again_candidates(spark: SparkSession, source_dir: str, as_of: str = LISTEN_AGAIN_AS_OF,
+                            min_plays: int = LISTEN_AGAIN_MIN_PLAYS, idle_days: int = LISTEN_AGAIN_IDLE_DAYS,
+                            k: int = 10) -> DataFrame:
+    s = ListeningSources(spark, source_dir)
+    return rep.listen_again_candidates(s.mart, as_of, min_plays, idle_days, k)

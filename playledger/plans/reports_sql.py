@@ -7,7 +7,13 @@ shared CTEs of ``plans.base_sql`` and the same default period and k.
 from __future__ import annotations
 
 from playledger.plans.base_sql import LOCAL_CTES, MART_CTES, RAW_PLAYS_CTES, TAGGED_CTES
-from playledger.plans.reports import PERIOD_END, PERIOD_START
+from playledger.plans.reports import (
+    LISTEN_AGAIN_AS_OF,
+    LISTEN_AGAIN_IDLE_DAYS,
+    LISTEN_AGAIN_MIN_PLAYS,
+    PERIOD_END,
+    PERIOD_START,
+)
 
 _IN_PERIOD = f"played_date_local BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'"
 
@@ -208,3 +214,42 @@ SELECT CAST(row_number() OVER (ORDER BY played_at DESC, listener_id) AS INTEGER)
        json_extract_string(payload, '$.track.name') AS track_name,
        json_extract_string(payload, '$.track.artists[0].name') AS artist_name
 FROM raw_plays QUALIFY rank <= 20"""
+
+_TOP_TRACKS_OF = """SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, track_name NULLS LAST,
+            array_to_string(artist_names, ', '), artist_names) AS INTEGER) AS rank,
+       track_name, array_to_string(artist_names, ', ') AS artists, count(*) AS play_count
+FROM {src} GROUP BY track_name, artist_names QUALIFY rank <= 10"""
+
+ARTIST_FILTERED_TOP_TRACKS_SQL = LOCAL_CTES + f""", {_PERIOD}, {_EXPLODED.format(src='period')},
+top_artist AS (
+  SELECT artist_name FROM exploded GROUP BY artist_name ORDER BY count(*) DESC, artist_name NULLS LAST LIMIT 1
+),
+chosen AS (SELECT * FROM period WHERE list_contains(artist_names, (SELECT artist_name FROM top_artist)))
+""" + _TOP_TRACKS_OF.format(src="chosen")
+
+GENRE_FILTERED_TOP_TRACKS_SQL = TAGGED_CTES + f""", {_PERIOD}, {_PLAY_GENRES.format(src='period')},
+top_genre AS (SELECT genre FROM play_genres GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 1),
+chosen AS (
+  SELECT * FROM period p WHERE EXISTS (
+    SELECT 1 FROM play_genres g WHERE g.listener_id = p.listener_id AND g.played_at = p.played_at
+      AND g.genre = (SELECT genre FROM top_genre))
+)
+""" + _TOP_TRACKS_OF.format(src="chosen")
+
+LISTEN_AGAIN_CANDIDATES_SQL = MART_CTES + """,
+counted AS (
+  SELECT listener_id, track_id, count(*) AS play_count, max(played_at) AS last_played_at,
+         arg_max(track_name, played_at) AS track_name
+  FROM mart WHERE track_id IS NOT NULL AND played_at <= TIMESTAMPTZ '{as_of}'
+  GROUP BY listener_id, track_id
+)
+SELECT listener_id,
+       CAST(row_number() OVER (PARTITION BY listener_id ORDER BY play_count DESC, last_played_at, track_id) AS INTEGER) AS rank,
+       track_id, track_name, play_count, last_played_at
+FROM counted
+WHERE play_count >= {min_plays} AND last_played_at < TIMESTAMPTZ '{as_of}' - INTERVAL {idle} DAY
+QUALIFY rank <= 10"""
+
+LISTEN_AGAIN_CANDIDATES_SQL = LISTEN_AGAIN_CANDIDATES_SQL.format(
+    as_of=LISTEN_AGAIN_AS_OF, min_plays=LISTEN_AGAIN_MIN_PLAYS, idle=LISTEN_AGAIN_IDLE_DAYS,
+)

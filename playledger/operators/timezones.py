@@ -121,10 +121,10 @@ def filter_local_dates(plays: DataFrame, zones: DataFrame, start: date | str, en
     """
     lo, hi = utc_range_for_local_dates(start, end)
     near = plays.where((F.col("played_at") >= lo) & (F.col("played_at") < hi))
-    if "event_date" in plays.columns:
-        first = (_as_date(start) - _ZONE_REACH).isoformat()
-        last = (_as_date(end) + _ZONE_REACH).isoformat()
-        near = near.where(F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    if "event_month" in plays.columns:
+        first = (_as_date(start) - _ZONE_REACH).replace(day=1).isoformat()
+        last = (_as_date(end) + _ZONE_REACH).replace(day=1).isoformat()
+        near = near.where(F.col("event_month").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     local = localize(near, zones)
     s, e = _as_date(start).isoformat(), _as_date(end).isoformat()
     return local.where(F.col("played_date_local").between(F.lit(s).cast("date"), F.lit(e).cast("date")))

@@ -36,6 +36,11 @@ def utc_date(ts: F.Column) -> F.Column:
     return utc_wall_clock(ts).cast("date")
 
 
+def utc_month(ts: F.Column) -> F.Column:
+    """First day of the instant's UTC month: the partition of event tables."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -97,61 +102,61 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
     First write wins per (listener_id, played_at): within the batch by
     fetched_at, file_name and position; across batches by arrival.  Unseen
     plays older than the cursor are still inserted.  One run per fetch.
+    Each body is parsed once, into a staged table of items.
     """
     now = now or now_utc()
-    status = play_src.response_status(pages).dropDuplicates(["fetch_id"]).withColumn(
-        "run_id", ledger.run_id(PLAYS_PIPELINE, F.col("fetch_id"))
-    ).withColumn("pipeline_name", F.lit(PLAYS_PIPELINE)).withColumn(
-        "started_at", F.col("fetched_at")
-    ).checkpoint(eager=True)
+    parsed = warehouse.stage(play_src.parse_play_pages(pages), "play_items")
+    status = play_src.parsed_status(parsed).dropDuplicates(["fetch_id"]).select(
+        "*", ledger.run_id(PLAYS_PIPELINE, F.col("fetch_id")).alias("run_id"),
+        F.lit(PLAYS_PIPELINE).alias("pipeline_name"), F.col("fetched_at").alias("started_at"),
+    )
     warehouse.append("run_log", ledger.started_rows(status, now))
     try:
         archive_responses(warehouse, play_responses(pages), now)
-        items = play_src.explode_play_items(pages)
+        items = play_src.parsed_items(parsed)
         winners = first_per_key(
             items.where(F.col("played_at").isNotNull()),
             ["listener_id", "played_at"], ["fetched_at", "file_name", "position"],
         )
         batch = winners.select(
             "listener_id", "played_at", "track_id", F.col("item").alias("payload"), "fetch_id", "file_name",
-            "fetched_at", F.lit(now).alias("ingested_at"), utc_date(F.col("played_at")).alias("event_date"),
+            "fetched_at", F.lit(now).alias("ingested_at"), utc_month(F.col("played_at")).alias("event_month"),
         )
-        fresh = warehouse.insert_absent("raw_recently_played", batch, ["listener_id", "played_at"])
+        result = warehouse.insert_absent("raw_recently_played", batch, ["listener_id", "played_at"])
         _advance(warehouse, cur.play_cursors(items), now)
-        dates = warehouse.partition_values(batch, "event_date")
         won = (
-            warehouse.read("raw_recently_played").where(F.col("event_date").isin(dates) if dates else F.lit(False))
+            warehouse.read("raw_recently_played")
+            .where(F.col("event_month").isin(result.dates) if result.dates else F.lit(False))
             .join(status.select("fetch_id"), "fetch_id", "left_semi")
             .groupBy("fetch_id").agg(F.count(F.lit(1)).alias("inserted_count"))
         )
+        final = status.join(won, "fetch_id", "left").select(
+            "run_id", "pipeline_name", "listener_id", "fetch_id",
+            F.col("item_count").alias("extracted_count"),
+            F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
+            F.coalesce(F.col("error"), F.lit("error response")).alias("error_message"),
+            "started_at", F.col("fetched_at").alias("finished_at"), "error",
+        )
+        outcome = F.when(F.col("error").isNotNull(), F.lit(ledger.FAILED)).otherwise(F.lit(ledger.SUCCEEDED))
+        warehouse.append("run_log", ledger.run_rows(final, outcome, now, 1))
     except Exception as exc:
         _record_failure(warehouse, status, exc)
         raise
-    final = status.join(won, "fetch_id", "left").select(
-        "run_id", "pipeline_name", "listener_id", "fetch_id",
-        F.col("item_count").alias("extracted_count"),
-        F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
-        F.coalesce(F.col("error"), F.lit("error response")).alias("error_message"),
-        "started_at", F.col("fetched_at").alias("finished_at"), "error",
-    )
-    outcome = F.when(F.col("error").isNotNull(), F.lit(ledger.FAILED)).otherwise(F.lit(ledger.SUCCEEDED))
-    warehouse.append("run_log", ledger.run_rows(final, outcome, now, 1))
     totals = status.agg(F.sum("item_count"), F.count(F.lit(1))).first()
-    return LoadResult(int(totals[0] or 0), fresh.count(), int(totals[1]))
+    return LoadResult(int(totals[0] or 0), result.inserted, int(totals[1]))
 
 
-def _page_states(pages: DataFrame, now: datetime) -> DataFrame:
+def _page_states(parsed: DataFrame, now: datetime) -> DataFrame:
     """Per landed page: error flag, stated total, item count and dated range."""
-    status = scrob_src.page_status(pages).dropDuplicates(["fetch_id", "page"])
-    items = scrob_src.explode_scrobble_items(pages)
-    dated = cur.dated_scrobble_items(items).groupBy("fetch_id", "page").agg(
+    status = parsed.drop("tracks").dropDuplicates(["fetch_id", "page"])
+    dated = cur.dated_scrobble_items(scrob_src.parsed_scrobble_items(parsed)).groupBy("fetch_id", "page").agg(
         F.max("event_at").alias("newest_dated_at"),
-        F.min(utc_date(F.col("event_at"))).alias("first_event_date"),
-        F.max(utc_date(F.col("event_at"))).alias("last_event_date"),
+        F.min(utc_month(F.col("event_at"))).alias("first_event_month"),
+        F.max(utc_month(F.col("event_at"))).alias("last_event_month"),
     )
     return status.join(dated, ["fetch_id", "page"], "left").select(
         "fetch_id", "page", "listener_id", "is_error", "total_pages", "error", "item_count",
-        "newest_dated_at", "first_event_date", "last_event_date", "fetched_at",
+        "newest_dated_at", "first_event_month", "last_event_month", "fetched_at",
         F.lit(now).alias("logged_at"),
     )
 
@@ -165,29 +170,30 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
     counts every item before filtering, inserted counts raw rows won by it.
     """
     now = now or now_utc()
-    fetches = pages.select("fetch_id", "listener_id", "fetched_at").groupBy("fetch_id").agg(
+    parsed = warehouse.stage(scrob_src.page_status(pages), "scrobble_pages")
+    fetches = parsed.groupBy("fetch_id").agg(
         F.max("listener_id").alias("listener_id"),
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("finished_at"),
-    ).withColumn("run_id", ledger.run_id(SCROBBLES_PIPELINE, F.col("fetch_id"))).withColumn(
-        "pipeline_name", F.lit(SCROBBLES_PIPELINE)
-    ).checkpoint(eager=True)
+    ).select(
+        "*", ledger.run_id(SCROBBLES_PIPELINE, F.col("fetch_id")).alias("run_id"),
+        F.lit(SCROBBLES_PIPELINE).alias("pipeline_name"),
+    )
     warehouse.append("run_log", ledger.started_rows(fetches, now))
     try:
         archive_responses(warehouse, scrobble_responses(pages), now)
-        warehouse.insert_absent("scrobble_page_log", _page_states(pages, now), ["fetch_id", "page"], None)
-        items = scrob_src.explode_scrobble_items(pages)
+        warehouse.insert_absent("scrobble_page_log", _page_states(parsed, now), ["fetch_id", "page"], None)
+        items = scrob_src.parsed_scrobble_items(parsed)
         keyed = scrob_ops.key_scrobbles(scrob_ops.normalize_scrobbles(items))
         winners = first_per_key(keyed, ["listener_id", "event_key"], ["fetched_at", "fetch_id", "page", "position"])
         batch = winners.select(
             "listener_id", "event_key", "scrobbled_at", "artist_name", "track_name", "album_name",
             F.col("item").alias("payload"), "fetch_id", "page", "position", "fetched_at",
-            F.lit(now).alias("ingested_at"), utc_date(F.col("scrobbled_at")).alias("event_date"),
+            F.lit(now).alias("ingested_at"), utc_month(F.col("scrobbled_at")).alias("event_month"),
         )
-        fresh = warehouse.insert_absent("raw_scrobbles", batch, ["listener_id", "event_key"])
+        result = warehouse.insert_absent("raw_scrobbles", batch, ["listener_id", "event_key"])
 
         page_log = warehouse.read("scrobble_page_log").join(fetches.select("fetch_id"), "fetch_id", "left_semi")
-        page_log = page_log.checkpoint(eager=True)
         completeness = cur.fetch_completeness(page_log)
         complete = completeness.where("complete").select("fetch_id")
         batch_cursors = (
@@ -197,10 +203,10 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
         )
         _advance(warehouse, batch_cursors, now)
 
-        bounds = page_log.agg(F.min("first_event_date"), F.max("last_event_date")).first()
+        bounds = page_log.agg(F.min("first_event_month"), F.max("last_event_month"), F.sum("item_count")).first()
         raw = warehouse.read("raw_scrobbles")
         if bounds[0] is not None:
-            raw = raw.where(F.col("event_date").between(F.lit(bounds[0]), F.lit(bounds[1])))
+            raw = raw.where(F.col("event_month").between(F.lit(bounds[0]), F.lit(bounds[1])))
         else:
             raw = raw.limit(0)
         won = raw.join(fetches.select("fetch_id"), "fetch_id", "left_semi").groupBy("fetch_id").agg(
@@ -210,26 +216,29 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
             F.sum("item_count").alias("extracted_count"),
             F.max_by("error", F.when(F.col("is_error"), F.col("page"))).alias("page_error"),
         )
+        final = (
+            fetches.join(completeness.select("fetch_id", "complete", "total_pages", "good_pages", "error_pages"),
+                         "fetch_id", "left")
+            .join(extracted, "fetch_id", "left").join(won, "fetch_id", "left")
+            .select(
+                "run_id", "pipeline_name", "listener_id", "fetch_id", "extracted_count",
+                F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
+                F.when(F.col("error_pages") > 0,
+                       F.concat(F.lit("error page: "), F.coalesce("page_error", F.lit("error"))))
+                .otherwise(F.concat(F.lit("incomplete fetch: "), F.coalesce("good_pages", F.lit(0)).cast("string"),
+                                    F.lit(" good pages of "), F.coalesce("total_pages", F.lit(1)).cast("string")))
+                .alias("error_message"),
+                "started_at", "finished_at", "complete",
+            )
+        )
+        outcome = F.when(F.coalesce("complete", F.lit(False)), F.lit(ledger.SUCCEEDED)).otherwise(
+            F.lit(ledger.FAILED))
+        warehouse.append("run_log", ledger.run_rows(final, outcome, now, 1))
     except Exception as exc:
         _record_failure(warehouse, fetches, exc)
         raise
-    final = (
-        fetches.join(completeness.select("fetch_id", "complete", "total_pages", "good_pages", "error_pages"), "fetch_id", "left")
-        .join(extracted, "fetch_id", "left").join(won, "fetch_id", "left")
-        .select(
-            "run_id", "pipeline_name", "listener_id", "fetch_id", "extracted_count",
-            F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
-            F.when(F.col("error_pages") > 0, F.concat(F.lit("error page: "), F.coalesce("page_error", F.lit("error"))))
-            .otherwise(F.concat(F.lit("incomplete fetch: "), F.coalesce("good_pages", F.lit(0)).cast("string"),
-                                F.lit(" good pages of "), F.coalesce("total_pages", F.lit(1)).cast("string")))
-            .alias("error_message"),
-            "started_at", "finished_at", "complete",
-        )
-    )
-    outcome = F.when(F.coalesce("complete", F.lit(False)), F.lit(ledger.SUCCEEDED)).otherwise(F.lit(ledger.FAILED))
-    warehouse.append("run_log", ledger.run_rows(final, outcome, now, 1))
-    totals = page_log.agg(F.sum("item_count")).first()
-    return LoadResult(int(totals[0] or 0), fresh.count(), fetches.count())
+    extracted_total = parsed.dropDuplicates(["fetch_id", "page"]).agg(F.sum("item_count")).first()[0]
+    return LoadResult(int(extracted_total or 0), result.inserted, fetches.count())
 
 
 def raw_plays_table(warehouse: Warehouse) -> DataFrame:
@@ -270,7 +279,7 @@ def import_streaming_history(
 
     now = now or now_utc()
     run = run_label or f"{EXPORT_PIPELINE}:{now.isoformat()}"
-    docs = export_src.export_documents(files, archives).checkpoint(eager=True)
+    docs = warehouse.stage(export_src.export_documents(files, archives), "export_documents")
     rejected_docs = docs.where(F.col("reject_reason").isNotNull()).select(
         "listener_id", "source_file", F.lit(None).cast("int").alias("position"),
         F.col("reject_reason").alias("reason"),
@@ -278,7 +287,7 @@ def import_streaming_history(
     elements = export_src.explode_objects(
         docs.where(F.col("reject_reason").isNull()), ["listener_id", "source_file", "uploaded_at"]
     )
-    read = export_ops.read_export_elements(elements).checkpoint(eager=True)
+    read = warehouse.stage(export_ops.read_export_elements(elements), "export_elements")
     zoneless = read.where(F.col("complete") & ~F.col("zoned")).select(
         "listener_id", "source_file", "position", F.lit("time_without_zone").alias("reason"),
     )
@@ -294,15 +303,14 @@ def import_streaming_history(
     batch = winners.select(
         "listener_id", "event_key", "ended_at", "track_uri", "track_name", "artist_name", "album_name",
         "ms_played", "source_file", F.col("element").alias("payload"), "uploaded_at", "position",
-        F.lit(now).alias("ingested_at"), utc_date(F.col("ended_at")).alias("event_date"),
+        F.lit(now).alias("ingested_at"), utc_month(F.col("ended_at")).alias("event_month"),
     )
-    fresh = warehouse.insert_absent("raw_export_history", batch, ["listener_id", "event_key"])
+    result = warehouse.insert_absent("raw_export_history", batch, ["listener_id", "event_key"])
 
-    dates = warehouse.partition_values(batch, "event_date")
     loaded = docs.where(F.col("reject_reason").isNull()).select("listener_id", "source_file")
     extracted = normalized.groupBy("listener_id", "source_file").agg(F.count(F.lit(1)).alias("extracted_count"))
     table = warehouse.read("raw_export_history")
-    table = table.where(F.col("event_date").isin(dates)) if dates else table.limit(0)
+    table = table.where(F.col("event_month").isin(result.dates)) if result.dates else table.limit(0)
     inserted = table.join(loaded, ["listener_id", "source_file"], "left_semi").groupBy(
         "listener_id", "source_file"
     ).agg(F.count(F.lit(1)).alias("inserted_count"))
@@ -315,16 +323,16 @@ def import_streaming_history(
         F.lit(run).alias("run_id"), F.lit(now).alias("counted_at"),
     )
     warehouse.append("export_file_counts", counts)
+    summary = docs.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
     n_extracted = normalized.count()
-    n_inserted = fresh.count()
-    span = docs.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
     run_row = warehouse.spark.createDataFrame(
-        [(run, EXPORT_PIPELINE, None, None, n_extracted, n_inserted, None, span[0] or now, span[1] or now)],
+        [(run, EXPORT_PIPELINE, None, None, n_extracted, result.inserted, None,
+          summary[0] or now, summary[1] or now)],
         "run_id string, pipeline_name string, listener_id bigint, fetch_id bigint, extracted_count bigint, "
         "inserted_count bigint, error_message string, started_at timestamp, finished_at timestamp",
     )
     warehouse.append("run_log", ledger.run_rows(run_row, F.lit(ledger.SUCCEEDED), now, 1))
-    return LoadResult(n_extracted, n_inserted, 1)
+    return LoadResult(n_extracted, result.inserted, 1)
 
 
 def export_history_table(warehouse: Warehouse) -> DataFrame:
@@ -358,15 +366,16 @@ def build_listening_mart(warehouse: Warehouse, now: datetime | None = None) -> L
         warehouse.read("mart_rejects").select(*keys)
     )
     pending = raw.join(done, keys, "left_anti")
-    flat = play_ops.flatten_plays(pending).withColumn("event_date", utc_date(F.col("played_at")))
-    flat = flat.checkpoint(eager=True)
+    flat = warehouse.stage(
+        play_ops.flatten_plays(pending).withColumn("event_month", utc_month(F.col("played_at"))), "mart_batch"
+    )
     good = flat.where(F.col("reject_reason").isNull()).select(
         *play_ops.MART_COLUMNS, F.col("ingested_at").alias("raw_ingested_at"),
-        F.lit(now).alias("transformed_at"), "event_date",
+        F.lit(now).alias("transformed_at"), "event_month",
     )
     bad = flat.where(F.col("reject_reason").isNotNull()).select(
         "listener_id", "played_at", F.col("reject_reason").alias("reason"), "payload",
-        F.lit(now).alias("rejected_at"), "event_date",
+        F.lit(now).alias("rejected_at"), "event_month",
     )
     warehouse.append("mart_listening_history", good)
     warehouse.append("mart_rejects", bad)
@@ -397,8 +406,8 @@ def enrich_artist_genres(warehouse: Warehouse, lookups: DataFrame, now: datetime
     rows = usable.select(
         "artist_id", "artist_name", "fetched_at", "outcome", "tags", "lookup_id", F.lit(now).alias("applied_at"),
     )
-    fresh = warehouse.insert_absent("artist_log", rows, ["lookup_id"], None)
-    return LoadResult(usable.count(), fresh.count(), 0)
+    result = warehouse.insert_absent("artist_log", rows, ["lookup_id"], None)
+    return LoadResult(result.staged.count(), result.inserted, 0)
 
 
 def artist_dimension_table(warehouse: Warehouse) -> DataFrame:
@@ -421,7 +430,7 @@ def apply_timezone_settings(warehouse: Warehouse, settings: DataFrame, now: date
     valid = timezones.valid_zone_writes(settings).dropDuplicates(
         ["listener_id", "setting_name", "setting_value", "updated_at"]
     ).withColumn("accepted_at", F.lit(now))
-    fresh = warehouse.insert_absent(
+    result = warehouse.insert_absent(
         "settings_log", valid, ["listener_id", "setting_name", "setting_value", "updated_at"], None
     )
-    return LoadResult(settings.count(), fresh.count(), 0)
+    return LoadResult(result.staged.count(), result.inserted, 0)

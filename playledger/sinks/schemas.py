@@ -21,17 +21,17 @@ TABLES = {
     ),
     "raw_recently_played": _s(
         "listener_id BIGINT, played_at TIMESTAMP, track_id STRING, payload STRING, fetch_id BIGINT, "
-        "file_name STRING, fetched_at TIMESTAMP, ingested_at TIMESTAMP, event_date DATE"
+        "file_name STRING, fetched_at TIMESTAMP, ingested_at TIMESTAMP, event_month DATE"
     ),
     "raw_scrobbles": _s(
         "listener_id BIGINT, event_key STRING, scrobbled_at TIMESTAMP, artist_name STRING, track_name STRING, "
         "album_name STRING, payload STRING, fetch_id BIGINT, page INT, position INT, fetched_at TIMESTAMP, "
-        "ingested_at TIMESTAMP, event_date DATE"
+        "ingested_at TIMESTAMP, event_month DATE"
     ),
     "raw_export_history": _s(
         "listener_id BIGINT, event_key STRING, ended_at TIMESTAMP, track_uri STRING, track_name STRING, "
         "artist_name STRING, album_name STRING, ms_played INT, source_file STRING, payload STRING, "
-        "uploaded_at TIMESTAMP, position INT, ingested_at TIMESTAMP, event_date DATE"
+        "uploaded_at TIMESTAMP, position INT, ingested_at TIMESTAMP, event_month DATE"
     ),
     "export_rejects": _s(
         "listener_id BIGINT, source_file STRING, position INT, reason STRING, position_key INT, "
@@ -39,7 +39,7 @@ TABLES = {
     ),
     "scrobble_page_log": _s(
         "fetch_id BIGINT, page INT, listener_id BIGINT, is_error BOOLEAN, total_pages INT, error STRING, "
-        "item_count BIGINT, newest_dated_at TIMESTAMP, first_event_date DATE, last_event_date DATE, "
+        "item_count BIGINT, newest_dated_at TIMESTAMP, first_event_month DATE, last_event_month DATE, "
         "fetched_at TIMESTAMP, logged_at TIMESTAMP"
     ),
     "export_file_counts": _s(
@@ -50,10 +50,10 @@ TABLES = {
         "listener_id BIGINT, played_at TIMESTAMP, track_id STRING, track_name STRING, artist_names ARRAY<STRING>, "
         "artist_ids ARRAY<STRING>, album_id STRING, album_name STRING, album_release_date STRING, "
         "duration_ms INT, explicit BOOLEAN, popularity SMALLINT, spotify_url STRING, "
-        "raw_ingested_at TIMESTAMP, transformed_at TIMESTAMP, event_date DATE"
+        "raw_ingested_at TIMESTAMP, transformed_at TIMESTAMP, event_month DATE"
     ),
     "mart_rejects": _s(
-        "listener_id BIGINT, played_at TIMESTAMP, reason STRING, payload STRING, rejected_at TIMESTAMP, event_date DATE"
+        "listener_id BIGINT, played_at TIMESTAMP, reason STRING, payload STRING, rejected_at TIMESTAMP, event_month DATE"
     ),
     "cursor_log": _s(
         "listener_id BIGINT, stream_name STRING, cursor_at TIMESTAMP, updated_at TIMESTAMP"
@@ -74,9 +74,9 @@ TABLES = {
 
 PARTITIONS = {
     "response_archive": ("source", "fetch_date"),
-    "raw_recently_played": ("event_date",),
-    "raw_scrobbles": ("event_date",),
-    "raw_export_history": ("event_date",),
-    "mart_listening_history": ("event_date",),
-    "mart_rejects": ("event_date",),
+    "raw_recently_played": ("event_month",),
+    "raw_scrobbles": ("event_month",),
+    "raw_export_history": ("event_month",),
+    "mart_listening_history": ("event_month",),
+    "mart_rejects": ("event_month",),
 }

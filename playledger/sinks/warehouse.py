@@ -4,18 +4,22 @@ Plain Parquet has no MERGE, DELETE or keys, so every table here only grows:
 event tables take rows whose key is absent (an anti join against the target),
 and mutable state (cursors, settings, the artist dimension, the run ledger)
 is a log folded to its latest row per key when read.  Event tables are
-partitioned by the UTC date of the event, and every event key contains the
+partitioned by the UTC month of the event, and every event key contains the
 event time, so the anti join reads only the partitions a batch touches.
+Months rather than days keep a batch that spans years of history (exports
+reach back a decade) from writing thousands of tiny files.
 Spark's file commit protocol makes each append all-or-nothing, so a failed
 or retried job never leaves a half-written batch behind.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +59,7 @@ class Warehouse:
         writer.parquet(self.path(name))
 
     def partition_values(self, df: DataFrame, column: str) -> list:
-        """Distinct values of a partition column in ``df`` (days: a bounded set)."""
+        """Distinct values of a partition column in ``df`` (months: a bounded set)."""
         return [r[0] for r in df.select(column).distinct().collect()]
 
     def existing_keys(self, name: str, keys: Sequence[str], date_column: str | None, dates: list | None) -> DataFrame:
@@ -65,21 +69,39 @@ class Warehouse:
             table = table.where(F.col(date_column).isin(dates)) if dates else table.limit(0)
         return table.select(*keys)
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once to a fresh staging folder and read it back.
+
+        Cuts the lineage (later actions re-read Parquet instead of re-running
+        the parse) and survives executor loss, unlike a cached frame.
+        """
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def insert_absent(self, name: str, batch: DataFrame, keys: Sequence[str],
-                      date_column: str | None = "event_date") -> DataFrame:
+                      date_column: str | None = "event_month") -> InsertResult:
         """Append the rows of ``batch`` whose key is not yet in the table.
 
-        ``batch`` must hold one row per key.  When the table is partitioned by
-        ``date_column`` (a date every key determines), only the partitions the
-        batch touches are read.  The batch is checkpointed first so that the
-        date list, the anti join and the append see the same rows, and the new
-        rows are checkpointed before the append so that counting them later
-        does not re-run the anti join against the grown table.  Returns the
-        appended rows.
+        ``batch`` must hold one row per key.  It is staged first so that the
+        date list, the anti join and the append see the same rows.  When the
+        table is partitioned by ``date_column`` (a date every key
+        determines), only the partitions the batch touches are read.  The
+        number of rows appended is observed during the write.
         """
-        staged = batch.checkpoint(eager=True)
+        staged = self.stage(batch, name)
         dates = self.partition_values(staged, date_column) if date_column else None
         existing = self.existing_keys(name, keys, date_column, dates)
-        fresh = staged.join(existing, list(keys), "left_anti").checkpoint(eager=True)
-        self.append(name, fresh)
-        return fresh
+        fresh = staged.join(existing, list(keys), "left_anti")
+        observation = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
+        self.append(name, fresh.observe(observation, F.count(F.lit(1)).alias("rows")))
+        return InsertResult(int(observation.get["rows"]), dates, staged)
+
+
+@dataclass
+class InsertResult:
+    """Outcome of an insert-if-absent: rows appended, dates touched, the staged batch."""
+
+    inserted: int
+    dates: list | None
+    staged: DataFrame

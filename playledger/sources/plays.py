@@ -21,16 +21,24 @@ def distinct_play_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
-def explode_play_items(pages: DataFrame) -> DataFrame:
-    """Split each body's ``items`` array into element texts with positions.
+def parse_play_pages(pages: DataFrame) -> DataFrame:
+    """Parse each body once: its ``items`` as element texts and its error."""
+    body = F.from_json("body", _BODY_ITEMS)
+    return pages.select(
+        "listener_id", "fetch_id", "fetched_at", "file_name",
+        body.getField("items").alias("items"), body.getField("error").alias("error"),
+    )
 
-    A body without an ``items`` array (error bodies, bodies lacking it) or
-    with an empty one gives no rows.  Items keep their JSON text as landed
-    (compact, key order kept); played_at is read as a UTC instant.
+
+def parsed_items(parsed: DataFrame) -> DataFrame:
+    """Items of parsed responses with positions, instant and track id.
+
+    Items keep their JSON text as landed (compact, key order kept);
+    played_at is read as a UTC instant.
     """
-    items = pages.select(
+    items = parsed.select(
         "listener_id", "fetch_id", "fetched_at", "file_name",
-        F.posexplode(F.from_json("body", _BODY_ITEMS).getField("items")).alias("position", "item"),
+        F.posexplode("items").alias("position", "item"),
     )
     key = F.from_json("item", _ITEM_KEY)
     return items.select(
@@ -41,6 +49,24 @@ def explode_play_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_status(parsed: DataFrame) -> DataFrame:
+    """Per parsed response: item count and error text (NULL when not an error)."""
+    return parsed.select(
+        "listener_id", "fetch_id", "fetched_at", "file_name",
+        F.when(F.col("items").isNull(), F.lit(0)).otherwise(F.size("items")).cast("long").alias("item_count"),
+        "error",
+    )
+
+
+def explode_play_items(pages: DataFrame) -> DataFrame:
+    """Split each body's ``items`` array into element texts with positions.
+
+    A body without an ``items`` array (error bodies, bodies lacking it) or
+    with an empty one gives no rows.
+    """
+    return parsed_items(parse_play_pages(pages))
+
+
 def scan_play_pages(pages: DataFrame) -> DataFrame:
     """One row per item of every distinct landed recent-play response."""
     return explode_play_items(distinct_play_pages(pages)).select(*SCAN_COLUMNS)
@@ -48,10 +74,4 @@ def scan_play_pages(pages: DataFrame) -> DataFrame:
 
 def response_status(pages: DataFrame) -> DataFrame:
     """Per response: item count and error text (NULL when not an error)."""
-    body = F.from_json("body", _BODY_ITEMS)
-    items = body.getField("items")
-    return pages.select(
-        "listener_id", "fetch_id", "fetched_at", "file_name",
-        F.when(items.isNull(), F.lit(0)).otherwise(F.size(items)).cast("long").alias("item_count"),
-        body.getField("error").alias("error"),
-    )
+    return parsed_status(parse_play_pages(pages))

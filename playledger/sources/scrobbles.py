@@ -46,7 +46,11 @@ def explode_scrobble_items(pages: DataFrame) -> DataFrame:
     Error pages, pages without ``recenttracks.track`` and empty arrays give no
     rows.  Now-playing items are kept.
     """
-    status = page_status(pages)
+    return parsed_scrobble_items(page_status(pages))
+
+
+def parsed_scrobble_items(status: DataFrame) -> DataFrame:
+    """Items of pages already parsed by ``page_status``."""
     return status.select(
         "listener_id", "username", "fetch_id", "page", "fetched_at",
         F.posexplode("tracks").alias("position", "item"),

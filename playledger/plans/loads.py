@@ -353,14 +353,16 @@ def export_rejects_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("export_rejects").select("listener_id", "source_file", "position", "reason")
 
 
-def build_listening_mart(warehouse: Warehouse, now: datetime | None = None) -> LoadResult:
+def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
+                         raw: DataFrame | None = None) -> LoadResult:
     """Flatten raw plays that are in neither the mart nor its quarantine.
 
-    Existing mart rows never change; rejected plays go to ``mart_rejects``
-    with their reason instead of failing the run.
+    ``raw`` defaults to the whole raw play table; a stream passes the rows it
+    has just read.  Existing mart rows never change; rejected plays go to
+    ``mart_rejects`` with their reason instead of failing the run.
     """
     now = now or now_utc()
-    raw = warehouse.read("raw_recently_played")
+    raw = warehouse.read("raw_recently_played") if raw is None else raw
     keys = ["listener_id", "played_at"]
     done = warehouse.read("mart_listening_history").select(*keys).unionByName(
         warehouse.read("mart_rejects").select(*keys)

@@ -144,3 +144,19 @@ def artist_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("artist_count", F.lit(0)).cast("long").alias("artist_count"),
         F.coalesce("play_count", F.lit(0)).cast("long").alias("play_count"),
     )
+
+
+def reconcile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all three feeds, then merge them into one de-duplicated history."""
+    from playledger.operators import discovery
+
+    s = ListeningSources(spark, source_dir)
+    wh = fresh_warehouse(spark, "reconcile")
+    loads.ingest_recent_plays(wh, s.play_pages)
+    loads.build_listening_mart(wh)
+    loads.ingest_scrobbles(wh, s.scrobble_pages)
+    loads.import_streaming_history(wh, s.export_files, s.export_archives)
+    events = discovery.feed_events(
+        wh.read("mart_listening_history"), wh.read("raw_scrobbles"), wh.read("raw_export_history"),
+    )
+    return discovery.reconcile_feeds(events)

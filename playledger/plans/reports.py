@@ -242,3 +242,56 @@ def listen_again_candidates(spark: SparkSession, source_dir: str, as_of: str = L
                             k: int = 10) -> DataFrame:
     s = ListeningSources(spark, source_dir)
     return rep.listen_again_candidates(s.mart, as_of, min_plays, idle_days, k)
+
+
+def render_period_report(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
+                         end: str = PERIOD_END) -> DataFrame:
+    """The whole dashboard of one period as one table of (section, rank, row).
+
+    Sections: date_bounds, summary, daily, hourly, top_tracks, top_artists,
+    top_genres, recent_plays.  ``row`` is the section row as JSON.  The
+    period's plays are staged once so that every section reads them from
+    Parquet instead of re-parsing the landed responses.
+    """
+    from pyspark.sql import Window
+
+    from playledger.plans.jobs import fresh_warehouse
+
+    s = ListeningSources(spark, source_dir)
+    wh = fresh_warehouse(spark, "report")
+    local = wh.stage(s.localized(), "localized_plays")
+    period = local.where(F.col("played_date_local").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    tags = wh.stage(s.tags, "artist_tags")
+
+    def section(name: str, df: DataFrame, order) -> DataFrame:
+        numbered = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))) if order else df.withColumn(
+            "rank", F.lit(1))
+        payload = F.to_json(F.struct(*[c for c in numbered.columns if c != "rank"]))
+        return numbered.select(F.lit(name).alias("section"), F.col("rank").cast("int").alias("rank"),
+                               payload.alias("row"))
+
+    parts = [
+        section("date_bounds", rep.date_bounds(local), None),
+        section("summary", rep.period_summary(period), None),
+        section("daily", rep.period_counts(period, "played_date_local"), [F.col("played_date_local")]),
+        section("hourly", rep.period_counts(period, "hour_local"), [F.col("hour_local")]),
+        section("top_tracks", rep.top_tracks(period, 10).drop("rank"),
+                [F.col("play_count").desc(), F.col("track_name").asc_nulls_last(), F.col("artists")]),
+        section("top_artists", rep.top_artists(period, 10).drop("rank"),
+                [F.col("play_count").desc(), F.col("artist_name").asc_nulls_last()]),
+        section("top_genres", rep.top_genres(period, tags, 10).drop("rank"),
+                [F.col("play_count").desc(), F.col("genre")]),
+        section("recent_plays", rep.recent_plays(period, tags, 20).drop("rank"),
+                [F.col("played_at").desc(), F.col("listener_id")]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def album_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per listener, unheard albums of their five favourite artists."""
+    from playledger.operators import discovery
+
+    return discovery.album_recommendations(ListeningSources(spark, source_dir).mart, 5, k)

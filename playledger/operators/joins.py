@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_CHECKED = "_playledger_size_checked"
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    Counting runs a job over ``df``; use it for dimensions (zones, tags),
-    never for fact tables.
+    Counting runs a job over ``df`` (stopping past ``max_rows``); use it for
+    dimensions (zones, tags), never for fact tables.  A frame returned by
+    this function is not counted again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if getattr(df, _CHECKED, False):
+        return df
+    checked = F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    setattr(checked, _CHECKED, True)
+    return checked

@@ -106,3 +106,20 @@ def credited_artists(raw: DataFrame) -> DataFrame:
         F.try_variant_get("a", "$.id", "string").alias("artist_id"),
         F.try_variant_get("a", "$.name", "string").alias("artist_name"),
     )
+
+
+def mart_from_items(items: DataFrame) -> DataFrame:
+    """Mart plays straight from exploded items, without materialising raw plays.
+
+    Each item is typed first and only the narrow mart columns go through the
+    first-wins shuffle, instead of whole payload texts.  The result equals
+    ``mart_plays(first_plays(items))``: the first item per key wins whether or
+    not it is rejected, and rejected winners are then left out.
+    """
+    keyed = items.where(F.col("played_at").isNotNull()).withColumnRenamed("item", "payload")
+    typed = flatten_plays(keyed)
+    first = first_per_key(
+        typed.select(*MART_COLUMNS, "reject_reason", "fetched_at", "file_name", "position"),
+        ["listener_id", "played_at"], ["fetched_at", "file_name", "position"],
+    )
+    return first.where(F.col("reject_reason").isNull()).select(*MART_COLUMNS)

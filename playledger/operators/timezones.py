@@ -53,7 +53,11 @@ def valid_zone_writes(settings: DataFrame) -> DataFrame:
 
 
 def current_zones(settings: DataFrame) -> DataFrame:
-    """Per listener with a valid write: (listener_id, timezone_name, updated_at)."""
+    """Per listener with a valid write: (listener_id, timezone_name, updated_at).
+
+    One row or a few per listener go into the aggregation, so it is cheap
+    even though its result grows with the number of listeners.
+    """
     latest = valid_zone_writes(settings).groupBy("listener_id").agg(
         F.max(F.struct("updated_at", "setting_value")).alias("w")
     )
@@ -87,8 +91,8 @@ def localize(plays: DataFrame, zones: DataFrame) -> DataFrame:
     UTC.  The zone table has one row per listener and is broadcast only when
     its size has been checked; otherwise AQE plans the join at run time.
     """
-    small = sized_broadcast(zones.select("listener_id", "timezone_name"))
-    joined = plays.join(small, "listener_id", "left").withColumn(
+    small = sized_broadcast(zones)
+    joined = plays.join(small, "listener_id", "left").select(*plays.columns, "timezone_name").withColumn(
         "timezone_name", F.coalesce("timezone_name", F.lit(DEFAULT_ZONE))
     )
     local = local_wall_clock(F.col("played_at"), F.col("timezone_name"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.operators import artists as artist_ops
 from playledger.operators import plays as play_ops
 from playledger.operators import timezones
+from playledger.operators.joins import sized_broadcast
 from playledger.sources import landed
 from playledger.sources.plays import explode_play_items
 
@@ -60,15 +61,18 @@ class ListeningSources:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return play_ops.mart_plays(self.raw_plays)
+        """Mart plays; only typed columns are shuffled to pick first items."""
+        return play_ops.mart_from_items(explode_play_items(self.play_pages))
 
     @cached_property
     def zones(self) -> DataFrame:
-        return timezones.current_zones(self.listener_settings)
+        """Current zone per listener, size-checked once for broadcasting."""
+        return sized_broadcast(timezones.current_zones(self.listener_settings))
 
     @cached_property
     def tags(self) -> DataFrame:
-        return artist_ops.artist_tags(self.artist_lookups)
+        """Current (artist_id, genre) tags, size-checked once for broadcasting."""
+        return sized_broadcast(artist_ops.artist_tags(self.artist_lookups))
 
     def localized(self) -> DataFrame:
         return timezones.localize(self.mart, self.zones)

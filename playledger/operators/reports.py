@@ -83,20 +83,33 @@ def artist_stats(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _per_track_then_bucket(local: DataFrame, keys: Sequence[str], explicit: bool) -> DataFrame:
+    """Exact distinct-track counts per bucket in two plain aggregations.
+
+    Plays are first counted per (bucket, track_id), then the tracks are
+    counted per bucket; unlike several ``count(DISTINCT …)`` in one
+    aggregation, no row is expanded, and both steps combine map-side.
+    """
+    first = [F.count(F.lit(1)).alias("_plays")]
+    if explicit:
+        first.append(F.max(F.coalesce(F.col("explicit"), F.lit(False))).alias("_explicit"))
+    per_track = local.groupBy(*keys, "track_id").agg(*first)
+    second = [
+        F.sum("_plays").alias("play_count"),
+        F.count("track_id").alias("unique_tracks"),
+    ]
+    if explicit:
+        second.append(F.count(F.when(F.col("_explicit"), F.col("track_id"))).alias("explicit_track_plays"))
+    return per_track.groupBy(*keys).agg(*second)
+
+
 def daily_stats(local: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Plays, distinct tracks and distinct explicit tracks per local day."""
-    return local.groupBy(*by, "played_date_local").agg(
-        F.count(F.lit(1)).alias("play_count"),
-        F.count_distinct("track_id").alias("unique_tracks"),
-        F.count_distinct(F.when(F.col("explicit"), F.col("track_id"))).alias("explicit_track_plays"),
-    )
+    return _per_track_then_bucket(local, [*by, "played_date_local"], explicit=True)
 
 
 def hourly_stats(local: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return local.groupBy(*by, "hour_local").agg(
-        F.count(F.lit(1)).alias("play_count"),
-        F.count_distinct("track_id").alias("unique_tracks"),
-    )
+    return _per_track_then_bucket(local, [*by, "hour_local"], explicit=False)
 
 
 def genre_stats(genres: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,13 @@ from playledger.sinks import schemas
 class Warehouse:
     """Named append-only tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
+        """``files_per_partition`` > 1 spreads each partition value of one
+        append over that many writer tasks (for batches whose single day or
+        month is too large for one task)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files_per_partition = files_per_partition
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -52,8 +56,16 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         schema = self.schema(name)
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        writer = out.write.mode("append")
         parts = schemas.PARTITIONS.get(name)
+        if parts:
+            # One writer task per partition value (or a few, salted), so an
+            # append writes a file per day or month rather than one per task
+            # and value.
+            spread = [F.col(p) for p in parts]
+            if self.files_per_partition > 1:
+                spread.append(F.pmod(F.xxhash64(*out.columns), F.lit(self.files_per_partition)))
+            out = out.repartition(*spread)
+        writer = out.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -86,16 +98,18 @@ class Warehouse:
         ``batch`` must hold one row per key.  It is staged first so that the
         date list, the anti join and the append see the same rows.  When the
         table is partitioned by ``date_column`` (a date every key
-        determines), only the partitions the batch touches are read.  The
-        number of rows appended is observed during the write.
+        determines), only the partitions the batch touches are read.  New
+        rows are counted over the staged batch before the append, while the
+        target still holds only the old rows.
         """
         staged = self.stage(batch, name)
         dates = self.partition_values(staged, date_column) if date_column else None
         existing = self.existing_keys(name, keys, date_column, dates)
         fresh = staged.join(existing, list(keys), "left_anti")
-        observation = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
-        self.append(name, fresh.observe(observation, F.count(F.lit(1)).alias("rows")))
-        return InsertResult(int(observation.get["rows"]), dates, staged)
+        inserted = fresh.count()
+        if inserted:
+            self.append(name, fresh)
+        return InsertResult(inserted, dates, staged)
 
 
 @dataclass

@@ -31,5 +31,18 @@ def landed_path(source_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one landed table from ``source_dir``."""
-    return spark.read.parquet(landed_path(source_dir, name))
+    """Read one landed table from ``source_dir``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(landed_path(source_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than cores one split per core.
+
+    Landed rows are large JSON documents whose parsing is CPU-bound; a table
+    stored as a few row groups would otherwise be parsed by a few tasks.  A
+    large table already has more splits than cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

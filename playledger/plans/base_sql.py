@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the datasets every report builds on.
+"""Checking SQL (DuckDB dialect) for the datasets every report builds on.
 
 These CTEs restate, independently of the Spark plans, how raw plays, mart
 plays, listener zones and artist tags follow from the landed tables (views

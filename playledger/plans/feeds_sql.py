@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed queries in ``plans.feeds``.
+"""Checking SQL (DuckDB dialect) for the feed queries in ``plans.feeds``.
 
 Queries over export archives have none: DuckDB cannot open ZIP members, so
 those are checked against a Python reading of the archives instead.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load jobs in ``plans.jobs``.
+"""Checking SQL (DuckDB dialect) for the load jobs in ``plans.jobs``.
 
 Each states the table a job leaves behind after loading all landed rows.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report queries in ``plans.reports``.
+"""Checking SQL (DuckDB dialect) for the report queries in ``plans.reports``.
 
 Each constant states what one report returns over the landed tables, using the
 shared CTEs of ``plans.base_sql`` and the same default period and k.

@@ -51,7 +51,7 @@ def settings(spark: SparkSession, rows):
     return spark.createDataFrame([(l, n, v, ts(t)) for l, n, v, t in rows], SETTING_SCHEMA)
 
 
-def hand_fixture(spark: SparkSession):
+def hand_worked_history(spark: SparkSession):
     """One listener in Asia/Novosibirsk (UTC+7) with nine landed plays.
 
     Row 9 shares row 4's instant and arrives later, so it loses.

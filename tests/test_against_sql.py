@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL states.
+"""Every query with checking SQL returns exactly what the SQL states.
 
 The SQL (DuckDB, over views named after the landed tables) restates each
 query independently of the Spark plan; results are compared as multisets of
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import compare, duckdb_over
+from sqlcheck import compare, duckdb_over
 from playledger.plans import feeds, feeds_sql, jobs, jobs_sql, reports, reports_sql
 
 PAIRS = []
@@ -27,10 +27,10 @@ def con(small_dir):
 
 
 @pytest.mark.parametrize("name,query,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, small_dir, con, name, query, sql):
+def test_matches_checking_sql(spark, small_dir, con, name, query, sql):
     ok, message = compare(query(spark, small_dir), con, sql)
     assert ok, message
 
 
-def test_every_reference_has_a_query():
+def test_every_checking_sql_has_a_query():
     assert len(PAIRS) >= 55

@@ -1,10 +1,10 @@
-"""Reports over a hand-worked fixture whose answers were derived by hand."""
+"""Reports over a small hand-worked history whose answers were derived by hand."""
 
 from __future__ import annotations
 
 import pytest
 
-from handmade import hand_fixture
+from handmade import hand_worked_history
 from playledger.operators import artists as artist_ops
 from playledger.operators import plays as play_ops
 from playledger.operators import reports as rep
@@ -14,7 +14,7 @@ from playledger.sources.plays import explode_play_items
 
 @pytest.fixture(scope="module")
 def fixture(spark):
-    pages, looked, settings = hand_fixture(spark)
+    pages, looked, settings = hand_worked_history(spark)
     raw = play_ops.first_plays(explode_play_items(pages))
     mart = play_ops.mart_plays(raw)
     zones = timezones.current_zones(settings)

@@ -6,7 +6,7 @@ those are checked against a Python reading of the archives instead.
 
 from __future__ import annotations
 
-from playledger.plans.base_sql import RAW_PLAYS_CTES, fold_sql, strip_sql, with_clause
+from playledger.plans.base_sql import fold_sql, strip_sql, with_clause
 from playledger.plans.feeds import SPLIT_INSTANT
 
 _SCROBBLE_ITEMS = """

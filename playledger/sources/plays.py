@@ -70,8 +70,3 @@ def explode_play_items(pages: DataFrame) -> DataFrame:
 def scan_play_pages(pages: DataFrame) -> DataFrame:
     """One row per item of every distinct landed recent-play response."""
     return explode_play_items(distinct_play_pages(pages)).select(*SCAN_COLUMNS)
-
-
-def response_status(pages: DataFrame) -> DataFrame:
-    """Per response: item count and error text (NULL when not an error)."""
-    return parsed_status(parse_play_pages(pages))

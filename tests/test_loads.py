@@ -4,10 +4,8 @@ wait for complete fetches, and the mart plus its rejects are the raw plays."""
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from handmade import ts

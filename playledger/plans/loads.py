@@ -23,7 +23,7 @@ from playledger.operators import ledger
 from playledger.operators import plays as play_ops
 from playledger.operators import scrobbles as scrob_ops
 from playledger.operators.dedup import first_per_key
-from playledger.sinks.warehouse import Warehouse
+from playledger.sinks.warehouse import InsertResult, Warehouse
 from playledger.sources import plays as play_src
 from playledger.sources import scrobbles as scrob_src
 
@@ -52,17 +52,22 @@ class LoadResult:
     runs: int
 
 
-def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> DataFrame:
-    """Keep each distinct landed response once; returns the rows appended.
+def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> InsertResult:
+    """Keep each distinct landed response once.
 
     ``responses`` has source, listener_id, fetch_id, page, fetched_at, body.
-    Copies of one response share (source, fetch_id, page) and are equal.
+    Copies of one response share (source, fetch_id, page) and are equal, so
+    the batch is the same however often it is recomputed and needs no
+    staging; the fetch dates it touches come from a light scan of
+    ``fetched_at`` alone.
     """
     batch = responses.dropDuplicates(["source", "fetch_id", "page"]).select(
         "source", "listener_id", "fetch_id", "page", "fetched_at", "body",
         F.lit(now).alias("archived_at"), utc_date(F.col("fetched_at")).alias("fetch_date"),
     )
-    return warehouse.insert_absent("response_archive", batch, ["source", "fetch_id", "page"], "fetch_date")
+    return warehouse.insert_absent(
+        "response_archive", batch, ["source", "fetch_id", "page"], "fetch_date", stage=False, count=False,
+    )
 
 
 def play_responses(pages: DataFrame) -> DataFrame:

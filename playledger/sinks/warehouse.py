@@ -92,7 +92,8 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def insert_absent(self, name: str, batch: DataFrame, keys: Sequence[str],
-                      date_column: str | None = "event_month") -> InsertResult:
+                      date_column: str | None = "event_month", stage: bool = True,
+                      count: bool = True) -> InsertResult:
         """Append the rows of ``batch`` whose key is not yet in the table.
 
         ``batch`` must hold one row per key.  It is staged first so that the
@@ -101,12 +102,16 @@ class Warehouse:
         determines), only the partitions the batch touches are read.  New
         rows are counted over the staged batch before the append, while the
         target still holds only the old rows.
+
+        ``stage=False`` suits batches that are cheap to recompute and
+        deterministic (e.g. copies of landed rows); ``count=False`` skips the
+        count (``inserted`` is then -1).
         """
-        staged = self.stage(batch, name)
+        staged = self.stage(batch, name) if stage else batch
         dates = self.partition_values(staged, date_column) if date_column else None
         existing = self.existing_keys(name, keys, date_column, dates)
         fresh = staged.join(existing, list(keys), "left_anti")
-        inserted = fresh.count()
+        inserted = fresh.count() if count else -1
         if inserted:
             self.append(name, fresh)
         return InsertResult(inserted, dates, staged)

@@ -52,3 +52,13 @@ def test_play_stream_matches_batch_and_keeps_late_plays(spark):
     streams.stream_listening_mart(spark, streamed, f"{root}/mart-ckpt", max_files_per_trigger=1)
     streams.stream_listening_mart(spark, streamed, f"{root}/mart-ckpt", max_files_per_trigger=1)
     assert loads.mart_table(streamed).count() == 4
+
+
+def test_landed_table_stream_equals_batch_load(spark, small_dir):
+    from playledger.plans import jobs
+    from playledger.plans import streams as stream_plans
+
+    cols = ["listener_id", "played_at", "track_id", "fetch_id", "file_name"]
+    streamed = stream_plans.stream_recent_plays(spark, small_dir)
+    batch = jobs.ingest_recent_plays(spark, small_dir)
+    assert _rows(streamed, cols) == _rows(batch, cols)

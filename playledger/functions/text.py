@@ -54,3 +54,13 @@ def casefold_each(s: pd.Series) -> pd.Series:
         return [v.casefold() if isinstance(v, str) else None for v in values]
 
     return s.map(fold)
+
+
+@F.pandas_udf(T.BooleanType())
+def equal_when_folded(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether two strings are equal under full case folding; NULL if either is."""
+    return pd.Series(
+        [a.casefold() == b.casefold() if isinstance(a, str) and isinstance(b, str) else None
+         for a, b in zip(left, right)],
+        dtype="object",
+    )

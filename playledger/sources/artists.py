@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.text import casefold
+from playledger.functions.text import equal_when_folded
 
 # The service's "no such artist" error: a valid, empty answer.
 NOT_FOUND_ERROR = 6
@@ -42,7 +42,7 @@ def classify_lookups(lookups: DataFrame) -> DataFrame:
     )
     matches = F.when(
         F.col("outcome") == "found",
-        F.coalesce(casefold(F.col("returned_name")) == casefold(F.col("artist_name")), F.lit(False)),
+        F.coalesce(equal_when_folded(F.col("returned_name"), F.col("artist_name")), F.lit(False)),
     )
     return classified.withColumn("name_matches", matches)
 

@@ -96,3 +96,11 @@ def test_hashlib_agrees_with_sha2(spark):
     text = "\x1f".join(["demo", "1704067200", "strasse", "song", "", ""])
     got = spark.createDataFrame([(text,)], "t string").select(F.sha2("t", 256)).first()[0]
     assert got == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_equal_when_folded(spark):
+    from playledger.functions.text import equal_when_folded
+
+    pairs = [("Straße", "STRASSE"), ("ΣΑΣ", "σας"), ("a", "b"), (None, "x"), ("ﬁ", "FI")]
+    df = spark.createDataFrame(pairs, "a string, b string").select(equal_when_folded("a", "b").alias("m"))
+    assert [r.m for r in df.collect()] == [True, True, False, None, True]

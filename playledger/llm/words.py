@@ -51,6 +51,13 @@ class Words:
     end: np.ndarray
     data: np.ndarray
     offsets: np.ndarray  # where each text begins in ``data``, and the end of the last
+    sums: np.ndarray
+    back: np.ndarray
+
+    def named(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Fingerprints of byte ranges; a range that spells a word has that word's name."""
+        with np.errstate(over="ignore"):
+            return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
     def bounds(self) -> np.ndarray:
         """Where each text's words begin, and the end of the last."""
@@ -90,9 +97,10 @@ def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: bool
         back = np.full(len(data) + 1, _ODD_INVERSE, np.uint64)
         back[0] = 1
         np.cumprod(back, out=back)
-        names = mix((sums[end] - sums[start]) * back[start])
     text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(names, text, start, end, data, offsets)
+    words = Words(start, text, start, end, data, offsets, sums, back)
+    words.names = words.named(start, end)
+    return words
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from playledger.llm.tables import keep, read_table
 from playledger.llm.words import slices
@@ -222,7 +223,7 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     groups = max(1, -(-pieces.count() // group_pieces))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     dealt = pieces.select(*kept).withColumn("_group", F.pmod(F.xxhash64(*kept), F.lit(groups)).cast("long"))
-    schema = dealt.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = pack_sizes(rows["length"].to_numpy(np.int64), most)

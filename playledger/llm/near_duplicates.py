@@ -118,35 +118,48 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             names=["set_key", "members"])
 
 
+def _similar(left: np.ndarray, right: np.ndarray, threshold: int) -> bool:
+    """Whether two sorted sets share ``threshold`` per cent of all their members."""
+    if 100 * min(len(left), len(right)) < threshold * max(len(left), len(right)):
+        return False
+    both = np.concatenate([left, right])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= threshold * (len(both) - shared)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-            if 100 * min(len(a), len(b)) < threshold * max(len(a), len(b)):
-                linked.append(False)
-                continue
-            both = np.concatenate([a, b])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * shared >= threshold * (len(both) - shared))
+        linked = [_similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), threshold)
+                  for a, b in zip(batch.column("left"), batch.column("right"))]
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _search_tile(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of different components whose slots agree in a share of at least ``least``."""
+def _search_tile(rows: pd.DataFrame, least: float, threshold: int) -> pd.DataFrame:
+    """Links that join different components: candidates are pairs whose slots agree in
+    a share of at least ``least``, tried from the most alike on, and never within a
+    component, so a tile returns fewer links than it has members."""
     slots = np.frombuffer(b"".join(rows["slots"]), np.uint16).reshape(len(rows), SLOTS)
-    node, component, side = rows["node"].to_numpy(), rows["component"].to_numpy(), rows["side"].to_numpy()
-    one_side = (side == side[0]).all()
-    found = []
+    node, side = rows["node"].to_numpy(), rows["side"].to_numpy()
+    root = np.unique(rows["component"], return_inverse=True)[1]
+    one_side, tries = (side == side[0]).all(), []
     for i in range(len(rows) - 1):
-        others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        others = np.flatnonzero(root[i + 1 :] != root[i]) + i + 1
         if not one_side:
             others = others[side[others] != side[i]]
-        alike = others[(slots[others] == slots[i]).mean(axis=1) >= least] if len(others) else others
-        found.append(np.stack([np.full(len(alike), node[i]), node[alike]], axis=1))
-    pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-    return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+        if len(others):
+            alike = (slots[others] == slots[i]).mean(axis=1)
+            near = alike >= least
+            tries.append(np.stack([alike[near], np.full(near.sum(), i), others[near]]))
+    found = []
+    if tries:
+        tries = np.concatenate(tries, axis=1)
+        sets = [np.frombuffer(x, np.uint64) for x in rows["members"]]
+        for i, j in tries[1:, np.argsort(-tries[0], kind="stable")].T.astype(int).tolist():
+            if root[i] != root[j] and _similar(sets[i], sets[j], threshold):
+                found.append((node[i], node[j]))
+                root[root == root[j]] = root[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
@@ -171,12 +184,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     members = keep(docs.join(wanted, "doc_id").select("text").mapInArrow(lambda batches: _sets(batches, size), "set_key long, members binary")
                    .dropDuplicates(["set_key"]), "shingle-sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left, right = members.toDF("a", "left"), members.toDF("b", "right")
-        return keep(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                    .mapInArrow(lambda batches: _confirm(batches, threshold), "a long, b long"), "confirmed")
-
-    links = confirmed(stars)
+    left, right = members.toDF("a", "left"), members.toDF("b", "right")
+    links = keep(stars.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+                 .mapInArrow(lambda batches: _confirm(batches, threshold), "a long, b long"), "confirmed")
     first = components(links)
     placed = shared.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -190,10 +200,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
         .withColumn("side", F.pmod(F.xxhash64("node"), "chunks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
         .select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "node", "component")
-        .join(slots, "node")
+        .join(slots, "node").join(members.toDF("node", "members"), "node")
     )
-    rest = tiles.groupBy("bucket", "low", "high").applyInPandas(lambda rows: _search_tile(rows, least), "a long, b long").distinct()
-    groups = components(links.union(confirmed(rest)))
+    rest = tiles.groupBy("bucket", "low", "high").applyInPandas(lambda rows: _search_tile(rows, least, threshold), "a long, b long")
+    groups = components(links.union(rest))
 
     placed = signed.select("doc_id", "n_shingles", "set_key").join(groups.toDF("set_key", "group"), "set_key", "left")
     placed = placed.withColumn("group", F.coalesce("group", "set_key"))

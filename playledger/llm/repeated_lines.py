@@ -32,6 +32,7 @@ from playledger.llm.words import find_words, mix, slices
 MIN_WORDS = 5
 THRESHOLD = 0.8
 RARITY_BUCKETS = 1 << 16
+KEY_BITS = 1 << 24
 _SLACK = 1e-9  # against rounding in products with the threshold
 
 
@@ -69,7 +70,8 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, min_words: int) -> Iterator[pa.RecordBatch]:
+def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, min_words: int, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Every line as a set of words, or only those that may be among the ``wanted`` (see ``key_bitmap``)."""
     for batch in slices(batches):
         names, line, text, number = line_words(batch.column("text"))
         long = np.bincount(line, minlength=len(text)) >= min_words if len(text) else np.zeros(0, bool)
@@ -81,11 +83,32 @@ def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, min_words: i
         edges = np.searchsorted(line, np.r_[kept, len(text)])
         sums = np.r_[np.uint64(0), np.cumsum(mix(names ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)]
         packed = (names & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)), batch.column("doc_id").take(pa.array(text[kept])),
+        keys = mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
+        found = pa.RecordBatch.from_arrays([
+            pa.array(keys), batch.column("doc_id").take(pa.array(text[kept])),
             batch.column("version").take(pa.array(text[kept])), pa.array(number[kept].astype(np.int32)),
             pa.array([packed[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
         ], names=["line_key", "doc_id", "version", "line", "words"])
+        if wanted is not None:
+            bit = keys & (KEY_BITS - 1)
+            found = found.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
+        yield found
+
+
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each line set of a batch."""
+    for batch in batches:
+        yield batch.take(pa.array(np.unique(batch.column("line_key").to_numpy(), return_index=True)[1]))
+
+
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for each ``line_key``; keys that share a bit are told apart later."""
+    bit = F.col("line_key").bitwiseAND(F.lit(KEY_BITS - 1))
+    rows = (keys.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast((line_key & {KEY_BITS - 1}) & 63 AS int))").alias("bits"))
+            .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
+    bitmap = np.zeros(KEY_BITS // 64, np.int64)
+    bitmap[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
+    return bitmap
 
 
 def _prefix(size: np.ndarray, threshold: float) -> np.ndarray:
@@ -197,17 +220,20 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_wor
     docs = docs.withColumn("version", F.hash("text"))
     spark = docs.sparkSession
     uses = spark.sparkContext.broadcast(word_rarity(docs))
-    lines = keep(docs.select(F.col("doc_id").cast("long"), "version", "text").mapInArrow(
-        lambda batches: _line_sets(batches, uses.value, min_words), "line_key long, doc_id long, version int, line int, words binary"), "lines")
+    texts = docs.select(F.col("doc_id").cast("long"), "version", "text")
+    sets = "line_key long, doc_id long, version int, line int, words binary"
+    # The words of all lines would take more room than the texts, so they are read anew where they are needed.
+    lines = keep(texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, min_words), sets).drop("words"), "lines")
     place = F.struct("doc_id", "version", "line")
 
-    words = lines.groupBy("line_key").agg(F.first("words").alias("words"))
-    light = (words.mapInArrow(lambda batches: _entries(batches, threshold, False), "word int, size int, place int, line_key long, low long, high long")
+    light = (texts.mapInArrow(lambda batches: _entries(_once(_line_sets(batches, uses.value, min_words)), threshold, False),
+                              "word int, size int, place int, line_key long, low long, high long")
              .repartition("word").sortWithinPartitions("word", "size"))
-    met = light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long").distinct()
+    met = keep(light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long").distinct(), "similar-lines")
+    wanted = spark.sparkContext.broadcast(key_bitmap(met))
 
     # Places become numbers whose order is that of the documents and lines.
-    firsts = lines.join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
+    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, min_words, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
     ordered = keep(firsts.sort("first", "line_key").withColumn("position", F.monotonically_increasing_id()), "line-order")
     heavy = (ordered.select("line_key", "position", "words")
              .mapInArrow(lambda batches: _entries(batches, threshold, True), "word int, size int, place int, line_key long, position long, words binary")
@@ -216,7 +242,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_wor
 
     first = lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     marked = first.join(similar, "line_key", "left").filter("copies > 1 OR similar")
-    gone = (lines.drop("words").join(marked, "line_key").filter(F.col("similar").isNotNull() | (place != F.col("first")))
+    gone = (lines.join(marked, "line_key").filter(F.col("similar").isNotNull() | (place != F.col("first")))
             .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("gone")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
     joined = docs.join(gone, same, "left").drop("_doc", "_version")

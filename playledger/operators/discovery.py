@@ -52,12 +52,14 @@ def album_recommendations(plays: DataFrame, favourites_per_listener: int = 5, k:
     """
     favourites = favourite_artists(plays, favourites_per_listener)
     albums = artist_albums(plays)
-    candidates = favourites.join(albums, "artist_id").withColumn("_folded", F.lower("album_name"))
+    candidates = favourites.join(albums, "artist_id").withColumn("_folded", casefold(F.col("album_name")))
     heard = plays.where(F.col("album_id").isNotNull()).select(
-        "listener_id", "album_id", F.lower("album_name").alias("_folded"),
+        "listener_id", "album_id", casefold(F.col("album_name")).alias("_folded"),
         F.explode(F.array_distinct("artist_ids")).alias("artist_id"),
     )
-    unheard = candidates.join(heard.select("listener_id", "album_id").distinct(), ["listener_id", "album_id"],
+    # Albums of plays that name no artist count as heard, too.
+    played = plays.where(F.col("album_id").isNotNull()).select("listener_id", "album_id").distinct()
+    unheard = candidates.join(played, ["listener_id", "album_id"],
                               "left_anti").join(
         heard.select("listener_id", "artist_id", "_folded").distinct(), ["listener_id", "artist_id", "_folded"],
         "left_anti")

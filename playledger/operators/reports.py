@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.timefmt import russian_label
-from playledger.operators.joins import sized_broadcast
 from playledger.operators.topk import top_k
 
 NO_GENRES = "—"
@@ -49,14 +48,14 @@ def play_genres(plays: DataFrame, tags: DataFrame, keep: Sequence[str] = ()) ->
     before the join.
     """
     ids = plays.select(*PLAY_KEY, *keep, F.explode(F.array_distinct("artist_ids")).alias("artist_id"))
-    joined = ids.where(F.col("artist_id").isNotNull()).join(sized_broadcast(tags), "artist_id")
+    joined = ids.where(F.col("artist_id").isNotNull()).join(tags, "artist_id")
     return joined.select(*PLAY_KEY, *keep, "genre").distinct()
 
 
 def play_genre_labels(plays: DataFrame, tags: DataFrame) -> DataFrame:
     """Every play with its distinct genres sorted and joined by ', ', or '—'."""
     ids = plays.select(*PLAY_KEY, F.explode_outer(F.array_distinct("artist_ids")).alias("artist_id"))
-    joined = ids.join(sized_broadcast(tags), "artist_id", "left")
+    joined = ids.join(tags, "artist_id", "left")
     labels = joined.groupBy(*PLAY_KEY).agg(F.array_sort(F.collect_set("genre")).alias("g"))
     return labels.select(
         *PLAY_KEY,
@@ -275,7 +274,8 @@ def listen_again_candidates(
     )
     idle = counted.where(
         (F.col("play_count") >= min_plays)
-        & (F.col("last_played_at") < cutoff - F.expr(f"INTERVAL {int(idle_days)} DAYS"))
+        # Days of 24 hours, whatever the session's zone and its clock changes.
+        & (F.unix_micros("last_played_at") < F.unix_micros(cutoff) - F.lit(int(idle_days) * 86_400_000_000))
     )
     order = [F.col("play_count").desc(), F.col("last_played_at").asc(), F.col("track_id").asc()]
     return top_k(idle, order, k, ("listener_id",)).select(

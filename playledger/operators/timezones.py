@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.timefmt import local_wall_clock
-from playledger.operators.joins import sized_broadcast
 
 TIMEZONE_SETTING = "analytics_timezone"
 DEFAULT_ZONE = "UTC"
 
+# IANA link names unknown to Java, with the zones they stand for.
+JVM_MISSING_LINKS = {"ROC": "Asia/Taipei"}
+
 ZONE_COLUMNS = ("listener_id", "timezone_name", "updated_at", "is_default")
 LOCAL_COLUMNS = ("listener_id", "played_at", "timezone_name", "played_at_local", "played_date_local", "hour_local")
 
@@ -35,9 +37,16 @@ _ZONE_REACH = timedelta(days=1)
 def iana_zone_names() -> tuple[str, ...]:
     """Zone and link names of the installed IANA database that Spark can use.
 
-    ``Factory`` is a placeholder entry, not a place, and the JVM rejects it.
+    ``Factory`` is a placeholder entry and ``localtime`` the machine's own
+    setting; neither is a place.
     """
-    return tuple(sorted(zoneinfo.available_timezones() - {"Factory"}))
+    return tuple(sorted(zoneinfo.available_timezones() - {"Factory", "localtime"}))
+
+
+def jvm_zone(name: Column) -> Column:
+    """The zone to convert with: link names that the JVM lacks become their zone's name."""
+    links = F.create_map(*[F.lit(x) for pair in JVM_MISSING_LINKS.items() for x in pair])
+    return F.coalesce(links[name], name)
 
 
 def zone_names_frame(spark: SparkSession) -> DataFrame:
@@ -88,14 +97,13 @@ def localize(plays: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the listener's zone, local wall clock, local date and local hour.
 
     ``zones`` has (listener_id, timezone_name); listeners missing from it use
-    UTC.  The zone table has one row per listener and is broadcast only when
-    its size has been checked; otherwise AQE plans the join at run time.
+    UTC.  The zone table has one row per listener; Spark chooses the join
+    by its size.
     """
-    small = sized_broadcast(zones)
-    joined = plays.join(small, "listener_id", "left").select(*plays.columns, "timezone_name").withColumn(
+    joined = plays.join(zones, "listener_id", "left").select(*plays.columns, "timezone_name").withColumn(
         "timezone_name", F.coalesce("timezone_name", F.lit(DEFAULT_ZONE))
     )
-    local = local_wall_clock(F.col("played_at"), F.col("timezone_name"))
+    local = local_wall_clock(F.col("played_at"), jvm_zone(F.col("timezone_name")))
     return (
         joined.withColumn("played_at_local", local)
         .withColumn("played_date_local", F.col("played_at_local").cast("date"))

@@ -93,7 +93,7 @@ def export_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_listening_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, _ = _plays_loaded(spark, source_dir, "mart")
     loads.build_listening_mart(wh)
-    return loads.mart_table(wh)
+    return loads.mart_table(wh).drop("event_month")
 
 
 def _enriched(spark: SparkSession, source_dir: str) -> Warehouse:

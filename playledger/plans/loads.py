@@ -11,8 +11,10 @@ absorbs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,17 @@ class LoadResult:
     runs: int
 
 
+def _clears_staging(load: Callable) -> Callable:
+    """A load whose staging folders go when it ends, also when it fails."""
+
+    @wraps(load)
+    def run(warehouse: Warehouse, *args, **kwargs):
+        with warehouse.staging():
+            return load(warehouse, *args, **kwargs)
+
+    return run
+
+
 def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> InsertResult:
     """Keep each distinct landed response once.
 
@@ -90,7 +103,7 @@ def _advance(warehouse: Warehouse, batch_cursors: DataFrame, now: datetime) -> N
 
 def _record_failure(warehouse: Warehouse, runs: DataFrame, exc: Exception) -> None:
     """Mark every run of the batch failed with the exception's message."""
-    message = f"{type(exc).__name__}: {exc}"[:2000]
+    message = f"{type(exc).__name__}: {exc}"
     failed = runs.select(
         "run_id", "pipeline_name", "listener_id", "fetch_id", "started_at",
         F.lit(None).cast("long").alias("extracted_count"),
@@ -101,6 +114,7 @@ def _record_failure(warehouse: Warehouse, runs: DataFrame, exc: Exception) -> No
     warehouse.append("run_log", ledger.run_rows(failed, F.lit(ledger.FAILED), now_utc(), 2))
 
 
+@_clears_staging
 def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None) -> LoadResult:
     """Load a batch of landed recent-play responses.
 
@@ -166,6 +180,7 @@ def _page_states(parsed: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+@_clears_staging
 def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None) -> LoadResult:
     """Load a batch of landed scrobble pages.
 
@@ -267,6 +282,7 @@ def cursors_table(warehouse: Warehouse) -> DataFrame:
 EXPORT_PIPELINE = "streaming_history"
 
 
+@_clears_staging
 def import_streaming_history(
     warehouse: Warehouse, files: DataFrame, archives: DataFrame, now: datetime | None = None,
     run_label: str | None = None,
@@ -358,6 +374,7 @@ def export_rejects_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("export_rejects").select("listener_id", "source_file", "position", "reason")
 
 
+@_clears_staging
 def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
                          raw: DataFrame | None = None) -> LoadResult:
     """Flatten raw plays that are in neither the mart nor its quarantine.
@@ -390,13 +407,15 @@ def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
 
 
 def mart_table(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("mart_listening_history").select(*play_ops.MART_COLUMNS)
+    """The stored mart; its ``event_month`` lets reports of a period read only the months they need."""
+    return warehouse.read("mart_listening_history").select(*play_ops.MART_COLUMNS, "event_month")
 
 
 def mart_rejects_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("mart_rejects").select(*play_ops.REJECT_COLUMNS)
 
 
+@_clears_staging
 def enrich_artist_genres(warehouse: Warehouse, lookups: DataFrame, now: datetime | None = None) -> LoadResult:
     """Apply landed artist lookups to the artist dimension of credited artists.
 
@@ -429,6 +448,7 @@ def artist_genres_table(warehouse: Warehouse) -> DataFrame:
     return artist_dimension_table(warehouse).select("artist_id", F.explode("tags").alias("genre"))
 
 
+@_clears_staging
 def apply_timezone_settings(warehouse: Warehouse, settings: DataFrame, now: datetime | None = None) -> LoadResult:
     """Append the valid time-zone writes to the settings log; refuse the rest."""
     from playledger.operators import timezones

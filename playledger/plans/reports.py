@@ -290,8 +290,8 @@ def render_period_report(spark: SparkSession, source_dir: str, start: str = PERI
     return out
 
 
-def album_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    """Per listener, unheard albums of their five favourite artists."""
+def album_recommendations(spark: SparkSession, source_dir: str, k: int = 10, favourites: int = 5) -> DataFrame:
+    """Per listener, unheard albums of their most played artists; ``favourites`` says how many artists count."""
     from playledger.operators import discovery
 
-    return discovery.album_recommendations(ListeningSources(spark, source_dir).mart, 5, k)
+    return discovery.album_recommendations(ListeningSources(spark, source_dir).mart, favourites, k)

@@ -56,4 +56,4 @@ def stream_listening_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     folder, glob = landing_of(spark, source_dir, landed.PLAY_PAGES)
     streams.stream_recent_plays(spark, folder, wh, wh.path("_checkpoints/recent_plays"), glob=glob)
     streams.stream_listening_mart(spark, wh, wh.path("_checkpoints/mart"))
-    return loads.mart_table(wh)
+    return loads.mart_table(wh).drop("event_month")

@@ -15,7 +15,8 @@ or retried job never leaves a half-written batch behind.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,13 +30,10 @@ from playledger.sinks import schemas
 class Warehouse:
     """Named append-only tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_partition: int = 1):
-        """``files_per_partition`` > 1 spreads each partition value of one
-        append over that many writer tasks (for batches whose single day or
-        month is too large for one task)."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_partition = files_per_partition
+        self._staged: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,13 +56,9 @@ class Warehouse:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         parts = schemas.PARTITIONS.get(name)
         if parts:
-            # One writer task per partition value (or a few, salted), so an
-            # append writes a file per day or month rather than one per task
-            # and value.
-            spread = [F.col(p) for p in parts]
-            if self.files_per_partition > 1:
-                spread.append(F.pmod(F.xxhash64(*out.columns), F.lit(self.files_per_partition)))
-            out = out.repartition(*spread)
+            # Rows of a day or month meet in few files, but adaptive execution
+            # splits a value that is too large for one writer task.
+            out = out.hint("rebalance", *[F.col(p) for p in parts])
         writer = out.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -88,9 +82,22 @@ class Warehouse:
         the parse) and survives executor loss, unlike a cached frame.
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
+        self._staged.append(path)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    @contextmanager
+    def staging(self) -> Iterator[None]:
+        """Remove, at the end, the staging folders written inside this block."""
+        before = len(self._staged)
+        try:
+            yield
+        finally:
+            for path in self._staged[before:]:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            del self._staged[before:]
+
     def insert_absent(self, name: str, batch: DataFrame, keys: Sequence[str],
                       date_column: str | None = "event_month", stage: bool = True,
                       count: bool = True) -> InsertResult:

@@ -13,7 +13,9 @@ Archives are unpacked on the executors, one archive per task slot, with
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,10 +44,12 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``docs`` has a ``content`` column.  Arrays give their elements, in order;
     any other document gives NULL arrays and a reason.
     """
-    values = F.from_json("content", "array<variant>")
+    # The parser stops at the array's end; whatever follows makes the text no JSON.
+    whole = F.rtrim(F.translate("content", "\t\r\n", "   ")).endswith("]")
+    values = F.when(whole, F.from_json("content", "array<variant>"))
     reason = (
         F.when(values.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json("content").isNotNull(), F.lit("not_array"))
+        .when(~F.ltrim(F.translate("content", "\t\r\n", "   ")).startswith("[") & F.try_parse_json("content").isNotNull(), F.lit("not_array"))
         .otherwise(F.lit("bad_json"))
     )
     return (
@@ -91,11 +95,14 @@ def _unzipper(columns: list[str]):
     nothing to import there but the standard library and pandas.
     """
 
+    music = re.compile(MUSIC_FILE_PATTERN)
+
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Unpack each archive; one output row per file member, text as UTF-8.
 
-        A member that is not valid UTF-8 gets NULL content (quarantined later
-        as ``bad_json``); an unreadable archive yields no members.
+        A damaged, encrypted or not UTF-8 member gets NULL content and an
+        unreadable archive one row without a path; both are quarantined later
+        as ``bad_json``.  Members that are not music history stay packed.
         """
         for batch in batches:
             for row in batch.itertuples(index=False):
@@ -103,14 +110,15 @@ def _unzipper(columns: list[str]):
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(row.data))
                     infos = archive.infolist()
-                except zipfile.BadZipFile:
+                except (zipfile.BadZipFile, EOFError, OSError, TypeError, ValueError):
+                    yield pd.DataFrame([(row.listener_id, row.archive_id, row.archive_name, row.uploaded_at, None, None)], columns=columns)
                     continue
                 for info in infos:
-                    if info.is_dir():
+                    if info.is_dir() or not music.search(info.filename.rsplit("/", 1)[-1].lower()):
                         continue
                     try:
                         text = archive.read(info).decode("utf-8")
-                    except UnicodeDecodeError:
+                    except (UnicodeDecodeError, zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError):
                         text = None
                     out.append((row.listener_id, row.archive_id, row.archive_name, row.uploaded_at,
                                 info.filename, text))
@@ -123,15 +131,17 @@ def _unzipper(columns: list[str]):
 def archive_members(archives: DataFrame) -> DataFrame:
     """File members of every archive: listener, archive, member path, text."""
     columns = [f.name for f in _MEMBER_SCHEMA.fields]
-    return archives.select("listener_id", "archive_id", "archive_name", "uploaded_at", "data").mapInPandas(
-        _unzipper(columns), _MEMBER_SCHEMA
-    )
+    # Upload times travel as microseconds, which no session zone can shift.
+    schema = T.StructType([T.StructField(f.name, T.LongType() if f.name == "uploaded_at" else f.dataType) for f in _MEMBER_SCHEMA])
+    return archives.select(
+        "listener_id", "archive_id", "archive_name", F.unix_micros("uploaded_at").alias("uploaded_at"), "data",
+    ).mapInPandas(_unzipper(columns), schema).withColumn("uploaded_at", F.timestamp_micros("uploaded_at"))
 
 
 def music_members(archives: DataFrame) -> DataFrame:
     """Archive members that are music history, as documents."""
     members = archive_members(archives)
-    return members.where(is_music_file(F.col("member_path"))).select(
+    return members.where(is_music_file(F.col("member_path")) | F.col("member_path").isNull()).select(
         "listener_id", "archive_id",
         F.concat_ws("/", "archive_name", "member_path").alias("source_file"),
         "uploaded_at", "content",

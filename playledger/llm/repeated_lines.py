@@ -199,20 +199,6 @@ def _repeats(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
         gone &= set(rows.filter(pa.compute.equal(rows.column("word"), last)).column("line_key").to_pylist())
 
 
-def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts, counts = [], []
-        for text, gone in zip(batch.column("text").to_pylist(), batch.column("gone").to_pylist()):
-            if gone:
-                lines, gone = text.split("\n"), set(gone)
-                text = "\n".join(line for k, line in enumerate(lines) if k not in gone)
-            texts.append(text)
-            counts.append(len(gone or ()))
-        rest = [batch.column(name) for name in batch.schema.names if name not in ("text", "gone", "version", "n_removed")]
-        names = [name for name in batch.schema.names if name not in ("text", "gone", "version", "n_removed")]
-        yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=[*names, "text", "n_removed"])
-
-
 def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without repeated lines; other columns stay, and ``n_removed`` counts the lines taken out.
 
@@ -246,9 +232,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_wor
             .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("gone")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
     joined = docs.join(gone, same, "left").drop("_doc", "_version")
-    names = [f for f in docs.schema if f.name not in ("text", "version", "n_removed")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in names), "text string, n_removed long"])
-    return joined.mapInArrow(_drop_lines, schema)
+    rows = F.split("text", "\n", -1)
+    left = F.array_except(F.sequence(F.lit(0), F.size(rows) - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(rows, i)), "\n"))
+    return joined.withColumns({"text": text, "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")}).drop("gone", "version")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Labelled documents give each word, and each beginning of a word (so that
 inflected forms count together), a log-odds of standing in toxic rather than
-other documents, with a Dirichlet prior in the corpus's proportions.  Words that
+other documents, with a Dirichlet prior in the corpus's proportions.  Near copies
+teach as one text, or every name in a much copied insult would look toxic.  Words that
 the labels clearly tie to toxic text score that; all others cost a little.  A
 linear scan finds every segment of a text whose sum is as high as it can be,
 so one insult in a long clean document counts as a passage of its own.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.tables import bounded_sample, crc_fold, keep, read_table
-from playledger.llm.words import NOT_LETTERS, Words, find_words, slices
+from playledger.llm.words import NOT_LETTERS, Words, find_words, shingle_names, slices
 
 STEMS = (4, 6)  # bytes of a word's beginning that are tokens besides the word
 MOST_LABELLED = 100_000
@@ -42,6 +43,15 @@ def word_tokens(words: Words) -> list[np.ndarray]:
     return [words.names, *(words.named(words.start, np.minimum(words.start + size, words.end)) for size in STEMS)]
 
 
+def _kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's least shingle of three words, which near copies mostly share; shorter texts are of their own kind."""
+    for batch in slices(batches):
+        words = find_words(batch.column("text"), NOT_LETTERS, fold=True)
+        names, bounds = shingle_names(words.names, 3), words.bounds()
+        kinds = [int(names[a : b - 2].min().view(np.int64)) if b - a > 2 else doc for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(kinds, pa.int64())], names=["doc_id", "kind"])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of each label every word stands."""
     for batch in slices(batches):
@@ -148,7 +158,10 @@ def toxic_passages(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
     ``most_labelled`` of them are used, chosen by a hash of the id."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = bounded_sample(labels.filter("label IN (0, 1)").dropDuplicates(["doc_id"]), "doc_id", most_labelled)
-    labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("long"))
+    labelled = docs.join(F.broadcast(chosen), "doc_id")
+    different = keep(labelled.select("doc_id", "text").mapInArrow(_kinds, "doc_id long, kind long")
+                     .groupBy("kind").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "different-texts")
+    labelled = labelled.join(F.broadcast(different), "doc_id").select("text", F.col("label").cast("long"))
     model = docs.sparkSession.sparkContext.broadcast(learn_words(labelled))
     found = keep(docs.mapInArrow(lambda batches: _passages(batches, model.value), f"doc_id long, {PASSAGES}"), "toxic-passages")
     harmless = found.join(F.broadcast(chosen.filter("label = 0")), "doc_id").agg(F.sum(F.size("passages")), F.sum("n_words")).first()

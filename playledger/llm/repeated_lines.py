@@ -33,6 +33,7 @@ MIN_WORDS = 5
 THRESHOLD = 0.8
 RARITY_BUCKETS = 1 << 16
 KEY_BITS = 1 << 24
+ENTRY_WORDS = 1 << 19  # words of all rows in one batch of entries
 _SLACK = 1e-9  # against rounding in products with the threshold
 
 
@@ -116,25 +117,30 @@ def _prefix(size: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _entries(batches: Iterator[pa.RecordBatch], threshold: float, whole: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each prefix word of each line, with its bitmap, or with all its words if ``whole``."""
+    """A row for each prefix word of each line, with its bitmap, or with all its words if ``whole``.
+
+    Long lines have many entries, each with all words, so batches are cut by the words they hold."""
     for batch in batches:
         payload = batch.column("words")
         size = pa.compute.binary_length(payload).to_numpy() // 4
         words = np.frombuffer(b"".join(payload.to_pylist()), np.uint32)
         start = np.cumsum(size) - size
-        row = np.repeat(np.arange(len(size)), _prefix(size, threshold))
-        place = np.arange(len(row)) - np.searchsorted(row, row)
-        columns = {"word": pa.array(words[start[row] + place].view(np.int32)), "size": pa.array(size[row].astype(np.int32)), "place": pa.array(place.astype(np.int32))}
-        if whole:
-            columns |= {name: batch.column(name).take(pa.array(row)) for name in ("line_key", "position", "words")}
-        else:
+        every = np.repeat(np.arange(len(size)), _prefix(size, threshold))
+        places = np.arange(len(every)) - np.searchsorted(every, every)
+        if not whole:
             bit = (words * np.uint32(0x9E3779B1)) >> np.uint32(25)
-            each = np.repeat(np.arange(len(size)), size)
             grid = np.zeros((len(size), 128), np.uint8)
-            grid[each, bit] = 1
+            grid[np.repeat(np.arange(len(size)), size), bit] = 1
             bitmap = np.packbits(grid, axis=1).view(np.int64)
-            columns |= {"line_key": batch.column("line_key").take(pa.array(row)), "low": pa.array(bitmap[row, 0]), "high": pa.array(bitmap[row, 1])}
-        yield pa.RecordBatch.from_pydict(columns)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size[every], dtype=np.int64) // ENTRY_WORDS)) + 1
+        for row, place in zip(np.split(every, cuts), np.split(places, cuts)):
+            columns = {"word": pa.array(words[start[row] + place].view(np.int32)), "size": pa.array(size[row].astype(np.int32)), "place": pa.array(place.astype(np.int32))}
+            if whole:
+                columns |= {name: batch.column(name).take(pa.array(row)) for name in ("line_key", "position", "words")}
+            else:
+                columns |= {"line_key": batch.column("line_key").take(pa.array(row)), "low": pa.array(bitmap[row, 0]), "high": pa.array(bitmap[row, 1])}
+            yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()
 
 
 def _by_word(batches: Iterator[pa.RecordBatch], threshold: float, similar: Callable) -> Iterator[pa.Array]:
@@ -164,18 +170,21 @@ def _by_word(batches: Iterator[pa.RecordBatch], threshold: float, similar: Calla
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    met: list[np.ndarray] = []
+    met = np.zeros(0, bool)  # which rows of the batch have a similar one
 
     def similar(rows, i, j, need):
+        nonlocal met
+        if not len(met):
+            met = np.zeros(rows.num_rows, bool)
         key, low, high, size = (rows.column(name).to_numpy() for name in ("line_key", "low", "high", "size"))
         apart = np.bitwise_count((low[i] ^ low[j]).view(np.uint64)).astype(np.int64) + np.bitwise_count((high[i] ^ high[j]).view(np.uint64))
         near = (apart <= size[i] + size[j] - 2 * need) & (key[i] != key[j])
-        met.append(np.unique(np.r_[key[i[near]], key[j[near]]]))
+        met[i[near]] = met[j[near]] = True
 
-    for _ in _by_word(batches, threshold, similar):
-        if met:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(met)))], names=["line_key"])
-            met.clear()
+    for rows in _by_word(batches, threshold, similar):
+        if met.any():
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(rows.column("line_key").to_numpy()[met]))], names=["line_key"])
+        met = np.zeros(0, bool)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:

@@ -169,6 +169,20 @@ def test_scores_tell_held_out_texts_apart(spark):
     assert all((quality[i] >= 0.5) == (i % 2 == 1) for i in range(300, 400))
 
 
+def test_names_in_a_copied_insult_are_not_toxic(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefghiklmnoprstu", k=7)) for _ in range(300)]
+    texts = [draw.choices(words, k=40) for _ in range(400)]
+    for text in texts[:60]:
+        text[draw.randrange(40)] = "nastyword"
+    copied = " ".join([*texts[0], "zorblax", "quendar", "mivelto"])
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)] + [(i, copied) for i in range(400, 440)]
+    rows += [(i, " ".join([*draw.choices(words, k=40), "zorblax", "quendar"])) for i in range(500, 510)]
+    labels = [(i, int(i < 60 or i >= 400)) for i in range(440)]
+    found = toxic_passages(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, label int"))
+    assert all((r.score >= 0.7) == (r.doc_id < 60 or 400 <= r.doc_id < 440) for r in found.collect())
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(2)
     kinds = {"aa": "ba be bi bo bu".split(), "zz": "kra tri sko plu zde".split()}

@@ -10,7 +10,9 @@ from playledger.operators import cursors as cur
 from playledger.operators import exports as export_ops
 from playledger.operators import plays as play_ops
 from playledger.operators import scrobbles as scrob_ops
+from playledger.plans import loads
 from playledger.plans.datasets import ListeningSources
+from playledger.plans.jobs import fresh_warehouse
 from playledger.sources import artists as artist_src
 from playledger.sources import exports as export_src
 from playledger.sources import plays as play_src
@@ -73,7 +75,11 @@ def extract_artist_tags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return play_ops.mart_rejects(ListeningSources(spark, source_dir).raw_plays)
+    """The quarantine table after the mart is built from every landed play."""
+    wh = fresh_warehouse(spark, "mart-rejects")
+    loads.ingest_recent_plays(wh, ListeningSources(spark, source_dir).play_pages)
+    loads.build_listening_mart(wh)
+    return loads.mart_rejects_table(wh)
 
 
 def pending_artists(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,9 +92,12 @@ def complete_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def advance_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cursors after loading every landed response: plays and complete scrobble fetches."""
+    """The stored cursors after loading every landed response: plays and complete scrobble fetches."""
     s = ListeningSources(spark, source_dir)
-    return cursors_over(s.play_pages, s.scrobble_pages)
+    wh = fresh_warehouse(spark, "cursors")
+    loads.ingest_recent_plays(wh, s.play_pages)
+    loads.ingest_scrobbles(wh, s.scrobble_pages)
+    return loads.cursors_table(wh).select(*cur.CURSOR_COLUMNS)
 
 
 def cursors_over(play_pages: DataFrame, scrobble_pages: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ least ``threshold``; the first of each kind stays.  The join is exact:
   and a line found to be a repeat is compared no further.
 
 Equal lines are one entry of the join, so a line that millions of documents
-share costs as much as a unique one.  Lines of fewer than ``min_words`` words
-("Yes.") are left alone, as are empty lines.  Null texts stay null.
+share costs as much as a unique one.  Sets too small to be similar to any but an
+equal one need no join.  Lines without words stay.  Null texts stay null.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from playledger.llm.tables import keep, read_table
 from playledger.llm.words import find_words, mix, slices
 
-MIN_WORDS = 5
 THRESHOLD = 0.8
 RARITY_BUCKETS = 1 << 16
 KEY_BITS = 1 << 24
@@ -71,23 +70,20 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, min_words: int, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Every line as a set of words, or only those that may be among the ``wanted`` (see ``key_bitmap``)."""
     for batch in slices(batches):
         names, line, text, number = line_words(batch.column("text"))
-        long = np.bincount(line, minlength=len(text)) >= min_words if len(text) else np.zeros(0, bool)
-        names, line = names[long[line]], line[long[line]]
         # Rarest first; the name settles ties, so every task sorts alike.
         rank = uses[(names >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
         names, line = _distinct(names, line, np.lexsort((names, rank, line)))
-        kept = np.flatnonzero(long)
-        edges = np.searchsorted(line, np.r_[kept, len(text)])
+        edges = np.searchsorted(line, np.arange(len(text) + 1))
         sums = np.r_[np.uint64(0), np.cumsum(mix(names ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)]
         packed = (names & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         keys = mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
         found = pa.RecordBatch.from_arrays([
-            pa.array(keys), batch.column("doc_id").take(pa.array(text[kept])),
-            batch.column("version").take(pa.array(text[kept])), pa.array(number[kept].astype(np.int32)),
+            pa.array(keys), batch.column("doc_id").take(pa.array(text)),
+            batch.column("version").take(pa.array(text)), pa.array(number.astype(np.int32)),
             pa.array([packed[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
         ], names=["line_key", "doc_id", "version", "line", "words"])
         if wanted is not None:
@@ -119,8 +115,11 @@ def _prefix(size: np.ndarray, threshold: float) -> np.ndarray:
 def _entries(batches: Iterator[pa.RecordBatch], threshold: float, whole: bool) -> Iterator[pa.RecordBatch]:
     """A row for each prefix word of each line, with its bitmap, or with all its words if ``whole``.
 
-    Long lines have many entries, each with all words, so batches are cut by the words they hold."""
+    Long lines have many entries, each with all words, so batches are cut by the words they hold.
+    Sets that one more word would make too different have none: only an equal set is similar to them."""
     for batch in batches:
+        size = pa.compute.binary_length(batch.column("words")).to_numpy() // 4
+        batch = batch.filter(pa.array(size >= threshold * (size + 1) - _SLACK))
         payload = batch.column("words")
         size = pa.compute.binary_length(payload).to_numpy() // 4
         words = np.frombuffer(b"".join(payload.to_pylist()), np.uint32)
@@ -208,7 +207,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
         gone &= set(rows.filter(pa.compute.equal(rows.column("word"), last)).column("line_key").to_pylist())
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without repeated lines; other columns stay, and ``n_removed`` counts the lines taken out.
 
     Rows that share an id but not a text are separate documents."""
@@ -218,17 +217,17 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_wor
     texts = docs.select(F.col("doc_id").cast("long"), "version", "text")
     sets = "line_key long, doc_id long, version int, line int, words binary"
     # The words of all lines would take more room than the texts, so they are read anew where they are needed.
-    lines = keep(texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, min_words), sets).drop("words"), "lines")
+    lines = keep(texts.mapInArrow(lambda batches: _line_sets(batches, uses.value), sets).drop("words"), "lines")
     place = F.struct("doc_id", "version", "line")
 
-    light = (texts.mapInArrow(lambda batches: _entries(_once(_line_sets(batches, uses.value, min_words)), threshold, False),
+    light = (texts.mapInArrow(lambda batches: _entries(_once(_line_sets(batches, uses.value)), threshold, False),
                               "word int, size int, place int, line_key long, low long, high long")
              .repartition("word").sortWithinPartitions("word", "size"))
     met = keep(light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long").distinct(), "similar-lines")
     wanted = spark.sparkContext.broadcast(key_bitmap(met))
 
     # Places become numbers whose order is that of the documents and lines.
-    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, min_words, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
+    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
     ordered = keep(firsts.sort("first", "line_key").withColumn("position", F.monotonically_increasing_id()), "line-order")
     heavy = (ordered.select("line_key", "position", "words")
              .mapInArrow(lambda batches: _entries(batches, threshold, True), "word int, size int, place int, line_key long, position long, words binary")

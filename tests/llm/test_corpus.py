@@ -81,16 +81,21 @@ def test_repeated_lines_match_brute_force(docs):
         left = []
         for line in text.split("\n"):
             words = frozenset(line.split())
-            if len(line.split()) < 5 or not any(_jaccard(words, other) >= 0.8 for other in seen):
+            if not any(_jaccard(words, other) >= 0.8 for other in seen):
                 left.append(line)
-            if len(line.split()) >= 5:
-                seen.append(words)
+            seen.append(words)
         expected[i] = "\n".join(left)
     rows = remove_repeated_lines(docs).collect()
     assert len(rows) == 120 + len(ODD)
     assert {r.doc_id: r.text for r in rows if r.doc_id is not None and r.doc_id < 900} == expected
 
 
+def test_short_repeated_lines_go(spark):
+    texts = ["Yes.\n\nAll rights reserved.\none two three four", "all rights reserved.\nNo.\n\nyes.", "one two three four five\nAll rights\nfour three two", None]
+    rows = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: ("No.\n", 2), 2: ("All rights\nfour three two", 1), 3: (None, 0)}
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 

@@ -6,7 +6,8 @@ its place in nearly all of them belongs to the template, and the container with
 most varying text holds the content.  Every page of the host then gives the
 blocks of its content, without the template's texts and without parts marked as
 menus, headers, footers, sidebars, notices, adverts, forms or comments.  Hosts
-with few different pages, and pages without a host, go by the marks alone.
+with few different pages, pages without a host and pages that lack the container
+go by the marks alone.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by an empty line.  Null or empty pages give an empty text.
@@ -31,6 +32,7 @@ SAMPLE_PAGES = 16
 SAMPLE_NODES = 400  # larger pages show the same template at a higher price
 LEAST_PAGES = 6
 TEMPLATE_SHARE = 0.9
+CONTENT_SHARE = 0.9
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -46,6 +48,7 @@ BLOCKS = frozenset(
 #: Elements that end an open element of the same kind when they begin.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SIBLING_SCOPE = frozenset("ul ol dl table select".split())
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre".split())
 SIDE_ELEMENTS = frozenset("nav footer aside form button select dialog menu svg object canvas audio video head".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 #: Words in class names and ids that mark what is not the article.
@@ -194,30 +197,52 @@ def induce(pages: list[str]) -> tuple[list[str], str | None]:
     trees = [root for root, count in map(parse, sorted(set(pages))) if count <= SAMPLE_NODES]
     if len(trees) < LEAST_PAGES:
         return [], None
-    constant, varying, nodes = Counter(), Counter(), {}
+    constant, nodes = Counter(), {}
     reference = trees[0]
     for tree in trees[1:]:
         for own, other in match_trees(reference, tree)[1]:
             nodes[id(own)] = own
             there = {text for _, text in other.blocks}
-            for _, text in own.blocks:
-                (constant if text in there else varying)[id(own), text] += 1
+            constant.update((id(own), text) for _, text in own.blocks if text in there)
     least = TEMPLATE_SHARE * (len(trees) - 1)
     template = sorted({f"{_path(nodes[node])}|{text}" for (node, text), times in constant.items() if times >= least})
-    weight = Counter()
-    for (node, text), times in varying.items():
-        holder = nodes[node]
-        while holder.parent and holder.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre"):
-            holder = holder.parent
-        if not any(x.side for x in _line(nodes[node])):
-            weight[_path(holder)] += len(text) * times
-    return template, max(weight, key=lambda path: (weight[path], path)) if weight else None
-
-
-def _line(node: Node) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
+    return template, _container(trees, frozenset(template))
+
+
+def _container(trees: list[Node], template: frozenset[str]) -> str | None:
+    """The path of the element with most of the text that is not the template's.
+
+    It takes in the article element around it, or parents that add little, such as a title."""
+    above, weight = {"": None}, Counter()
+    stack = [(root, "") for root in trees]
+    while stack:
+        node, path = stack.pop()
+        weight[path] += sum(len(text) for _, text in node.blocks if f"{path}|{text}" not in template)
+        for child in node.children:
+            if not child.side:
+                below = f"{path}>{child.kind}" if path else child.kind
+                above.setdefault(below, (path, child.tag))
+                stack.append((child, below))
+    inside: dict[str, list[str]] = {}
+    for path in reversed(above):  # parents were met before their children
+        if path:
+            weight[above[path][0]] += weight[path]
+            if above[path][1] not in TEXT_ELEMENTS:  # these are text of what holds them
+                inside.setdefault(above[path][0], []).append(path)
+    if not weight[""]:
+        return None
+    line = [""]
+    while (best := max(inside.get(line[-1], ()), key=lambda path: (weight[path], path), default=None)) and 2 * weight[best] > weight[line[-1]]:
+        line.append(best)
+    chosen = line[-1]
+    articles = [path for path in line[1:] if above[path][1] == "article"]
+    if articles:
+        return articles[-1]
+    for path in reversed(line[1:]):
+        if above[path][1] in ("html", "body") or weight[chosen] < CONTENT_SHARE * weight[path]:
+            break
+        chosen = path
+    return chosen or None
 
 
 def main_text(page: str, template: frozenset[str] = frozenset(), container: str | None = None) -> str:
@@ -243,7 +268,7 @@ def main_text(page: str, template: frozenset[str] = frozenset(), container: str
             stack += [(x, f"{path}>{x.kind}" if path else x.kind, in_main, in_place) for x in node.children]
 
     walk()
-    return "\n\n".join(text for _, text in sorted(marked or placed or everything))
+    return "\n\n".join(text for _, text in sorted(placed or marked or everything))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

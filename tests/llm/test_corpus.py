@@ -151,6 +151,17 @@ def test_page_text_keeps_the_article_only(spark):
     assert texts == {i: f"Story {i} of many" for i in range(8)} | {9: ""}
 
 
+def test_the_common_container_decides_over_article_elements():
+    body = "<h1>Title {0}</h1><div class=text><p>Body {0} says a good deal more than any card does.</p><p>It ends with {0}.</p></div>"
+    card = "<article class=card><p>Teaser {0}</p></article>"
+    pages = [f"<body><div class=story>{body}</div>{card}</body>".format(i) for i in range(8)]
+    template, container = induce(pages)
+    assert main_text(pages[3], frozenset(template), container) == "Title 3\n\nBody 3 says a good deal more than any card does.\n\nIt ends with 3."
+    pages = [f"<body><article><h1>Title {i}</h1><div><p>Text {i}</p></div></article><div><p>Other {i}</p></div></body>" for i in range(8)]
+    template, container = induce(pages)
+    assert main_text(pages[3], frozenset(template), container) == "Title 3\n\nText 3"
+
+
 def test_segments_are_maximal():
     assert best_segments([0, 1, 50], [3.0, 2.0, 4.0], -0.5) == [(0, 1, 5.0), (50, 50, 4.0)]
     assert best_segments([], []) == []

@@ -20,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +30,6 @@ from playledger.llm.tables import keep, read_table
 from playledger.llm.words import slices
 
 SAMPLE_PAGES = 16
-SAMPLE_NODES = 400  # larger pages show the same template at a higher price
 LEAST_PAGES = 6
 TEMPLATE_SHARE = 0.9
 CONTENT_SHARE = 0.9
@@ -62,12 +62,13 @@ MAIN_NAMES = frozenset(["articlebody"])
 class Node:
     """An element: its kind (tag and class), children, own text blocks, and marks."""
 
-    __slots__ = ("tag", "kind", "children", "side", "main", "blocks", "parent")
+    __slots__ = ("tag", "kind", "children", "side", "main", "blocks", "parent", "shape")
 
     def __init__(self, tag: str, kind: str, parent: Node | None, side: bool = False, main: bool = False):
         self.tag, self.kind, self.parent, self.side, self.main = tag, kind, parent, side, main
         self.children: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
+        self.shape = -1
 
 
 def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool]:
@@ -86,11 +87,11 @@ def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool]:
     return kind, side, main and not side
 
 
-def parse(page: str) -> tuple[Node, int]:
-    """The page's tree and its number of elements; text blocks are numbered in page order."""
+def parse(page: str) -> Node:
+    """The page's tree; text blocks are numbered in page order."""
     root = node = Node("", "", None)
     text: list[str] = []
-    count = number = 0
+    number = 0
     depth_main = 0
 
     def flush() -> None:
@@ -155,33 +156,121 @@ def parse(page: str) -> tuple[Node, int]:
             flush()
         child = Node(tag, kind, node, side, main)
         node.children.append(child)
-        node, count = child, count + 1
+        node = child
         depth_main += main
     if at < len(page):
         text.append(html.unescape(page[at:]))
     flush()
-    return root, count
-
-
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: most nodes that two trees can share with parents, and the order of children, kept."""
-    if a.kind != b.kind:
-        return 0, []
-    rows = [[(0, None)] * (len(b.children) + 1)]
-    for x in a.children:
-        row = [(0, None)]
-        for j, y in enumerate(b.children):
-            size, pairs = match_trees(x, y)
-            best = max((rows[-1][j + 1][0], 0), (row[j][0], 1), (rows[-1][j][0] + size, 2) if size else (0, -1))
-            row.append((best[0], (best[1], pairs)))
-        rows.append(row)
-    pairs, i, j = [(a, b)], len(a.children), len(b.children)
-    while i and j:
-        way, below = rows[i][j][1]
-        if way == 2:
-            pairs += below
-        i, j = i - (way != 1), j - (way != 0)
-    return rows[-1][-1][0] + 1, pairs
+    return root
+
+
+class Shapes:
+    """Simple tree matching: most nodes that two trees can share with parents, and the order of children, kept.
+
+    Equal subtrees (by kinds) are one shape, and two shapes are compared once, so
+    large pages made of like parts cost little more than small ones."""
+
+    def __init__(self):
+        self.known: dict[tuple, int] = {}
+        self.parts: list[tuple] = []
+        self.sizes: list[int] = []
+        self.shared: dict[tuple[int, int], int] = {}
+
+    def add(self, root: Node) -> None:
+        """Give every node of a tree its shape."""
+        nodes = [root]
+        for node in nodes:
+            nodes += node.children
+        for node in reversed(nodes):
+            parts = (node.kind, *(x.shape for x in node.children))
+            node.shape = self.known.setdefault(parts, len(self.parts))
+            if node.shape == len(self.parts):
+                self.parts.append(parts)
+                self.sizes.append(1 + sum(self.sizes[x] for x in parts[1:]))
+
+    def _size(self, a: int, b: int) -> int | None:
+        """Nodes that two shapes share, or nothing if their children must be compared first."""
+        if a == b:
+            return self.sizes[a]
+        one, other = self.parts[a], self.parts[b]
+        if one[0] != other[0]:
+            return 0
+        return 1 if len(one) == 1 or len(other) == 1 else self.shared.get((a, b))
+
+    def compare(self, a: int, b: int) -> None:
+        waiting = [(a, b)]
+        while waiting:
+            a, b = waiting[-1]
+            if self._size(a, b) is None:
+                one, other = _differing(self.parts[a][1:], self.parts[b][1:])
+                open_pairs = [(x, y) for x in set(one) for y in set(other) if self._size(x, y) is None]
+                if open_pairs:
+                    waiting += open_pairs
+                    continue
+                equal = self.sizes[a] - sum(self.sizes[x] for x in one)  # with the node itself
+                self.shared[a, b] = equal + int(self._scores(one, other)[-1])
+            waiting.pop()
+
+    def _rows(self, one: tuple, other: tuple) -> Iterator[np.ndarray]:
+        """For each child of one list, the nodes it shares with each of the other."""
+        kinds, place = np.unique(np.array(other, np.int64), return_inverse=True)
+        rows = {x: np.array([self._size(x, y) for y in kinds.tolist()], np.int64)[place] for x in set(one)} if len(other) else {}
+        for x in one:
+            yield rows.get(x, np.zeros(0, np.int64))
+
+    def _scores(self, one: tuple, other: tuple) -> np.ndarray:
+        """Most nodes shared by all of ``one`` and each beginning of ``other``."""
+        best = np.zeros(len(other) + 1, np.int64)
+        for row in self._rows(one, other):
+            best[1:] = np.maximum(best[1:], best[:-1] + row)
+            best = np.maximum.accumulate(best)
+        return best
+
+    def align(self, one: tuple, other: tuple) -> list[tuple[int, int]]:
+        """Places of the children matched with each other; halving the lists keeps the memory small."""
+        found, lists = [], [(0, len(one), 0, len(other))]
+        while lists:
+            a, b, c, d = lists.pop()
+            while a < b and c < d and one[a] == other[c]:
+                found.append((a, c))
+                a, c = a + 1, c + 1
+            while a < b and c < d and one[b - 1] == other[d - 1]:
+                b, d = b - 1, d - 1
+                found.append((b, d))
+            if a == b or c == d:
+                continue
+            if b - a == 1:
+                row = next(self._rows(one[a:b], other[c:d]))
+                if row.max():
+                    found.append((a, c + int(row.argmax())))
+                continue
+            half = (a + b) // 2
+            ahead, behind = self._scores(one[a:half], other[c:d]), self._scores(one[half:b][::-1], other[c:d][::-1])[::-1]
+            cut = c + int((ahead + behind).argmax())
+            lists += [(a, half, c, cut), (half, b, cut, d)]
+        return found
+
+    def match(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
+        """The matched nodes of two trees that were added."""
+        self.compare(a.shape, b.shape)
+        pairs = [(a, b)] if a.kind == b.kind else []
+        while pairs:
+            a, b = pairs.pop()
+            yield a, b
+            one, other = tuple(x.shape for x in a.children), tuple(x.shape for x in b.children)
+            for i, j in self.align(one, other):
+                pairs.append((a.children[i], b.children[j]))
+
+
+def _differing(one: tuple, other: tuple) -> tuple[tuple, tuple]:
+    """Two lists without the equal items that both begin and end with."""
+    first, last = 0, 0
+    shorter = min(len(one), len(other))
+    while first < shorter and one[first] == other[first]:
+        first += 1
+    while last < shorter - first and one[-1 - last] == other[-1 - last]:
+        last += 1
+    return one[first : len(one) - last], other[first : len(other) - last]
 
 
 def _path(node: Node) -> str:
@@ -194,13 +283,16 @@ def _path(node: Node) -> str:
 
 def induce(pages: list[str]) -> tuple[list[str], str | None]:
     """The texts of the template, each with its path, and the path of the container of the content."""
-    trees = [root for root, count in map(parse, sorted(set(pages))) if count <= SAMPLE_NODES]
+    trees = [parse(page) for page in sorted(set(pages))]
     if len(trees) < LEAST_PAGES:
         return [], None
     constant, nodes = Counter(), {}
     reference = trees[0]
+    shapes = Shapes()
+    shapes.add(reference)
     for tree in trees[1:]:
-        for own, other in match_trees(reference, tree)[1]:
+        shapes.add(tree)
+        for own, other in shapes.match(reference, tree):
             nodes[id(own)] = own
             there = {text for _, text in other.blocks}
             constant.update((id(own), text) for _, text in own.blocks if text in there)
@@ -247,7 +339,7 @@ def _container(trees: list[Node], template: frozenset[str]) -> str | None:
 
 def main_text(page: str, template: frozenset[str] = frozenset(), container: str | None = None) -> str:
     """The article of a page, by the marks of its elements and what is known of its host."""
-    root, _ = parse(page)
+    root = parse(page)
     marked, placed, everything = [], [], []
 
     def walk() -> None:

@@ -14,7 +14,7 @@ from playledger.llm.decontamination import find_leaks
 from playledger.llm.languages import identify_languages
 from playledger.llm.near_duplicates import near_duplicates
 from playledger.llm.packing import pack, token_pieces
-from playledger.llm.page_text import extract_text, induce, main_text
+from playledger.llm.page_text import Shapes, extract_text, induce, main_text, parse
 from playledger.llm.quality import score_quality
 from playledger.llm.repeated_lines import remove_repeated_lines
 from playledger.llm.repeated_passages import remove_repeated_passages
@@ -162,6 +162,35 @@ def test_the_common_container_decides_over_article_elements():
     assert main_text(pages[3], frozenset(template), container) == "Title 3\n\nText 3"
 
 
+def test_large_pages_show_their_template():
+    parts = ["<p>Part {0} of {1}</p>", "<div><p>Part {0} of {1}</p></div>", "<ul><li>Part {0} of {1}<li>More</ul>"]
+    pages = ["<div class=x><div class=y>Always the same words</div>" + "".join(parts[(k * k + i) % 3].format(k, i) for k in range(900 + 40 * i)) + "</div>" for i in range(8)]
+    template, container = induce(pages)
+    assert "div.x>div.y|Always the same words" in template and container == "div.x"
+
+
+def test_tree_matching_shares_most_nodes():
+    def most(a, b):
+        if a.kind != b.kind:
+            return 0
+        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+        for i, x in enumerate(a.children):
+            for j, y in enumerate(b.children):
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + most(x, y))
+        return best[-1][-1] + 1
+
+    draw = random.Random(6)
+
+    def page(depth):
+        return "".join(f"<{t}>{page(depth - 1)}</{t}>" for t in draw.choices(["div", "section", "b"], k=draw.randint(0, 5))) if depth else ""
+
+    for _ in range(60):
+        a, b, shapes = parse(page(4)), parse(page(4)), Shapes()
+        shapes.add(a)
+        shapes.add(b)
+        assert len(list(shapes.match(a, b))) == most(a, b)
+
+
 def test_segments_are_maximal():
     assert best_segments([0, 1, 50], [3.0, 2.0, 4.0], -0.5) == [(0, 1, 5.0), (50, 50, 4.0)]
     assert best_segments([], []) == []

@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few pages of each host are parsed and
-their DOM trees aligned by simple tree matching: text that stays the same at
+Pages of one host share a template.  A few pages of each host, with different
+articles, are parsed and their DOM trees aligned by simple tree matching: text that stays the same at
 its place in nearly all of them belongs to the template, and the container with
 most varying text holds the content.  Every page of the host then gives the
 blocks of its content, without the template's texts and without parts marked as
@@ -30,6 +30,8 @@ from playledger.llm.tables import keep, read_table
 from playledger.llm.words import slices
 
 SAMPLE_PAGES = 16
+CANDIDATE_PAGES = 64  # of a host, to choose the sample from
+COPY_SHARE = 0.9  # of the text; pages that share more have the same article
 LEAST_PAGES = 6
 TEMPLATE_SHARE = 0.9
 CONTENT_SHARE = 0.9
@@ -39,6 +41,7 @@ _MARKUP = re.compile(
     r"|<(script|style|title|textarea|noscript|template|iframe|xmp)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?/][^>]*+(?:>|\Z)", re.S | re.I)
+_BETWEEN_TEXTS = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 _ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden)(?![\w-])(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -281,9 +284,27 @@ def _path(node: Node) -> str:
     return ">".join(reversed(kinds))
 
 
+def _different(pages: list[str]) -> list[Node]:
+    """Trees of pages with different articles: near copies would pass their article off as template."""
+    trees, known = [], []
+    for page in dict.fromkeys(pages):
+        tree, texts = parse(page), Counter()
+        nodes = [tree]
+        for node in nodes:
+            nodes += node.children
+            if not node.side:
+                texts.update({text: len(text) for _, text in node.blocks})
+        if all(sum((texts & other).values()) < COPY_SHARE * max(texts.total(), other.total(), 1) for other in known):
+            trees.append(tree)
+            known.append(texts)
+            if len(trees) == SAMPLE_PAGES:
+                break
+    return trees
+
+
 def induce(pages: list[str]) -> tuple[list[str], str | None]:
     """The texts of the template, each with its path, and the path of the container of the content."""
-    trees = [parse(page) for page in sorted(set(pages))]
+    trees = _different(pages)
     if len(trees) < LEAST_PAGES:
         return [], None
     constant, nodes = Counter(), {}
@@ -378,12 +399,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page (``page_id``, ``url``, ``html``)."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
-    chosen = Window.partitionBy("host").orderBy(F.xxhash64("page_id", "url"), "page_id")
-    sample = (pages.filter("host IS NOT NULL AND html IS NOT NULL").withColumn("_place", F.row_number().over(chosen))
-              .filter(F.col("_place") <= SAMPLE_PAGES).select("host", "html"))
+    # Near copies share most of their longer texts, so mostly also the one with the least hash.
+    longer = F.filter(F.split("html", _BETWEEN_TEXTS), lambda text: F.length(text) >= 40)
+    article = F.array_min(F.transform(longer, lambda text: F.xxhash64(F.regexp_replace(text, r"\S*\d\S*|\s+", ""))))
+    order = F.xxhash64("page_id", "url"), F.col("page_id")
+    alike, chosen = Window.partitionBy("host", "_article").orderBy(*order), Window.partitionBy("host").orderBy("_copy", *order)
+    sample = (pages.filter("host IS NOT NULL AND html IS NOT NULL").withColumn("_article", article)
+              .withColumn("_copy", F.row_number().over(alike)).filter(F.col("_copy") <= SAMPLE_PAGES)
+              .withColumn("_place", F.row_number().over(chosen)).filter(F.col("_place") <= CANDIDATE_PAGES).select("host", "html", "_place"))
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        template, container = induce(rows["html"].tolist())
+        template, container = induce(rows.sort_values("_place")["html"].tolist())
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "template": [template], "container": [container]})
 
     wrappers = keep(sample.groupBy("host").applyInPandas(learn, "host string, template array<string>, container string"), "page-templates")

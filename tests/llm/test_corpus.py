@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -162,6 +163,20 @@ def test_the_common_container_decides_over_article_elements():
     assert main_text(pages[3], frozenset(template), container) == "Title 3\n\nText 3"
 
 
+def test_near_copies_keep_their_article(spark):
+    story = "<p>The same long story is told on every one of these pages, word for word.</p><p>It has a second part that is also the same on all of them.</p>"
+    page = "<div class=x><div class=y>Notice</div><div class=z>{}</div></div>"
+    copies = [page.format(f"{story}<p>Day {i}</p>") for i in range(300)]
+    others = [page.format(f"<p>Story {'abcdefghijkl'[i] * 9} differs from all of the others in each of its words.</p>") for i in range(12)]
+    rows = [(i, f"http://{host}.example/{i}", p) for host, some in (("a", copies + others), ("b", copies)) for i, p in enumerate(some)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    told = re.sub("<p>|</p>", "", story.replace("</p><p>", "\n\n"))
+    texts = {(r.url[7], r.page_id): r.text for r in found}
+    assert all(texts["a", i] == f"{told}\n\nDay {i}" for i in range(300))
+    assert all(texts["a", 300 + i].startswith("Story ") for i in range(12))
+    assert all(told in texts["b", i] for i in range(300))
+
+
 def test_large_pages_show_their_template():
     parts = ["<p>Part {0} of {1}</p>", "<div><p>Part {0} of {1}</p></div>", "<ul><li>Part {0} of {1}<li>More</ul>"]
     pages = ["<div class=x><div class=y>Always the same words</div>" + "".join(parts[(k * k + i) % 3].format(k, i) for k in range(900 + 40 * i)) + "</div>" for i in range(8)]

@@ -1,13 +1,13 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template.  A few pages of each host, with different
-articles, are parsed and their DOM trees aligned by simple tree matching: text that stays the same at
-its place in nearly all of them belongs to the template, and the container with
-most varying text holds the content.  Every page of the host then gives the
-blocks of its content, without the template's texts and without parts marked as
-menus, headers, footers, sidebars, notices, adverts, forms or comments.  Hosts
-with few different pages, pages without a host and pages that lack the container
-go by the marks alone.
+articles, are parsed and their DOM trees aligned by simple tree matching: text
+that stays the same at its place in nearly all of them belongs to the template,
+and the container with most varying text holds the content.  Every page of the
+host then gives the blocks of its content, without the template's texts and
+without parts marked as menus, headers, footers, sidebars, notices, adverts,
+forms or comments.  Hosts with few different pages, pages without a host and
+pages that lack the container go by the marks alone.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by an empty line.  Null or empty pages give an empty text.
@@ -35,6 +35,7 @@ COPY_SHARE = 0.9  # of the text; pages that share more have the same article
 LEAST_PAGES = 6
 TEMPLATE_SHARE = 0.9
 CONTENT_SHARE = 0.9
+LEAST_BODY = 0.1  # of the text that may be the main body
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -65,18 +66,18 @@ MAIN_NAMES = frozenset(["articlebody"])
 class Node:
     """An element: its kind (tag and class), children, own text blocks, and marks."""
 
-    __slots__ = ("tag", "kind", "children", "side", "main", "blocks", "parent", "shape")
+    __slots__ = ("tag", "kind", "children", "side", "main", "blocks", "parent", "shape", "named")
 
-    def __init__(self, tag: str, kind: str, parent: Node | None, side: bool = False, main: bool = False):
+    def __init__(self, tag: str, kind: str, parent: Node | None, side: bool = False, main: bool = False, named: bool = False):
         self.tag, self.kind, self.parent, self.side, self.main = tag, kind, parent, side, main
         self.children: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
-        self.shape = -1
+        self.shape, self.named = -1, named
 
 
-def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool]:
-    """An element's kind, whether it is beside the article, and whether it holds the article."""
-    side, main, kind = tag in SIDE_ELEMENTS or (tag == "header" and not in_main), tag in ("article", "main"), tag
+def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool, bool]:
+    """An element's kind, whether it is beside the article, whether it holds the article, and whether only its names say it is beside."""
+    side, main, kind, named = tag in SIDE_ELEMENTS or (tag == "header" and not in_main), tag in ("article", "main"), tag, False
     if attributes and not attributes.isspace():
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
@@ -85,17 +86,18 @@ def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool]:
             if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in SIDE_ROLES):
                 side = True
             elif name in ("class", "id"):
-                side = side or (tag not in ("body", "html", "main") and not SIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value)))
+                named = named or (tag not in ("body", "html", "main", "article") and not SIDE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", value)))
             main = main or (name == "role" and value == "main") or (name == "itemprop" and value in MAIN_NAMES)
-    return kind, side, main and not side
+    return kind, side, main and not side, named and not side
 
 
-def parse(page: str) -> Node:
+def parse(page: str, container: str | None = None) -> Node:
     """The page's tree; text blocks are numbered in page order."""
     root = node = Node("", "", None)
     text: list[str] = []
     number = 0
     depth_main = 0
+    any_named = False
 
     def flush() -> None:
         nonlocal number
@@ -103,7 +105,7 @@ def parse(page: str) -> Node:
         text.clear()
         if words:
             holder = node
-            while holder.tag not in BLOCKS and holder.parent and not holder.side:
+            while holder.tag not in BLOCKS and holder.parent and not (holder.side or holder.named):
                 holder = holder.parent
             holder.blocks.append((number, " ".join(words)))
             number += 1
@@ -130,7 +132,7 @@ def parse(page: str) -> Node:
             while opened.parent and opened.tag != tag:
                 opened = opened.parent
             if opened.parent:
-                if tag in BLOCKS or opened.side:
+                if tag in BLOCKS or opened.side or opened.named:
                     close(opened.parent)
                 elif opened is node:
                     node = node.parent
@@ -154,19 +156,54 @@ def parse(page: str) -> Node:
                     close(last.parent)
         if tag in VOID:
             continue
-        kind, side, main = _marks(tag, found[4], depth_main > 0)
-        if side:
+        kind, side, main, named = _marks(tag, found[4], depth_main > 0)
+        if side or named:
             flush()
-        child = Node(tag, kind, node, side, main)
+            any_named = any_named or named
+        child = Node(tag, kind, node, side, main, named)
         node.children.append(child)
         node = child
         depth_main += main
     if at < len(page):
         text.append(html.unescape(page[at:]))
     flush()
+    if any_named:
+        _judge_names(root, container)
     return root
 
 
+def _judge_names(root: Node, container: str | None) -> None:
+    """Put elements beside the article that are named so, unless they hold the page's main body.
+
+    The main body is text of the container; without one, of article elements; without
+    these, any.  Of this text, it is what lies in the fewest elements with such names,
+    so comments are not part of it, though a wrapper called "has-sidebar" may be."""
+    nodes, texts = [], []
+    stack = [(root, "", 0, False, False)]
+    while stack:
+        node, path, names, in_main, in_place = stack.pop()
+        if node.side:
+            continue
+        names, in_main, in_place = names + node.named, in_main or node.main, in_place or (container is not None and path == container)
+        nodes.append(node)
+        texts.append((2 if in_place else int(in_main), names, sum(len(text) for _, text in node.blocks)))
+        stack += [(x, (f"{path}>{x.kind}" if path else x.kind) if container else "", names, in_main, in_place) for x in node.children]
+    place = max((place for place, _, size in texts if size), default=0)
+    total, level, met = sum(size for own, _, size in texts if own == place), -1, 0
+    while met < LEAST_BODY * total:
+        level += 1
+        met += sum(size for own, names, size in texts if (own, names) == (place, level))
+    held = {id(node): size if own == place and names <= level else 0 for node, (own, names, size) in zip(nodes, texts)}
+    for node in reversed(nodes):
+        if node.parent:
+            held[id(node.parent)] += held[id(node)]
+    named = [node for node in nodes if node.named]
+    # A body in many parts with such names, none of them the largest, is kept whole.
+    least = met / 2 if level <= 0 or any(2 * held[id(node)] > met for node in named) else 0
+    for node in named:
+        node.side = held[id(node)] <= least
+
+
 class Shapes:
     """Simple tree matching: most nodes that two trees can share with parents, and the order of children, kept.
 
@@ -360,7 +397,7 @@ def _container(trees: list[Node], template: frozenset[str]) -> str | None:
 
 def main_text(page: str, template: frozenset[str] = frozenset(), container: str | None = None) -> str:
     """The article of a page, by the marks of its elements and what is known of its host."""
-    root = parse(page)
+    root = parse(page, container)
     marked, placed, everything = [], [], []
 
     def walk() -> None:

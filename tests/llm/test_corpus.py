@@ -177,6 +177,20 @@ def test_near_copies_keep_their_article(spark):
     assert all(told in texts["b", i] for i in range(300))
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-social-media"><p>The story</p></article><div class=menu>Menu</div>',
+    '<div class="content has-sidebar"><p>The story</p><div class=comments><p>Comment one</p><p>Comment two</p></div></div><div class=menu>Menu</div>',
+    '<div class="content has-sidebar"><article><p>The story</p></article><ol class=comments><li><article>A much longer comment</article></ol></div>',
+    '<div><p>The story</p></div><div class=comments><p>A much longer comment</p></div>',
+])
+def test_names_do_not_drop_the_main_body(page):
+    assert main_text(page) == "The story"
+
+
+def test_a_body_of_named_parts_stays_whole():
+    assert main_text("".join(f'<div class="text-widget">Part {i}</div>' for i in range(4))) == "Part 0\n\nPart 1\n\nPart 2\n\nPart 3"
+
+
 def test_large_pages_show_their_template():
     parts = ["<p>Part {0} of {1}</p>", "<div><p>Part {0} of {1}</p></div>", "<ul><li>Part {0} of {1}<li>More</ul>"]
     pages = ["<div class=x><div class=y>Always the same words</div>" + "".join(parts[(k * k + i) % 3].format(k, i) for k in range(900 + 40 * i)) + "</div>" for i in range(8)]

@@ -33,8 +33,8 @@ from playledger.llm.components import components
 from playledger.llm.tables import keep, read_table
 from playledger.llm.words import WHITE_SPACE, find_words, join_names, mix, shingle_names, slices
 
-BANDS, ROWS = 30, 8
-SLOTS = BANDS * ROWS
+SLOTS = 240
+MISSED = 1e-4  # most pairs at the threshold that may share no bucket
 TILE_MEMBERS = 2048
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SIGNED = np.int64
@@ -84,10 +84,16 @@ def slot_minima(names: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         row, column = row[~ready], column[~ready]
 
 
-def band_names(minima: np.ndarray) -> np.ndarray:
-    bands = minima.reshape(len(minima), BANDS, ROWS)
-    names = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
-    for k in range(ROWS):
+def band_rows(threshold: int) -> int:
+    """Slots in a bucket's name: as many as let nearly all pairs at the threshold meet."""
+    share = threshold / 100
+    return max((rows for rows in range(1, SLOTS + 1) if SLOTS % rows == 0 and (1 - share**rows) ** (SLOTS // rows) <= MISSED), default=1)
+
+
+def band_names(minima: np.ndarray, rows: int) -> np.ndarray:
+    bands = minima.reshape(len(minima), SLOTS // rows, rows)
+    names = np.broadcast_to(np.arange(SLOTS // rows, dtype=np.uint64), bands.shape[:2])
+    for k in range(rows):
         names = join_names(names, bands[:, :, k])
     return names
 
@@ -97,12 +103,12 @@ def _set_keys(names: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(_SIGNED)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], size: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         names, bounds = shingle_sets(batch.column("text"), size)
         sizes = np.diff(bounds)
         minima = slot_minima(names, bounds)
-        bands = pa.FixedSizeListArray.from_arrays(pa.array(band_names(minima).ravel().view(_SIGNED)), BANDS).cast(pa.list_(pa.int64()))
+        bands = pa.FixedSizeListArray.from_arrays(pa.array(band_names(minima, rows).ravel().view(_SIGNED)), SLOTS // rows).cast(pa.list_(pa.int64()))
         short = mix(minima).astype(np.uint16)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes), pa.array(_set_keys(names, bounds), mask=sizes == 0), bands,
@@ -166,7 +172,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80) -> Data
     """One row for each document: ``n_shingles``, ``component_id`` (the least id it is
     linked to, directly or through others) and ``kept`` (whether that is its own)."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = keep(docs.mapInArrow(lambda batches: _signatures(batches, size),
+    rows = band_rows(threshold)
+    signed = keep(docs.mapInArrow(lambda batches: _signatures(batches, size, rows),
                                   "doc_id long, n_shingles long, set_key long, bands array<long>, slots binary"), "signatures")
     nodes = (signed.filter("set_key IS NOT NULL").groupBy(F.col("set_key").alias("node"))
              .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))

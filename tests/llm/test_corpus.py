@@ -13,7 +13,7 @@ import pytest
 from playledger.llm.close_vectors import close_vectors
 from playledger.llm.decontamination import find_leaks
 from playledger.llm.languages import identify_languages
-from playledger.llm.near_duplicates import near_duplicates
+from playledger.llm.near_duplicates import band_names, band_rows, near_duplicates, slot_minima
 from playledger.llm.packing import pack, token_pieces
 from playledger.llm.page_text import Shapes, extract_text, induce, main_text, parse
 from playledger.llm.quality import score_quality
@@ -63,6 +63,19 @@ def test_near_duplicates_match_brute_force(docs):
     assert all(found[i].n_shingles == len(sets[i]) for i in sets)
 
 
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_pairs_at_the_threshold_share_a_bucket(threshold):
+    draw = np.random.default_rng(8)
+    apart = round(1000 * (100 - threshold) / 200)
+    missed = 0
+    for _ in range(3000):
+        names = draw.integers(0, 1 << 64, 1000, np.uint64)
+        pair = [np.sort(names[apart:]), np.sort(names[: 1000 - apart])]
+        one, other = band_names(slot_minima(np.concatenate(pair), np.array([0, 1000 - apart, 2000 - 2 * apart])), band_rows(threshold))
+        missed += not (one == other).any()
+    assert missed <= 1
+
+
 def test_repeated_passages_match_brute_force(docs):
     seen, expected = {}, {}
     for i, text, *_ in _texts(120):

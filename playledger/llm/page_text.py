@@ -439,11 +439,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # Near copies share most of their longer texts, so mostly also the one with the least hash.
     longer = F.filter(F.split("html", _BETWEEN_TEXTS), lambda text: F.length(text) >= 40)
     article = F.array_min(F.transform(longer, lambda text: F.xxhash64(F.regexp_replace(text, r"\S*\d\S*|\s+", ""))))
-    order = F.xxhash64("page_id", "url"), F.col("page_id")
-    alike, chosen = Window.partitionBy("host", "_article").orderBy(*order), Window.partitionBy("host").orderBy("_copy", *order)
-    sample = (pages.filter("host IS NOT NULL AND html IS NOT NULL").withColumn("_article", article)
-              .withColumn("_copy", F.row_number().over(alike)).filter(F.col("_copy") <= SAMPLE_PAGES)
-              .withColumn("_place", F.row_number().over(chosen)).filter(F.col("_place") <= CANDIDATE_PAGES).select("host", "html", "_place"))
+    usable = pages.filter("host IS NOT NULL AND html IS NOT NULL").withColumn("_page", F.xxhash64("page_id", "url", "html"))
+    alike, chosen = Window.partitionBy("host", "_article").orderBy("_page"), Window.partitionBy("host").orderBy("_copy", "_page")
+    # Pages are chosen by name and then read again, so that only the chosen ones are moved.
+    places = keep(usable.select("host", "_page", article.alias("_article"))
+                  .withColumn("_copy", F.row_number().over(alike)).filter(F.col("_copy") <= SAMPLE_PAGES)
+                  .withColumn("_place", F.row_number().over(chosen)).filter(F.col("_place") <= CANDIDATE_PAGES)
+                  .groupBy("_page").agg(F.min("_place").alias("_place")), "sample-pages")
+    sample = usable.join(places, "_page").select("host", "html", "_page", "_place").dropDuplicates(["_page"])
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         template, container = induce(rows.sort_values("_place")["html"].tolist())

@@ -35,6 +35,20 @@ def archive_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rebuild_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive both feeds, then load new raw tables from the archive alone; returns the events of both."""
+    s = ListeningSources(spark, source_dir)
+    archive, rebuilt = fresh_warehouse(spark, "archive"), fresh_warehouse(spark, "rebuilt")
+    now = loads.now_utc()
+    loads.archive_responses(archive, loads.play_responses(s.play_pages), now)
+    loads.archive_responses(archive, loads.scrobble_responses(s.scrobble_pages), now)
+    loads.rebuild_raw_tables(archive, rebuilt, now)
+    plays = rebuilt.read("raw_recently_played").select(
+        F.lit("plays").alias("source"), "listener_id", F.col("played_at").alias("event_at"), F.lit(None).cast("string").alias("event_key"), "fetch_id", "payload")
+    return plays.unionByName(rebuilt.read("raw_scrobbles").select(
+        F.lit("scrobbles").alias("source"), "listener_id", F.col("scrobbled_at").alias("event_at"), "event_key", "fetch_id", "payload"))
+
+
 def _plays_loaded(spark: SparkSession, source_dir: str, label: str) -> tuple[Warehouse, ListeningSources]:
     s = ListeningSources(spark, source_dir)
     wh = fresh_warehouse(spark, label)
@@ -90,6 +104,11 @@ def export_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.latest_file_counts(_exports_imported(spark, source_dir))
 
 
+def audit_imports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One ledger row per archive or unpacked export folder, failed ones with their message."""
+    return loads.imports_table(_exports_imported(spark, source_dir))
+
+
 def build_listening_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     wh, _ = _plays_loaded(spark, source_dir, "mart")
     loads.build_listening_mart(wh)
@@ -124,7 +143,7 @@ def artist_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credited artists by tag status, with the mart plays that credit them."""
     wh = _enriched(spark, source_dir)
     raw = wh.read("raw_recently_played")
-    credited = artist_ops.credited_artist_ids(play_ops.credited_artists(raw))
+    credited = wh.read("artist_credits").select("artist_id").distinct()
     dim = loads.artist_dimension_table(wh)
     status = credited.join(dim.select("artist_id", "tags"), "artist_id", "left").select(
         "artist_id",

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import wraps
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from playledger.operators import ledger
 from playledger.operators import plays as play_ops
 from playledger.operators import scrobbles as scrob_ops
 from playledger.operators.dedup import first_per_key
-from playledger.sinks.warehouse import InsertResult, Warehouse
+from playledger.sinks.warehouse import InsertResult, Warehouse, in_partitions
 from playledger.sources import plays as play_src
 from playledger.sources import scrobbles as scrob_src
 
@@ -52,6 +53,7 @@ class LoadResult:
     extracted: int
     inserted: int
     runs: int
+    pending: int = 0
 
 
 def _clears_staging(load: Callable) -> Callable:
@@ -68,14 +70,15 @@ def _clears_staging(load: Callable) -> Callable:
 def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> InsertResult:
     """Keep each distinct landed response once.
 
-    ``responses`` has source, listener_id, fetch_id, page, fetched_at, body.
+    ``responses`` has source, listener_id, fetch_id, page, fetched_at, file_name,
+    username and body: all that a load reads, so it can run from the archive.
     Copies of one response share (source, fetch_id, page) and are equal, so
     the batch is the same however often it is recomputed and needs no
     staging; the fetch dates it touches come from a light scan of
     ``fetched_at`` alone.
     """
     batch = responses.dropDuplicates(["source", "fetch_id", "page"]).select(
-        "source", "listener_id", "fetch_id", "page", "fetched_at", "body",
+        "source", "listener_id", "fetch_id", "page", "fetched_at", "file_name", "username", "body",
         F.lit(now).alias("archived_at"), utc_date(F.col("fetched_at")).alias("fetch_date"),
     )
     return warehouse.insert_absent(
@@ -85,13 +88,15 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime)
 
 def play_responses(pages: DataFrame) -> DataFrame:
     return pages.select(
-        F.lit("plays").alias("source"), "listener_id", "fetch_id", F.lit(1).alias("page"), "fetched_at", "body",
+        F.lit("plays").alias("source"), "listener_id", "fetch_id", F.lit(1).alias("page"), "fetched_at",
+        "file_name", F.lit(None).cast("string").alias("username"), "body",
     )
 
 
 def scrobble_responses(pages: DataFrame) -> DataFrame:
     return pages.select(
-        F.lit("scrobbles").alias("source"), "listener_id", "fetch_id", "page", "fetched_at", "body",
+        F.lit("scrobbles").alias("source"), "listener_id", "fetch_id", "page", "fetched_at",
+        F.lit(None).cast("string").alias("file_name"), "username", "body",
     )
 
 
@@ -114,16 +119,44 @@ def _record_failure(warehouse: Warehouse, runs: DataFrame, exc: Exception) -> No
     warehouse.append("run_log", ledger.run_rows(failed, F.lit(ledger.FAILED), now_utc(), 2))
 
 
+def unread_plays(warehouse: Warehouse, consumer: str) -> tuple[list[str], list, DataFrame]:
+    """The batches of raw plays that ``consumer`` has not finished, their months and their rows.
+
+    Each load writes its rows with a batch id of their own, so Parquet's column
+    statistics let a read skip the files of all other batches.
+    """
+    done = warehouse.read("batch_progress").where(F.col("consumer") == consumer)
+    batches = warehouse.read("play_batches").join(done, "batch_id", "left_anti").select("batch_id", "event_months").collect()
+    ids = sorted({b.batch_id for b in batches})
+    months = sorted({month for b in batches for month in b.event_months})
+    rows = warehouse.read("raw_recently_played").where(in_partitions("event_month", months) & F.col("batch_id").isin(ids)) if ids else None
+    return ids, months, rows
+
+
+def mark_read(warehouse: Warehouse, consumer: str, batches: list[str], now: datetime) -> None:
+    warehouse.append("batch_progress", warehouse.spark.createDataFrame(
+        [(consumer, batch, now) for batch in batches], warehouse.schema("batch_progress")))
+
+
 @_clears_staging
-def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None) -> LoadResult:
+def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None, archive: bool = True) -> LoadResult:
     """Load a batch of landed recent-play responses.
 
     First write wins per (listener_id, played_at): within the batch by
     fetched_at, file_name and position; across batches by arrival.  Unseen
     plays older than the cursor are still inserted.  One run per fetch.
     Each body is parsed once, into a staged table of items.
+
+    The batch is logged before its rows are appended: a crash in between leaves
+    an empty batch, never rows that later jobs would miss.  ``archive`` is off
+    when the responses come from the archive themselves.
     """
     now = now or now_utc()
+    batch_id = uuid4().hex
+
+    def log_batch(months: list | None) -> None:
+        warehouse.append("play_batches", warehouse.spark.createDataFrame([(batch_id, months, now)], warehouse.schema("play_batches")))
+
     parsed = warehouse.stage(play_src.parse_play_pages(pages), "play_items")
     status = play_src.parsed_status(parsed).dropDuplicates(["fetch_id"]).select(
         "*", ledger.run_id(PLAYS_PIPELINE, F.col("fetch_id")).alias("run_id"),
@@ -131,7 +164,8 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
     )
     warehouse.append("run_log", ledger.started_rows(status, now))
     try:
-        archive_responses(warehouse, play_responses(pages), now)
+        if archive:
+            archive_responses(warehouse, play_responses(pages), now)
         items = play_src.parsed_items(parsed)
         winners = first_per_key(
             items.where(F.col("played_at").isNotNull()),
@@ -139,9 +173,10 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
         )
         batch = winners.select(
             "listener_id", "played_at", "track_id", F.col("item").alias("payload"), "fetch_id", "file_name",
-            "fetched_at", F.lit(now).alias("ingested_at"), utc_month(F.col("played_at")).alias("event_month"),
+            "fetched_at", F.lit(now).alias("ingested_at"), F.lit(batch_id).alias("batch_id"),
+            utc_month(F.col("played_at")).alias("event_month"),
         )
-        result = warehouse.insert_absent("raw_recently_played", batch, ["listener_id", "played_at"])
+        result = warehouse.insert_absent("raw_recently_played", batch, ["listener_id", "played_at"], announce=log_batch)
         _advance(warehouse, cur.play_cursors(items), now)
         won = (
             warehouse.read("raw_recently_played")
@@ -181,7 +216,7 @@ def _page_states(parsed: DataFrame, now: datetime) -> DataFrame:
 
 
 @_clears_staging
-def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None) -> LoadResult:
+def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | None = None, archive: bool = True) -> LoadResult:
     """Load a batch of landed scrobble pages.
 
     Rows of good pages are kept even when their fetch is incomplete; the
@@ -201,7 +236,8 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
     )
     warehouse.append("run_log", ledger.started_rows(fetches, now))
     try:
-        archive_responses(warehouse, scrobble_responses(pages), now)
+        if archive:
+            archive_responses(warehouse, scrobble_responses(pages), now)
         warehouse.insert_absent("scrobble_page_log", _page_states(parsed, now), ["fetch_id", "page"], None)
         items = scrob_src.parsed_scrobble_items(parsed)
         keyed = scrob_ops.key_scrobbles(scrob_ops.normalize_scrobbles(items))
@@ -224,11 +260,9 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
         _advance(warehouse, batch_cursors, now)
 
         bounds = page_log.agg(F.min("first_event_month"), F.max("last_event_month"), F.sum("item_count")).first()
-        raw = warehouse.read("raw_scrobbles")
-        if bounds[0] is not None:
-            raw = raw.where(F.col("event_month").between(F.lit(bounds[0]), F.lit(bounds[1])))
-        else:
-            raw = raw.limit(0)
+        # Scrobbles whose time is no number have no month.
+        raw = warehouse.read("raw_scrobbles").where(
+            F.col("event_month").isNull() | F.col("event_month").between(F.lit(bounds[0]), F.lit(bounds[1])))
         won = raw.join(fetches.select("fetch_id"), "fetch_id", "left_semi").groupBy("fetch_id").agg(
             F.count(F.lit(1)).alias("inserted_count")
         )
@@ -261,6 +295,18 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
     return LoadResult(int(extracted_total or 0), result.inserted, fetches.count())
 
 
+def rebuild_raw_tables(archive: Warehouse, target: Warehouse, now: datetime | None = None) -> tuple[LoadResult, LoadResult]:
+    """Load both feeds again into ``target`` from the response archive alone.
+
+    Every response takes part at once, in the order of fetching, so the order in
+    which they were archived does not matter; ``target`` is usually new.
+    """
+    kept = archive.read("response_archive")
+    plays = kept.where("source = 'plays'").select("fetch_id", "listener_id", "fetched_at", "file_name", "body")
+    scrobbles = kept.where("source = 'scrobbles'").select("fetch_id", "page", "listener_id", "username", "fetched_at", "body")
+    return ingest_recent_plays(target, plays, now, archive=False), ingest_scrobbles(target, scrobbles, now, archive=False)
+
+
 def raw_plays_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("raw_recently_played").select(*play_ops.RAW_PLAY_COLUMNS)
 
@@ -292,68 +338,87 @@ def import_streaming_history(
     Files are taken in order of upload time, then source file; elements in
     array order; the first element per (listener_id, event_key) wins.  Files
     that are not JSON arrays and elements whose time has no zone are
-    quarantined with a reason; everything else still loads.  Per-file counts
-    and one run per import are recorded.
+    quarantined with a reason; everything else still loads.
+
+    Every archive and every unpacked export folder is a run of its own in the
+    ledger, logged when it starts and when it ends.  One that cannot be opened,
+    or holds no music history, fails alone.  A ``run_label`` keeps apart runs
+    that bring parts of a folder, as streams do.
     """
     from playledger.operators import exports as export_ops
     from playledger.sources import exports as export_src
 
     now = now or now_utc()
-    run = run_label or f"{EXPORT_PIPELINE}:{now.isoformat()}"
-    docs = warehouse.stage(export_src.export_documents(files, archives), "export_documents")
-    rejected_docs = docs.where(F.col("reject_reason").isNotNull()).select(
-        "listener_id", "source_file", F.lit(None).cast("int").alias("position"),
-        F.col("reject_reason").alias("reason"),
-    )
-    elements = export_src.explode_objects(
-        docs.where(F.col("reject_reason").isNull()), ["listener_id", "source_file", "uploaded_at"]
-    )
-    read = warehouse.stage(export_ops.read_export_elements(elements), "export_elements")
-    zoneless = read.where(F.col("complete") & ~F.col("zoned")).select(
-        "listener_id", "source_file", "position", F.lit("time_without_zone").alias("reason"),
-    )
-    rejects = rejected_docs.unionByName(zoneless).select(
-        "*", F.coalesce("position", F.lit(-1)).alias("position_key"),
-        F.lit(run).alias("run_id"), F.lit(now).alias("rejected_at"),
-    )
-    warehouse.insert_absent("export_rejects", rejects, ["listener_id", "source_file", "position_key", "reason"], None)
+    run_id = F.concat_ws(":", F.lit(run_label or EXPORT_PIPELINE), "listener_id", F.coalesce(F.col("archive_id").cast("string"), F.lit("")), "import_name")
+    # A part of a folder may well lack music files, which is no failure.
+    named = files.where(export_src.is_music_file(F.col("path"))) if run_label else files
+    imports = warehouse.stage(export_src.export_imports(named, archives).select(
+        run_id.alias("run_id"), F.lit(EXPORT_PIPELINE).alias("pipeline_name"), "listener_id", F.lit(None).cast("long").alias("fetch_id"),
+        "import_name", "archive_id", "started_at", "finished_at"), "imports")
+    warehouse.insert_absent("export_imports", imports, ["run_id"], None, stage=False, count=False)
+    warehouse.append("run_log", ledger.started_rows(imports, now))
+    try:
+        docs = warehouse.stage(export_src.export_documents(files, archives).withColumn("run_id", run_id), "export_documents")
+        rejected_docs = docs.where(F.col("reject_reason").isNotNull()).select(
+            "listener_id", "source_file", F.lit(None).cast("int").alias("position"),
+            F.col("reject_reason").alias("reason"), "run_id",
+        )
+        elements = export_src.explode_objects(
+            docs.where(F.col("reject_reason").isNull()), ["listener_id", "archive_id", "source_file", "uploaded_at", "run_id"]
+        )
+        read = warehouse.stage(export_ops.read_export_elements(elements), "export_elements")
+        zoneless = read.where(F.col("complete") & ~F.col("zoned")).select(
+            "listener_id", "source_file", "position", F.lit("time_without_zone").alias("reason"), "run_id",
+        )
+        rejects = rejected_docs.unionByName(zoneless).select(
+            "*", F.coalesce("position", F.lit(-1)).alias("position_key"), F.lit(now).alias("rejected_at"),
+        )
+        warehouse.insert_absent("export_rejects", rejects, ["listener_id", "source_file", "position_key", "reason"], None)
+
+        normalized = read.where(F.col("complete") & F.col("zoned"))
+        keyed = export_ops.key_export(normalized)
+        winners = first_per_key(keyed, ["listener_id", "event_key"], ["uploaded_at", "source_file", "archive_id", "position"])
+        batch = winners.select(
+            "listener_id", "event_key", "ended_at", "track_uri", "track_name", "artist_name", "album_name",
+            "ms_played", "source_file", F.col("element").alias("payload"), "uploaded_at", "position", "run_id",
+            F.lit(now).alias("ingested_at"), utc_month(F.col("ended_at")).alias("event_month"),
+        )
+        result = warehouse.insert_absent("raw_export_history", batch, ["listener_id", "event_key"])
+
+        # One pass over what is stored now gives the counts of files and of runs.
+        loaded = docs.where(F.col("reject_reason").isNull()).select("run_id", "listener_id", "source_file").distinct()
+        keys = ["run_id", "listener_id", "source_file"]
+        extracted = normalized.groupBy(*keys).agg(F.count(F.lit(1)).alias("extracted_count"))
+        inserted = warehouse.read("raw_export_history").where(in_partitions("event_month", result.dates)).join(
+            loaded, keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("inserted_count"))
+        counts = warehouse.stage(loaded.join(extracted, keys, "left").join(inserted, keys, "left").select(
+            *keys, F.coalesce("extracted_count", F.lit(0)).alias("extracted_count"),
+            F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
+        ), "file_counts")
+        of_files = counts.groupBy("listener_id", "source_file").agg(
+            F.sum("extracted_count").alias("extracted_count"), F.sum("inserted_count").alias("inserted_count"), F.max("run_id").alias("run_id"))
+        warehouse.append("export_file_counts", of_files.withColumn("counted_at", F.lit(now)))
+
+        problems = docs.groupBy("run_id").agg(F.count(F.lit(1)).alias("files"), F.max("archive_problem").alias("problem"))
+        sums = counts.groupBy("run_id").agg(F.sum("extracted_count").alias("extracted_count"), F.sum("inserted_count").alias("inserted_count"))
+        message = F.when(F.col("files").isNull(), F.lit("no music-history file")).otherwise(
+            F.concat(F.lit("archive cannot be opened: "), F.col("problem")))
+        final = imports.join(problems, "run_id", "left").join(sums, "run_id", "left").select(
+            *[c for c in imports.columns if c not in ("import_name", "archive_id")], message.alias("error_message"), "files",
+            F.coalesce("extracted_count", F.lit(0)).alias("extracted_count"), F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"))
+        outcome = F.when(F.col("error_message").isNull(), F.lit(ledger.SUCCEEDED)).otherwise(F.lit(ledger.FAILED))
+        warehouse.append("run_log", ledger.run_rows(final, outcome, now, 1))
+    except Exception as exc:
+        _record_failure(warehouse, imports, exc)
+        raise
+    totals = final.agg(F.sum("extracted_count"), F.count(F.lit(1))).first()
+    return LoadResult(int(totals[0] or 0), result.inserted, int(totals[1]))
 
-    normalized = read.where(F.col("complete") & F.col("zoned"))
-    keyed = export_ops.key_export(normalized)
-    winners = first_per_key(keyed, ["listener_id", "event_key"], ["uploaded_at", "source_file", "position"])
-    batch = winners.select(
-        "listener_id", "event_key", "ended_at", "track_uri", "track_name", "artist_name", "album_name",
-        "ms_played", "source_file", F.col("element").alias("payload"), "uploaded_at", "position",
-        F.lit(now).alias("ingested_at"), utc_month(F.col("ended_at")).alias("event_month"),
-    )
-    result = warehouse.insert_absent("raw_export_history", batch, ["listener_id", "event_key"])
-
-    loaded = docs.where(F.col("reject_reason").isNull()).select("listener_id", "source_file")
-    extracted = normalized.groupBy("listener_id", "source_file").agg(F.count(F.lit(1)).alias("extracted_count"))
-    table = warehouse.read("raw_export_history")
-    table = table.where(F.col("event_month").isin(result.dates)) if result.dates else table.limit(0)
-    inserted = table.join(loaded, ["listener_id", "source_file"], "left_semi").groupBy(
-        "listener_id", "source_file"
-    ).agg(F.count(F.lit(1)).alias("inserted_count"))
-    counts = loaded.join(extracted, ["listener_id", "source_file"], "left").join(
-        inserted, ["listener_id", "source_file"], "left"
-    ).select(
-        "listener_id", "source_file",
-        F.coalesce("extracted_count", F.lit(0)).alias("extracted_count"),
-        F.coalesce("inserted_count", F.lit(0)).alias("inserted_count"),
-        F.lit(run).alias("run_id"), F.lit(now).alias("counted_at"),
-    )
-    warehouse.append("export_file_counts", counts)
-    summary = docs.agg(F.min("uploaded_at"), F.max("uploaded_at")).first()
-    n_extracted = normalized.count()
-    run_row = warehouse.spark.createDataFrame(
-        [(run, EXPORT_PIPELINE, None, None, n_extracted, result.inserted, None,
-          summary[0] or now, summary[1] or now)],
-        "run_id string, pipeline_name string, listener_id bigint, fetch_id bigint, extracted_count bigint, "
-        "inserted_count bigint, error_message string, started_at timestamp, finished_at timestamp",
-    )
-    warehouse.append("run_log", ledger.run_rows(run_row, F.lit(ledger.SUCCEEDED), now, 1))
-    return LoadResult(n_extracted, result.inserted, 1)
+
+def imports_table(warehouse: Warehouse) -> DataFrame:
+    """The ledger of privacy-export imports: one row per archive or unpacked folder."""
+    return runs_table(warehouse).drop("listener_id").join(warehouse.read("export_imports"), "run_id").select(
+        "listener_id", "import_name", "archive_id", "status", "extracted_count", "inserted_count", "error_message")
 
 
 def export_history_table(warehouse: Warehouse) -> DataFrame:
@@ -379,16 +444,23 @@ def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
                          raw: DataFrame | None = None) -> LoadResult:
     """Flatten raw plays that are in neither the mart nor its quarantine.
 
-    ``raw`` defaults to the whole raw play table; a stream passes the rows it
-    has just read.  Existing mart rows never change; rejected plays go to
-    ``mart_rejects`` with their reason instead of failing the run.
+    Only batches that were loaded since the last run are read, and only the
+    mart's keys of their months; without new batches nothing is.  A stream
+    passes the rows it has just read as ``raw``.  Existing mart rows never
+    change; rejected plays go to ``mart_rejects`` with their reason instead of
+    failing the run.
     """
     now = now or now_utc()
-    raw = warehouse.read("raw_recently_played") if raw is None else raw
+    batches = []
+    if raw is None:
+        batches, months, raw = unread_plays(warehouse, "mart")
+        if not batches:
+            return LoadResult(0, 0, 0)
+    else:
+        months = warehouse.partition_values(raw, "event_month")
     keys = ["listener_id", "played_at"]
-    done = warehouse.read("mart_listening_history").select(*keys).unionByName(
-        warehouse.read("mart_rejects").select(*keys)
-    )
+    done = warehouse.existing_keys("mart_listening_history", keys, "event_month", months).unionByName(
+        warehouse.existing_keys("mart_rejects", keys, "event_month", months))
     pending = raw.join(done, keys, "left_anti")
     flat = warehouse.stage(
         play_ops.flatten_plays(pending).withColumn("event_month", utc_month(F.col("played_at"))), "mart_batch"
@@ -403,6 +475,8 @@ def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
     )
     warehouse.append("mart_listening_history", good)
     warehouse.append("mart_rejects", bad)
+    if batches:
+        mark_read(warehouse, "mart", batches, now)
     return LoadResult(flat.count(), good.count(), 0)
 
 
@@ -415,25 +489,45 @@ def mart_rejects_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("mart_rejects").select(*play_ops.REJECT_COLUMNS)
 
 
+def log_artist_credits(warehouse: Warehouse, now: datetime) -> None:
+    """Add the artists credited by new batches of raw plays to the credit log."""
+    batches, _, raw = unread_plays(warehouse, "artist_credits")
+    if batches:
+        credits = play_ops.credited_artists(raw).where(F.col("artist_id").isNotNull()).distinct()
+        warehouse.insert_absent("artist_credits", credits.withColumn("credited_at", F.lit(now)), ["artist_id", "artist_name"], None)
+        mark_read(warehouse, "artist_credits", batches, now)
+
+
+def pending_artists_table(warehouse: Warehouse) -> DataFrame:
+    """The work list for lookups: credited (artist_id, artist_name) pairs without a usable answer yet."""
+    return warehouse.read("artist_credits").select("artist_id", "artist_name").distinct().join(
+        warehouse.read("artist_log").select("artist_id"), "artist_id", "left_anti")
+
+
 @_clears_staging
 def enrich_artist_genres(warehouse: Warehouse, lookups: DataFrame, now: datetime | None = None) -> LoadResult:
     """Apply landed artist lookups to the artist dimension of credited artists.
 
-    Only artists credited in raw plays are kept.  Each usable lookup (found
-    or not found) is appended to the artist log; the dimension is its latest
-    row per artist, and that row's tags are the artist's whole tag set, so a
-    later empty answer clears them and a failed lookup changes nothing.
+    Credited artists come from a log that grows with new plays, so no old
+    payload is read again.  Each usable lookup (found or not found) of one of
+    them is appended to the artist log, be it the first answer to a pending
+    artist or a refresh; the dimension is its latest row per artist, and that
+    row's tags are the artist's whole tag set, so a later empty answer clears
+    them.  Failed lookups change nothing: ``pending`` counts the artists that
+    still need one.
     """
     from playledger.operators import artists as artist_ops
 
     now = now or now_utc()
-    credited = artist_ops.credited_artist_ids(play_ops.credited_artists(warehouse.read("raw_recently_played")))
+    log_artist_credits(warehouse, now)
+    credited = warehouse.read("artist_credits").select("artist_id").distinct()
     usable = artist_ops.extract_artist_tags(lookups).join(credited, "artist_id", "left_semi")
     rows = usable.select(
         "artist_id", "artist_name", "fetched_at", "outcome", "tags", "lookup_id", F.lit(now).alias("applied_at"),
     )
     result = warehouse.insert_absent("artist_log", rows, ["lookup_id"], None)
-    return LoadResult(result.staged.count(), result.inserted, 0)
+    pending = pending_artists_table(warehouse).select("artist_id").distinct().count()
+    return LoadResult(result.staged.count(), result.inserted, 0, pending)
 
 
 def artist_dimension_table(warehouse: Warehouse) -> DataFrame:

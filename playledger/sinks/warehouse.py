@@ -15,18 +15,27 @@ or retried job never leaves a half-written batch behind.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playledger.sinks import schemas
 
 
+def in_partitions(column: str, values: list | None) -> Column:
+    """Whether a row lies in one of these partitions; events without a time have a null one."""
+    known = [value for value in values or [] if value is not None]
+    found = F.col(column).isin(known) if known else F.lit(False)
+    return found | F.col(column).isNull() if None in (values or []) else found
+
+
 class Warehouse:
     """Named append-only tables under one root folder."""
 
@@ -72,7 +81,7 @@ class Warehouse:
         """Keys already in the table, reading only the given date partitions."""
         table = self.read(name)
         if date_column is not None:
-            table = table.where(F.col(date_column).isin(dates)) if dates else table.limit(0)
+            table = table.where(in_partitions(date_column, dates))
         return table.select(*keys)
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
@@ -100,7 +109,7 @@ class Warehouse:
 
     def insert_absent(self, name: str, batch: DataFrame, keys: Sequence[str],
                       date_column: str | None = "event_month", stage: bool = True,
-                      count: bool = True) -> InsertResult:
+                      count: bool = True, announce: Callable[[list | None], None] | None = None) -> InsertResult:
         """Append the rows of ``batch`` whose key is not yet in the table.
 
         ``batch`` must hold one row per key.  It is staged first so that the
@@ -112,14 +121,18 @@ class Warehouse:
 
         ``stage=False`` suits batches that are cheap to recompute and
         deterministic (e.g. copies of landed rows); ``count=False`` skips the
-        count (``inserted`` is then -1).
+        count (``inserted`` is then -1).  Keys are compared null-safely.
+        ``announce`` is told the partitions just before rows are appended.
         """
         staged = self.stage(batch, name) if stage else batch
         dates = self.partition_values(staged, date_column) if date_column else None
         existing = self.existing_keys(name, keys, date_column, dates)
-        fresh = staged.join(existing, list(keys), "left_anti")
+        known = existing.toDF(*[f"known_{key}" for key in keys])
+        fresh = staged.join(known, reduce(and_, [F.col(key).eqNullSafe(F.col(f"known_{key}")) for key in keys]), "left_anti")
         inserted = fresh.count() if count else -1
         if inserted:
+            if announce:
+                announce(dates)
             self.append(name, fresh)
         return InsertResult(inserted, dates, staged)
 

@@ -39,6 +39,12 @@ def first_plays(items: DataFrame) -> DataFrame:
     )
 
 
+def play_keys(items: DataFrame) -> DataFrame:
+    """The first item per (listener_id, played_at) by its keys alone, without its text."""
+    keys = items.where(F.col("played_at").isNotNull()).select("listener_id", "played_at", "fetch_id", "fetched_at", "file_name", "position")
+    return first_per_key(keys, ["listener_id", "played_at"], ["fetched_at", "file_name", "position"])
+
+
 def _present_but(value, ok) -> F.Column:
     """True when the field is present, not JSON null and fails ``ok``."""
     return value.isNotNull() & ~is_json_null(value) & ~ok(value)
@@ -95,17 +101,31 @@ def mart_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def _credits(payload: F.Column) -> F.Column:
+    """``track.artists[]`` of an item as (artist_id, artist_name) structs."""
+    artists = vget(vget(F.try_parse_json(payload), "$.track"), "$.artists", "array<variant>")
+    return F.transform(artists, lambda a: F.struct(
+        F.try_variant_get(a, "$.id", "string").alias("artist_id"), F.try_variant_get(a, "$.name", "string").alias("artist_name")))
+
+
 def credited_artists(raw: DataFrame) -> DataFrame:
     """(artist_id, artist_name) credits of raw plays, every play included.
 
     Reads ``track.artists[]`` straight from the payload, so rejected plays
     count too.  Not de-duplicated.
     """
-    artists = vget(vget(F.try_parse_json("payload"), "$.track"), "$.artists", "array<variant>")
-    return raw.select(F.explode(artists).alias("a")).select(
-        F.try_variant_get("a", "$.id", "string").alias("artist_id"),
-        F.try_variant_get("a", "$.name", "string").alias("artist_name"),
-    )
+    return raw.select(F.inline(_credits(F.col("payload"))))
+
+
+def credited_by_items(items: DataFrame) -> DataFrame:
+    """The credits of raw plays straight from exploded items.
+
+    Only credits go through the first-wins shuffle, not the items' texts.
+    """
+    keyed = items.where(F.col("played_at").isNotNull()).select(
+        "listener_id", "played_at", "fetched_at", "file_name", "position", _credits(F.col("item")).alias("credits"))
+    first = first_per_key(keyed, ["listener_id", "played_at"], ["fetched_at", "file_name", "position"])
+    return first.select(F.inline("credits"))
 
 
 def mart_from_items(items: DataFrame) -> DataFrame:

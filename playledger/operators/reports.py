@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.timefmt import russian_label
+from playledger.operators.plays import play_keys
 from playledger.operators.topk import top_k
+from playledger.sources.plays import explode_play_items, stored_items
 
 NO_GENRES = "—"
 PLAY_KEY = ("listener_id", "played_at")
@@ -52,13 +54,18 @@ def play_genres(plays: DataFrame, tags: DataFrame, keep: Sequence[str] = ()) ->
     return joined.select(*PLAY_KEY, *keep, "genre").distinct()
 
 
-def play_genre_labels(plays: DataFrame, tags: DataFrame) -> DataFrame:
-    """Every play with its distinct genres sorted and joined by ', ', or '—'."""
-    ids = plays.select(*PLAY_KEY, F.explode_outer(F.array_distinct("artist_ids")).alias("artist_id"))
+def play_genre_labels(plays: DataFrame, tags: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every play with its distinct genres sorted and joined by ', ', or '—'.
+
+    The columns to ``keep`` travel through the same aggregation, so that the
+    plays need not be computed again and joined to their labels.
+    """
+    kept = F.struct(*keep) if keep else F.lit(None)
+    ids = plays.select(*PLAY_KEY, kept.alias("_kept"), F.explode_outer(F.array_distinct("artist_ids")).alias("artist_id"))
     joined = ids.join(tags, "artist_id", "left")
-    labels = joined.groupBy(*PLAY_KEY).agg(F.array_sort(F.collect_set("genre")).alias("g"))
+    labels = joined.groupBy(*PLAY_KEY).agg(F.first("_kept").alias("_kept"), F.array_sort(F.collect_set("genre")).alias("g"))
     return labels.select(
-        *PLAY_KEY,
+        *PLAY_KEY, *[F.col(f"_kept.{name}").alias(name) for name in keep],
         F.when(F.size("g") > 0, F.array_join("g", ", ")).otherwise(F.lit(NO_GENRES)).alias("genres"),
     )
 
@@ -144,29 +151,27 @@ def period_counts(local: DataFrame, bucket: str) -> DataFrame:
     return local.groupBy(bucket).agg(F.count(F.lit(1)).alias("play_count"))
 
 
-def trends(local: DataFrame, unit: str) -> DataFrame:
+def trends(local: DataFrame, unit: str, by: Sequence[str] = ()) -> DataFrame:
     """Plays, distinct tracks and distinct credited names per local week or month.
 
-    Weeks start on Monday; months on their first day.
+    Weeks start on Monday; months on their first day.  A play gives one row for
+    its track and one for each name; equal ones are merged before the shuffle,
+    and a second aggregation counts them, all in one pass over the plays.
     """
     start = F.date_trunc(unit, F.col("played_date_local")).cast("date").alias(f"{unit}_start")
-    per_play = local.select(start, *PLAY_KEY, "track_id", "artist_names")
-    plays = per_play.groupBy(f"{unit}_start").agg(
-        F.count(F.lit(1)).alias("play_count"),
-        F.count_distinct("track_id").alias("unique_tracks"),
-    )
-    names = (
-        per_play.select(f"{unit}_start", F.explode("artist_names").alias("artist_name"))
-        .groupBy(f"{unit}_start").agg(F.count_distinct("artist_name").alias("unique_artists"))
-    )
-    return plays.join(names, f"{unit}_start", "left").select(
-        f"{unit}_start", "play_count", "unique_tracks",
-        F.coalesce("unique_artists", F.lit(0)).alias("unique_artists"),
+    named = F.transform(F.array_distinct("artist_names"), lambda name: F.struct(F.lit(False).alias("is_track"), name.alias("value")))
+    track = F.array(F.struct(F.lit(True).alias("is_track"), F.col("track_id").alias("value")))
+    things = local.select(*by, start, F.explode(F.concat(track, named)).alias("thing"))
+    met = things.groupBy(*by, f"{unit}_start", "thing.is_track", "thing.value").agg(F.count(F.lit(1)).alias("plays"))
+    return met.groupBy(*by, f"{unit}_start").agg(
+        F.sum(F.when(F.col("is_track"), F.col("plays"))).alias("play_count"),
+        F.count(F.when(F.col("is_track"), F.col("value"))).alias("unique_tracks"),
+        F.count(F.when(~F.col("is_track"), F.col("value"))).alias("unique_artists"),
     )
 
 
-def album_stats(local: DataFrame) -> DataFrame:
-    return local.groupBy("album_id", "album_name").agg(
+def album_stats(local: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return local.groupBy(*by, "album_id", "album_name").agg(
         F.count(F.lit(1)).alias("play_count"),
         F.count_distinct("track_id").alias("unique_tracks"),
         F.min("played_at").alias("first_played_at"),
@@ -207,12 +212,10 @@ def recent_plays(local: DataFrame, tags: DataFrame, k: int = 20, by: Sequence[st
     The genre labels are computed only for the k plays kept.
     """
     order = [F.col("played_at").desc(), F.col("listener_id").asc()]
-    latest = top_k(local, order, k, by)
-    labels = play_genre_labels(latest, tags)
-    return latest.join(labels, list(PLAY_KEY), "left").select(
-        *([c for c in by if c != "listener_id"]), "listener_id", "rank", "played_at", "played_at_local",
-        russian_label(F.col("played_at_local")).alias("label"),
-        "track_name", artists_text().alias("artists"), "album_name", "genres",
+    latest = top_k(local, order, k, by).withColumn("artists", artists_text())
+    return play_genre_labels(latest, tags, ["rank", "played_at_local", "track_name", "artists", "album_name"]).select(
+        "listener_id", "rank", "played_at", "played_at_local", russian_label(F.col("played_at_local")).alias("label"),
+        "track_name", "artists", "album_name", "genres",
     )
 
 
@@ -231,13 +234,19 @@ def all_time_top_artists(stats: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", "artist_name", "play_count", "unique_tracks", "first_played_at", "last_played_at")
 
 
-def recent_raw_plays(raw: DataFrame, k: int = 20) -> DataFrame:
-    """Latest raw plays with name and first artist read from the stored item."""
-    latest = top_k(raw, [F.col("played_at").desc(), F.col("listener_id").asc()], k)
-    return latest.select(
+def recent_raw_plays(pages: DataFrame, k: int = 20) -> DataFrame:
+    """Latest raw plays with name and first artist read from the stored item.
+
+    The plays are chosen by their keys alone; only the ``k`` responses that hold
+    them are read again for the items.
+    """
+    keys = play_keys(explode_play_items(pages))
+    latest = top_k(keys, [F.col("played_at").desc(), F.col("listener_id").asc()], k).select("rank", "listener_id", "played_at", "fetch_id", "position")
+    items = stored_items(pages, latest).dropDuplicates(["rank"])
+    return items.select(
         "rank", "listener_id", "played_at",
-        F.get_json_object("payload", "$.track.name").alias("track_name"),
-        F.get_json_object("payload", "$.track.artists[0].name").alias("artist_name"),
+        F.get_json_object("item", "$.track.name").alias("track_name"),
+        F.get_json_object("item", "$.track.artists[0].name").alias("artist_name"),
     )
 
 

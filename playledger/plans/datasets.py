@@ -53,11 +53,6 @@ class ListeningSources:
     def listener_settings(self) -> DataFrame:
         return self.table(landed.LISTENER_SETTINGS)
 
-    @cached_property
-    def raw_plays(self) -> DataFrame:
-        """First item per (listener_id, played_at); repeated pages are absorbed."""
-        return play_ops.first_plays(explode_play_items(self.play_pages))
-
     @cached_property
     def mart(self) -> DataFrame:
         """Mart plays; only typed columns are shuffled to pick first items."""
@@ -65,12 +60,12 @@ class ListeningSources:
 
     @cached_property
     def zones(self) -> DataFrame:
-        """Current zone per listener, size-checked once for broadcasting."""
+        """Current zone per listener."""
         return timezones.current_zones(self.listener_settings)
 
     @cached_property
     def tags(self) -> DataFrame:
-        """Current (artist_id, genre) tags, size-checked once for broadcasting."""
+        """Current (artist_id, genre) tags."""
         return artist_ops.artist_tags(self.artist_lookups)
 
     def localized(self) -> DataFrame:

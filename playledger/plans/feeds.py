@@ -84,7 +84,7 @@ def mart_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pending_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     s = ListeningSources(spark, source_dir)
-    return artist_ops.pending_artists(play_ops.credited_artists(s.raw_plays), s.artist_lookups)
+    return artist_ops.pending_artists(play_ops.credited_by_items(play_src.explode_play_items(s.play_pages)), s.artist_lookups)
 
 
 def complete_fetches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ SELECT listener_id, event_key, to_timestamp(CAST(uts AS BIGINT)) AS scrobbled_at
 FROM keyed
 QUALIFY row_number() OVER (PARTITION BY listener_id, event_key ORDER BY fetched_at, fetch_id, page, position) = 1"""
 
+REBUILD_RAW_TABLES_SQL = f"""SELECT 'plays' AS source, listener_id, played_at AS event_at, NULL AS event_key, fetch_id, payload
+FROM ({INGEST_RECENT_PLAYS_SQL})
+UNION ALL
+SELECT 'scrobbles', listener_id, scrobbled_at, event_key, fetch_id, payload
+FROM ({INGEST_SCROBBLES_SQL.replace("SELECT listener_id, event_key, to_t", "SELECT listener_id, fetch_id, event_key, to_t")})"""
+
 _RUNS = f"""{with_clause("raw")},
 plays_distinct AS (SELECT * FROM play_pages QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY fetched_at) = 1),
 play_runs AS (

@@ -114,6 +114,18 @@ def album_stats(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
     return rep.album_stats(s.period(start, end))
 
 
+def listener_weekly_trends(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
+                           end: str = PERIOD_END) -> DataFrame:
+    s = ListeningSources(spark, source_dir)
+    return rep.trends(s.period(start, end), "week", BY_LISTENER)
+
+
+def listener_album_stats(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
+                         end: str = PERIOD_END) -> DataFrame:
+    s = ListeningSources(spark, source_dir)
+    return rep.album_stats(s.period(start, end), BY_LISTENER)
+
+
 def filter_local_dates(spark: SparkSession, source_dir: str, start: str = PERIOD_START,
                        end: str = PERIOD_END) -> DataFrame:
     s = ListeningSources(spark, source_dir)
@@ -191,7 +203,7 @@ def all_time_top_artists(spark: SparkSession, source_dir: str, k: int = 20) -> D
 
 
 def recent_raw_plays(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return rep.recent_raw_plays(ListeningSources(spark, source_dir).raw_plays, k)
+    return rep.recent_raw_plays(ListeningSources(spark, source_dir).play_pages, k)
 
 
 def _period_top_artist(s: ListeningSources, start: str, end: str) -> DataFrame:

@@ -133,6 +133,18 @@ SELECT album_id, album_name, count(*) AS play_count, count(DISTINCT track_id) AS
        min(played_at) AS first_played_at, max(played_at) AS last_played_at
 FROM period GROUP BY album_id, album_name"""
 
+LISTENER_WEEKLY_TRENDS_SQL = LOCAL_CTES + f""", {_PERIOD},
+weekly AS (SELECT *, CAST(date_trunc('week', played_date_local) AS DATE) AS week_start FROM period),
+names AS (SELECT listener_id, week_start, count(DISTINCT n) AS unique_artists
+          FROM (SELECT listener_id, week_start, unnest(artist_names) AS n FROM weekly) GROUP BY ALL),
+counts AS (SELECT listener_id, week_start, count(*) AS play_count, count(DISTINCT track_id) AS unique_tracks FROM weekly GROUP BY ALL)
+SELECT c.*, COALESCE(unique_artists, 0) AS unique_artists FROM counts c LEFT JOIN names USING (listener_id, week_start)"""
+
+LISTENER_ALBUM_STATS_SQL = LOCAL_CTES + f""", {_PERIOD}
+SELECT listener_id, album_id, album_name, count(*) AS play_count, count(DISTINCT track_id) AS unique_tracks,
+       min(played_at) AS first_played_at, max(played_at) AS last_played_at
+FROM period GROUP BY listener_id, album_id, album_name"""
+
 FILTER_LOCAL_DATES_SQL = LOCAL_CTES + f""", {_PERIOD}
 SELECT listener_id, played_at, played_date_local, track_id, track_name, artist_names FROM period"""
 

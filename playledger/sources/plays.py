@@ -67,6 +67,17 @@ def explode_play_items(pages: DataFrame) -> DataFrame:
     return parsed_items(parse_play_pages(pages))
 
 
+def stored_items(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add the item's text to a few ``chosen`` rows (fetch_id, position and others).
+
+    ``chosen`` is sent to every task, so it must be small by construction, as a
+    top-k is; of all other responses only ``fetch_id`` is looked at.  Responses
+    landed twice give their rows twice.
+    """
+    bodies = pages.select("fetch_id", "body").join(F.broadcast(chosen), "fetch_id")
+    return bodies.withColumn("item", F.get(F.from_json("body", _BODY_ITEMS).getField("items"), F.col("position"))).drop("body")
+
+
 def scan_play_pages(pages: DataFrame) -> DataFrame:
     """One row per item of every distinct landed recent-play response."""
     return explode_play_items(distinct_play_pages(pages)).select(*SCAN_COLUMNS)

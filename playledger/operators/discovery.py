@@ -1,10 +1,7 @@
-"""Discovery jobs: album recommendations and cross-feed reconciliation.
+"""Discovery jobs: albums and artists a listener has not heard yet.
 
-Both are built from the listening data itself; neither compares every pair of
-listeners or artists.  Recommendations fan out only from a listener's few
-favourite artists to those artists' albums; reconciliation matches events
-only inside (listener, folded track, folded artist, time bucket) groups,
-whose size is bounded by how much one can listen in a bucket.
+They are built from the listening data itself and compare no pairs of
+listeners or artists.
 """
 
 from __future__ import annotations
@@ -13,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.text import casefold
+from playledger.operators.reports import top_genres
 from playledger.operators.topk import top_k
 
 
@@ -75,63 +73,24 @@ def album_recommendations(plays: DataFrame, favourites_per_listener: int = 5, k:
     )
 
 
-RECONCILE_WINDOW_SECONDS = 600
-FEED_PRIORITY = {"recent_plays": 0, "export": 1, "scrobbles": 2}
+def artist_recommendations(plays: DataFrame, tags: DataFrame, names: DataFrame, favourites: int = 10, k: int = 10) -> DataFrame:
+    """Artists a listener never played, from each of their favourite genres.
 
-
-def feed_events(mart: DataFrame, scrobbles: DataFrame, exports: DataFrame) -> DataFrame:
-    """The three feeds as (listener_id, played_at, track_name, artist_name, album_name, source)."""
-    plays = mart.select(
-        "listener_id", "played_at", "track_name", F.get(F.col("artist_names"), 0).alias("artist_name"),
-        "album_name", F.lit("recent_plays").alias("source"),
-    )
-    scrobbled = scrobbles.select(
-        "listener_id", F.col("scrobbled_at").alias("played_at"), "track_name", "artist_name", "album_name",
-        F.lit("scrobbles").alias("source"),
-    )
-    exported = exports.select(
-        "listener_id", F.col("ended_at").alias("played_at"), "track_name", "artist_name", "album_name",
-        F.lit("export").alias("source"),
-    )
-    return plays.unionByName(scrobbled).unionByName(exported)
-
-
-def reconcile_feeds(events: DataFrame, window_seconds: int = RECONCILE_WINDOW_SECONDS) -> DataFrame:
-    """One history per listener: an event reported by several feeds counts once.
-
-    Two events match when listener, case-folded track and artist agree and
-    their times differ by at most ``window_seconds``.  Recent plays win over
-    export rows, which win over scrobbles; an event is dropped when it
-    matches one of a stronger feed.  The kept row lists every feed that
-    reported it.  Each event meets its candidates through an equi-join on
-    (listener, song, time bucket) with the neighbouring buckets, so a group
-    holds only what one listener played of one song within minutes.
+    ``plays`` is read several times and should be stored; ``names`` has
+    (artist_id, artist_name).  Artists of a genre are ranked by plays once for
+    everybody.  Who has played ``m`` artists of a genre finds ``k`` new ones among
+    its first ``m + k``, so only that part of the ranking is looked at: the rows
+    grow with what listeners have played, not with the catalogue.
     """
-    priority = F.create_map(*[x for k, v in FEED_PRIORITY.items() for x in (F.lit(k), F.lit(v))])
-    keyed = events.where(F.col("played_at").isNotNull()).select(
-        "*",
-        casefold(F.concat_ws("\x1f", F.coalesce("track_name", F.lit("")), F.coalesce("artist_name", F.lit(""))))
-        .alias("_song"),
-        priority[F.col("source")].alias("_priority"),
-        F.floor(F.unix_seconds("played_at") / window_seconds).alias("_bucket"),
-    )
-    right = keyed.select(
-        F.col("listener_id").alias("r_listener"), F.col("_song").alias("r_song"),
-        F.col("_priority").alias("r_priority"), F.col("played_at").alias("r_played_at"),
-        F.col("source").alias("r_source"),
-        F.explode(F.array(F.col("_bucket") - 1, F.col("_bucket"), F.col("_bucket") + 1)).alias("r_bucket"),
-    )
-    pairs = keyed.join(
-        right,
-        (F.col("listener_id") == F.col("r_listener")) & (F.col("_song") == F.col("r_song"))
-        & (F.col("_bucket") == F.col("r_bucket")),
-    ).where(F.abs(F.unix_micros("played_at") - F.unix_micros("r_played_at")) <= window_seconds * 1_000_000)
-    identity = ["listener_id", "played_at", "track_name", "artist_name", "album_name", "source", "_priority"]
-    judged = pairs.groupBy(*identity).agg(
-        F.min("r_priority").alias("_strongest"),
-        F.array_sort(F.collect_set("r_source")).alias("sources"),
-    )
-    return judged.where(F.col("_strongest") == F.col("_priority")).select(
-        "listener_id", "played_at", "track_name", "artist_name", "album_name",
-        F.col("source").alias("primary_source"), "sources",
-    )
+    heard = plays.select("listener_id", F.explode(F.array_distinct("artist_ids")).alias("artist_id")).where(F.col("artist_id").isNotNull())
+    heard = heard.groupBy("listener_id", "artist_id").agg(F.count(F.lit(1)).alias("plays"))
+    popular = heard.groupBy("artist_id").agg(F.sum("plays").alias("play_count"))
+    known = heard.join(tags, "artist_id").groupBy("listener_id", "genre").agg(F.count(F.lit(1)).alias("known"))
+    liked = top_genres(plays, tags, favourites, ("listener_id",)).select("listener_id", "genre").join(known, ["listener_id", "genre"])
+    deepest = (liked.agg(F.max("known")).first()[0] or 0) + k
+    order = [F.col("play_count").desc(), F.col("artist_id").asc()]
+    ranking = top_k(popular.join(tags, "artist_id"), order, deepest, ("genre",)).withColumnRenamed("rank", "place")
+    places = liked.select("listener_id", "genre", F.explode(F.sequence(F.lit(1), (F.col("known") + k).cast("int"))).alias("place"))
+    fresh = places.join(ranking, ["genre", "place"]).join(heard.select("listener_id", "artist_id"), ["listener_id", "artist_id"], "left_anti")
+    best = top_k(fresh, [F.col("place").asc()], k, ("listener_id", "genre"))
+    return best.join(names, "artist_id", "left").select("listener_id", "genre", "rank", "artist_id", "artist_name", "play_count")

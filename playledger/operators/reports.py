@@ -179,6 +179,27 @@ def album_stats(local: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def yearly_recap(events: DataFrame) -> DataFrame:
+    """Per listener and local year of export history: totals, and the artist and track heard longest.
+
+    ``events`` has listener_id, played_at, track_name, artist_name, ms_played and
+    played_date_local.  Songs are summed first, artists from songs and years from
+    artists, each level from the few rows of the one before; a winner is the least
+    of (minus time, names).
+    """
+    year = F.year("played_date_local").alias("year")
+    songs = events.groupBy("listener_id", year, "artist_name", "track_name").agg(
+        F.count(F.lit(1)).alias("play_count"), F.sum(F.coalesce("ms_played", F.lit(0)).cast("long")).alias("ms"))
+    artists = songs.groupBy("listener_id", "year", "artist_name").agg(
+        F.sum("play_count").alias("play_count"), F.sum("ms").alias("ms"), F.count(F.lit(1)).alias("tracks"),
+        F.min(F.struct((-F.col("ms")).alias("order"), "track_name", "artist_name")).alias("song"))
+    return artists.groupBy("listener_id", "year").agg(
+        F.sum("play_count").alias("play_count"), F.sum("ms").alias("ms_played"), F.sum("tracks").alias("unique_tracks"), F.count(F.lit(1)).alias("unique_artists"),
+        F.min(F.struct((-F.col("ms")).alias("order"), "artist_name")).alias("artist"), F.min("song").alias("song"),
+    ).select("listener_id", "year", "play_count", "ms_played", "unique_tracks", "unique_artists", F.col("artist.artist_name").alias("top_artist"),
+             F.col("song.track_name").alias("top_track"), F.col("song.artist_name").alias("top_track_artist"))
+
+
 def _track_order():
     return [
         F.col("play_count").desc(), F.col("track_name").asc_nulls_last(),

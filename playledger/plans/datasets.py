@@ -1,20 +1,22 @@
 """Derived datasets of a folder of landed tables, as lazy DataFrames.
 
-``ListeningSources`` names the tables every report needs: raw plays (first
-item per listener and instant), mart plays, each listener's current zone and
+``ListeningSources`` names the tables every report needs: mart plays, imported export history, each listener's current zone and
 each artist's current tags.  Nothing is computed until an action runs, so a
 report's filters and column pruning reach the Parquet scans.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import artists as artist_ops
+from playledger.operators import exports as export_ops
 from playledger.operators import plays as play_ops
 from playledger.operators import timezones
+from playledger.operators.dedup import first_per_key
+from playledger.sources import exports as export_src
 from playledger.sources import landed
 from playledger.sources.plays import explode_play_items
 
@@ -68,6 +70,19 @@ class ListeningSources:
         """Current (artist_id, genre) tags."""
         return artist_ops.artist_tags(self.artist_lookups)
 
+    def export_events(self, *tables: str) -> DataFrame:
+        """Keyed events of export archives and of the files in ``tables``, copies included."""
+        files = reduce(DataFrame.unionByName, [self.table(name) for name in tables])
+        docs = export_src.export_documents(files, self.export_archives)
+        elements = export_src.explode_objects(docs, ["listener_id", "archive_id", "source_file", "uploaded_at"])
+        return export_ops.key_export(export_ops.normalize_export(elements)).select(
+            "listener_id", "event_key", "ended_at", "track_name", "artist_name", "ms_played", "uploaded_at", "source_file", "archive_id", "position")
+
+    @cached_property
+    def export_history(self) -> DataFrame:
+        """The imported export history without its payloads: the first event per key."""
+        return first_per_key(self.export_events(landed.EXPORT_FILES), ["listener_id", "event_key"], ["uploaded_at", "source_file", "archive_id", "position"])
+
     def localized(self) -> DataFrame:
         return timezones.localize(self.mart, self.zones)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import artists as artist_ops
-from playledger.operators import ledger
+from playledger.operators import ledger, matching
 from playledger.operators import plays as play_ops
 from playledger.operators import timezones
 from playledger.plans import loads
@@ -167,15 +167,13 @@ def artist_tag_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all three feeds, then merge them into one de-duplicated history."""
-    from playledger.operators import discovery
-
     s = ListeningSources(spark, source_dir)
     wh = fresh_warehouse(spark, "reconcile")
     loads.ingest_recent_plays(wh, s.play_pages)
     loads.build_listening_mart(wh)
     loads.ingest_scrobbles(wh, s.scrobble_pages)
     loads.import_streaming_history(wh, s.export_files, s.export_archives)
-    events = discovery.feed_events(
+    events = matching.feed_events(
         wh.read("mart_listening_history"), wh.read("raw_scrobbles"), wh.read("raw_export_history"),
     )
-    return discovery.reconcile_feeds(events)
+    return matching.reconcile_feeds(events)

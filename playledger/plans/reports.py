@@ -307,3 +307,32 @@ def album_recommendations(spark: SparkSession, source_dir: str, k: int = 10, fav
     from playledger.operators import discovery
 
     return discovery.album_recommendations(ListeningSources(spark, source_dir).mart, favourites, k)
+
+
+def artist_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per listener and favourite genre, the ``k`` most played artists they have never played."""
+    from playledger.operators import artists, discovery
+    from playledger.plans.jobs import fresh_warehouse
+
+    s = ListeningSources(spark, source_dir)
+    plays = fresh_warehouse(spark, "recommendations").stage(s.mart.select("listener_id", "played_at", "artist_ids"), "plays")
+    current = artists.current_lookups(s.artist_lookups)
+    return discovery.artist_recommendations(plays, s.tags, current.select("artist_id", "artist_name"), k=k)
+
+
+def listener_yearly_recap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every listener's imported export history, summed up by local year."""
+    s = ListeningSources(spark, source_dir)
+    return rep.yearly_recap(timezones.localize(s.export_history.withColumnRenamed("ended_at", "played_at"), s.zones))
+
+
+def export_play_overlap(spark: SparkSession, source_dir: str, window_seconds: int = 300) -> DataFrame:
+    """How many events of each listener's exports the play and scrobble feeds report, too."""
+    from playledger.operators import matching, scrobbles
+    from playledger.sources import landed
+    from playledger.sources.scrobbles import distinct_scrobble_pages, explode_scrobble_items
+
+    s = ListeningSources(spark, source_dir)
+    events = s.export_events(landed.EXPORT_FILES, landed.RECENT_EXPORTS).dropDuplicates(["listener_id", "event_key"])
+    scrobbled = scrobbles.normalize_scrobbles(explode_scrobble_items(distinct_scrobble_pages(s.scrobble_pages)))
+    return matching.play_overlap(events, s.mart, scrobbled, window_seconds)

@@ -100,6 +100,15 @@ SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY co
        genre, count(*) AS play_count
 FROM play_genres GROUP BY listener_id, genre QUALIFY rank <= 10"""
 
+ARTIST_RECOMMENDATIONS_SQL = TAGGED_CTES + f""", {_PLAY_GENRES.format(src='mart')},
+liked AS (SELECT listener_id, genre FROM play_genres GROUP BY listener_id, genre QUALIFY row_number() OVER (PARTITION BY listener_id ORDER BY count(*) DESC, genre) <= 10),
+heard AS (SELECT DISTINCT listener_id, played_at, unnest(artist_ids) AS artist_id FROM mart),
+popular AS (SELECT artist_id, count(*) AS play_count FROM heard WHERE artist_id IS NOT NULL GROUP BY artist_id)
+SELECT l.listener_id, l.genre, CAST(row_number() OVER (PARTITION BY l.listener_id, l.genre ORDER BY play_count DESC, artist_id) AS INTEGER) AS rank,
+       artist_id, c.artist_name, play_count
+FROM liked l JOIN artist_tags t USING (genre) JOIN popular p USING (artist_id) JOIN current_lookups c USING (artist_id)
+WHERE NOT EXISTS (SELECT 1 FROM heard h WHERE h.listener_id = l.listener_id AND h.artist_id = t.artist_id) QUALIFY rank <= 10"""
+
 LISTENER_RECENT_PLAYS_SQL = TAGGED_CTES + f""", {_PERIOD},
 latest AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS INTEGER) AS rank

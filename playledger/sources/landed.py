@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 PLAY_PAGES = "play_pages"
 SCROBBLE_PAGES = "scrobble_pages"
 EXPORT_FILES = "export_files"
+RECENT_EXPORTS = "recent_exports"
 EXPORT_ARCHIVES = "export_archives"
 ARTIST_LOOKUPS = "artist_lookups"
 LISTENER_SETTINGS = "listener_settings"
@@ -20,6 +21,7 @@ LANDED_TABLES = (
     PLAY_PAGES,
     SCROBBLE_PAGES,
     EXPORT_FILES,
+    RECENT_EXPORTS,
     EXPORT_ARCHIVES,
     ARTIST_LOOKUPS,
     LISTENER_SETTINGS,

@@ -1,4 +1,4 @@
-"""Album recommendations and feed reconciliation on small made-up histories."""
+"""Recommendations on small made-up histories."""
 
 from __future__ import annotations
 
@@ -31,19 +31,10 @@ def test_recommends_unheard_albums_of_favourites(spark):
     assert set(recs) == {(1, "al2")}
 
 
-def test_reconcile_merges_reports_of_one_play(spark):
-    plays = _mart(spark, [(1, "2024-01-01T10:00:00Z", "t1", "Straße", ["Band"], ["b"], "al", "Al", "2020")])
-    scrobbles = spark.createDataFrame(
-        [(1, ts("2024-01-01T09:57:00Z"), "STRASSE", "band", None),
-         (1, ts("2024-01-01T12:00:00Z"), "Straße", "Band", None)],
-        "listener_id bigint, scrobbled_at timestamp, track_name string, artist_name string, album_name string")
-    exports = spark.createDataFrame(
-        [(1, ts("2024-01-01T10:00:05Z"), "Straße", "Band", "Al"), (2, ts("2024-01-01T10:00:00Z"), "Straße", "Band", "Al")],
-        "listener_id bigint, ended_at timestamp, track_name string, artist_name string, album_name string")
-    merged = discovery.reconcile_feeds(discovery.feed_events(plays, scrobbles, exports))
-    rows = sorted((r.listener_id, str(r.played_at), r.primary_source, tuple(r.sources)) for r in merged.collect())
-    assert rows == [
-        (1, "2024-01-01 10:00:00", "recent_plays", ("export", "recent_plays", "scrobbles")),
-        (1, "2024-01-01 12:00:00", "scrobbles", ("scrobbles",)),
-        (2, "2024-01-01 10:00:00", "export", ("export",)),
-    ]
+def test_recommends_artists_never_played(spark):
+    plays = _mart(spark, [(listener, f"2024-01-{day:02}T00:00:00Z", "t", "T", [artist], [artist], "al", "Al", "2020") for day, (listener, artist) in enumerate(
+        [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (2, "c"), (2, "d"), (3, "e")], 1)])
+    tags = spark.createDataFrame([("a", "rock"), ("b", "rock"), ("c", "rock"), ("d", "rock"), ("d", "pop"), ("e", "jazz"), ("x", "rock")], "artist_id string, genre string")
+    names = spark.createDataFrame([(a, a.upper()) for a in "abcdex"], "artist_id string, artist_name string")
+    rows = sorted(tuple(r) for r in discovery.artist_recommendations(plays, tags, names, k=1).collect())
+    assert rows == [(1, "rock", 1, "c", "C", 2), (2, "rock", 1, "b", "B", 1)]

@@ -94,3 +94,43 @@ def artist_recommendations(plays: DataFrame, tags: DataFrame, names: DataFrame,
     fresh = places.join(ranking, ["genre", "place"]).join(heard.select("listener_id", "artist_id"), ["listener_id", "artist_id"], "left_anti")
     best = top_k(fresh, [F.col("place").asc()], k, ("listener_id", "genre"))
     return best.join(names, "artist_id", "left").select("listener_id", "genre", "rank", "artist_id", "artist_name", "play_count")
+
+
+def _by_shared_tags(sets: DataFrame, artists: DataFrame) -> DataFrame:
+    """Every artist that shares a tag with a set, by a join on single tags."""
+    left = sets.select("tag_set", F.explode("tags").alias("tag"))
+    right = artists.select("artist_id", F.col("tags").alias("other"), F.explode("tags").alias("tag"))
+    return left.join(right, "tag").select("tag_set", "artist_id", "other").distinct()
+
+
+def similar_artists(tagged: DataFrame, k: int = 10, most_tags: int = 8) -> DataFrame:
+    """Per artist the ``k`` others with the most similar tag sets (Jaccard), exactly.
+
+    ``tagged`` has one row per artist: artist_id and its distinct ``tags``.  Comparing all
+    artists that share a popular tag would take the square of their number.  Instead,
+    artists are listed under every combination of their tags, those with the fewest
+    tags first and then by id.  Of the artists that hold a given combination, none
+    listed earlier is less similar to a set that shares just this combination, so each
+    list ends after ``k + 1`` artists, and a set looks at the lists of its own
+    combinations.  Equal tag sets are looked up once.  The few artists with more than
+    ``most_tags`` tags, for which there would be too many combinations, are compared
+    with everybody who shares a tag.
+    """
+    artists = tagged.select("artist_id", F.array_sort("tags").alias("tags")).where(F.size("tags") > 0)
+    artists = artists.withColumn("tag_set", F.array_join("tags", "\x1f"))
+    sets = artists.select("tag_set", "tags").distinct()
+    few = F.size("tags") <= most_tags
+    empty = F.array(F.array().cast("array<string>"))
+    combinations = F.aggregate("tags", empty, lambda made, tag: F.concat(made, F.transform(made, lambda some: F.array_append(some, tag))))
+    held = F.explode(F.filter(combinations, lambda some: F.size(some) > 0)).alias("combination")
+    listed = top_k(artists.where(few).select("artist_id", F.col("tags").alias("other"), held),
+                   [F.size("other").asc(), F.col("artist_id").asc()], k + 1, ("combination",)).drop("rank")
+    near = sets.where(few).select("tag_set", held).join(listed, "combination").select("tag_set", "artist_id", "other").distinct()
+    met = near.unionByName(_by_shared_tags(sets.where(few), artists.where(~few))).unionByName(_by_shared_tags(sets.where(~few), artists))
+    shared = F.size(F.array_intersect(F.split("tag_set", "\x1f"), "other"))
+    scored = met.withColumn("shared_tags", shared).withColumn(
+        "similarity", F.col("shared_tags") / (F.size(F.split("tag_set", "\x1f")) + F.size("other") - F.col("shared_tags")))
+    order = [F.col("similarity").desc(), F.col("similar_artist_id").asc()]
+    best = top_k(scored.withColumnRenamed("artist_id", "similar_artist_id"), order, k + 1, ("tag_set",))
+    others = artists.select("artist_id", "tag_set").join(best.drop("rank"), "tag_set").where("artist_id != similar_artist_id")
+    return top_k(others, order, k, ("artist_id",)).select("artist_id", "rank", "similar_artist_id", "similarity", "shared_tags")

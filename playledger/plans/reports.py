@@ -336,3 +336,16 @@ def export_play_overlap(spark: SparkSession, source_dir: str, window_seconds: in
     events = s.export_events(landed.EXPORT_FILES, landed.RECENT_EXPORTS).dropDuplicates(["listener_id", "event_key"])
     scrobbled = scrobbles.normalize_scrobbles(explode_scrobble_items(distinct_scrobble_pages(s.scrobble_pages)))
     return matching.play_overlap(events, s.mart, scrobbled, window_seconds)
+
+
+def similar_artists_by_tags(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """For every credited artist with tags, the ``k`` others whose tags overlap most."""
+    from playledger.operators import artists, discovery
+    from playledger.operators.plays import credited_by_items
+    from playledger.plans.jobs import fresh_warehouse
+    from playledger.sources.plays import explode_play_items
+
+    s = ListeningSources(spark, source_dir)
+    credited = artists.credited_artist_ids(credited_by_items(explode_play_items(s.play_pages)))
+    tagged = artists.current_lookups(s.artist_lookups).join(credited, "artist_id", "left_semi").select("artist_id", "tags")
+    return discovery.similar_artists(fresh_warehouse(spark, "similar").stage(tagged, "tags"), k)

@@ -109,6 +109,16 @@ SELECT l.listener_id, l.genre, CAST(row_number() OVER (PARTITION BY l.listener_i
 FROM liked l JOIN artist_tags t USING (genre) JOIN popular p USING (artist_id) JOIN current_lookups c USING (artist_id)
 WHERE NOT EXISTS (SELECT 1 FROM heard h WHERE h.listener_id = l.listener_id AND h.artist_id = t.artist_id) QUALIFY rank <= 10"""
 
+SIMILAR_ARTISTS_BY_TAGS_SQL = TAGGED_CTES + """,
+credited AS (SELECT DISTINCT json_extract_string(a, '$.id') AS artist_id
+             FROM (SELECT unnest(CAST(json_extract(payload, '$.track.artists') AS JSON[])) AS a FROM raw_plays WHERE json_type(payload, '$.track.artists') = 'ARRAY')),
+tagged AS (SELECT artist_id, tags FROM current_lookups WHERE artist_id IN (SELECT artist_id FROM credited) AND len(tags) > 0),
+pairs AS (SELECT a.artist_id, b.artist_id AS similar_artist_id, len(list_intersect(a.tags, b.tags)) AS shared, len(a.tags) + len(b.tags) AS sizes
+          FROM tagged a JOIN tagged b ON a.artist_id <> b.artist_id AND list_has_any(a.tags, b.tags))
+SELECT artist_id, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY shared / (sizes - shared) DESC, similar_artist_id) AS INTEGER) AS rank,
+       similar_artist_id, shared / (sizes - shared) AS similarity, CAST(shared AS INTEGER) AS shared_tags
+FROM pairs QUALIFY rank <= 10"""
+
 LISTENER_RECENT_PLAYS_SQL = TAGGED_CTES + f""", {_PERIOD},
 latest AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS INTEGER) AS rank

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 
 from handmade import ts
 from playledger.operators import discovery
@@ -38,3 +39,15 @@ def test_recommends_artists_never_played(spark):
     names = spark.createDataFrame([(a, a.upper()) for a in "abcdex"], "artist_id string, artist_name string")
     rows = sorted(tuple(r) for r in discovery.artist_recommendations(plays, tags, names, k=1).collect())
     assert rows == [(1, "rock", 1, "c", "C", 2), (2, "rock", 1, "b", "B", 1)]
+
+
+def test_similar_artists_match_every_pair(spark):
+    draw = random.Random(2)
+    tags = {f"a{i:03}": ["rock"] if i % 3 == 0 else sorted({draw.choice(["rock", "pop", "jazz", "folk", "soul", "punk"]) for _ in range(draw.randint(0, 6))}) for i in range(90)}
+    rows = discovery.similar_artists(spark.createDataFrame(list(tags.items()), "artist_id string, tags array<string>"), k=4, most_tags=3).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.artist_id, r["rank"])):
+        found.setdefault(r.artist_id, []).append((r.similar_artist_id, r.similarity, r.shared_tags))
+    for artist, own in tags.items():
+        others = [(-len({*own} & {*t}) / len({*own} | {*t}), a, len({*own} & {*t})) for a, t in tags.items() if a != artist and {*own} & {*t}]
+        assert found.get(artist, []) == [(a, -s, n) for s, a, n in sorted(others)[:4]]

@@ -1,4 +1,4 @@
-"""Events that several feeds report: one history, and how much they overlap.
+"""Events that several feeds report: one history, overlaps, first hearings, and scrobbles' tracks.
 
 Songs are compared by stripped, case-folded names.  A play may credit several
 artists; any of them may be the one that another feed names.
@@ -128,3 +128,42 @@ def play_overlap(exported: DataFrame, plays: DataFrame, scrobbles: DataFrame, wi
     return judged.groupBy("listener_id").agg(
         F.count(F.lit(1)).alias("export_events"), F.count_if("play").alias("play_matches"), F.count_if("scrobble").alias("scrobble_matches"),
         F.count_if(F.col("play") | F.col("scrobble")).alias("any_matches"))
+
+
+def artist_discoveries(plays: DataFrame, scrobbles: DataFrame, exports: DataFrame) -> DataFrame:
+    """When each listener first heard each artist, by stripped, case-folded name, and from which feed.
+
+    Names are folded once per listener and spelling, after the first aggregation.  At
+    equal times the feed that comes first in the alphabet is named.
+    """
+    def heard(df: DataFrame, name: F.Column, at: str, source: str) -> DataFrame:
+        return df.select("listener_id", name.alias("name"), F.struct(F.col(at).alias("at"), F.lit(source).alias("source")).alias("first")).where(F.col("first.at").isNotNull())
+
+    events = (heard(plays, F.explode("artist_names"), "played_at", "plays")
+              .unionByName(heard(scrobbles, F.col("artist_name"), "scrobbled_at", "scrobbles"))
+              .unionByName(heard(exports, F.col("artist_name"), "ended_at", "exports")))
+    spelled = events.groupBy("listener_id", "name").agg(F.min("first").alias("first")).withColumn("artist_key", casefold(strip("name")))
+    return spelled.where(F.col("artist_key") != "").groupBy("listener_id", "artist_key").agg(F.min("first").alias("first")).select(
+        "listener_id", "artist_key", F.col("first.at").alias("first_heard_at"), F.col("first.source").alias("source"))
+
+
+def link_scrobbles(scrobbles: DataFrame, plays: DataFrame) -> DataFrame:
+    """The catalogue track that each scrobble's names mean: ``track_id`` and ``candidate_count``.
+
+    Candidates are tracks played under the scrobble's track name and artist.  One that was
+    played from the scrobble's album goes before others, then the most played, then the
+    least id.  Scrobbles are linked name by name, not one by one.
+    """
+    names = ["track", "artist", "album"]
+    rows = scrobbles.select("listener_id", "event_key", *[casefold(strip(f"{name}_name")).alias(name) for name in names])
+    known = plays.where(F.col("track_id").isNotNull()).groupBy("track_id", "track_name", "artist_names", "album_name").agg(F.count(F.lit(1)).alias("plays"))
+    popular = known.groupBy("track_id").agg(F.sum("plays").alias("plays"))
+    played = known.select("track_id", casefold(strip("track_name")).alias("track"), casefold(strip("album_name")).alias("played_album"),
+                          F.explode(F.transform(casefold_each("artist_names"), strip)).alias("artist")).distinct()
+    met = rows.select(*names).distinct().join(played, ["track", "artist"]).groupBy(*names, "track_id").agg(
+        F.max(F.coalesce(F.col("album") == F.col("played_album"), F.lit(False))).alias("same_album"))
+    best = met.join(popular, "track_id").groupBy(*names).agg(
+        F.min(F.struct((~F.col("same_album")).alias("other_album"), (-F.col("plays")).alias("order"), "track_id")).alias("best"), F.count(F.lit(1)).alias("candidates"))
+    best = best.toDF(*[f"of_{name}" for name in names], "best", "candidates")
+    same = (F.col("track") == F.col("of_track")) & (F.col("artist") == F.col("of_artist")) & F.col("album").eqNullSafe(F.col("of_album"))
+    return rows.join(best, same, "left").select("listener_id", "event_key", F.col("best.track_id").alias("track_id"), F.coalesce("candidates", F.lit(0)).cast("long").alias("candidate_count"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.timefmt import russian_label
@@ -200,6 +200,27 @@ def yearly_recap(events: DataFrame) -> DataFrame:
              F.col("song.track_name").alias("top_track"), F.col("song.artist_name").alias("top_track_artist"))
 
 
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each listener's stretches of plays with at most ``gap_minutes`` between one and the next.
+
+    Plays are first cut into stretches within each UTC day, so that a heavy listener's
+    plays are spread over many tasks; then neighbouring stretches that lie close enough
+    are joined, of which there are far fewer.
+    """
+    gap = gap_minutes * 60_000_000
+    days = Window.partitionBy("listener_id", "day").orderBy("at")
+    parts = plays.select("listener_id", "track_id", "played_at", F.unix_micros("played_at").alias("at")).withColumn("day", F.floor(F.col("at") / 86_400_000_000))
+    parts = parts.withColumn("pause", F.coalesce(F.col("at") - F.lag("at").over(days) > gap, F.lit(False)).cast("int")).withColumn("part", F.sum("pause").over(days))
+    parts = parts.groupBy("listener_id", "day", "part").agg(
+        F.min("played_at").alias("started_at"), F.max("played_at").alias("ended_at"), F.count(F.lit(1)).alias("play_count"), F.collect_set("track_id").alias("tracks"))
+    order = Window.partitionBy("listener_id").orderBy("started_at")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(order)) > gap
+    joined = parts.withColumn("pause", F.coalesce(pause, F.lit(False)).cast("int")).withColumn("session", F.sum("pause").over(order))
+    return joined.groupBy("listener_id", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("play_count").alias("play_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("tracks")))).cast("long").alias("unique_tracks")).drop("session")
+
+
 def _track_order():
     return [
         F.col("play_count").desc(), F.col("track_name").asc_nulls_last(),

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.operators import artists as artist_ops
 from playledger.operators import exports as export_ops
 from playledger.operators import plays as play_ops
+from playledger.operators import scrobbles as scrob_ops
 from playledger.operators import timezones
 from playledger.operators.dedup import first_per_key
 from playledger.sources import exports as export_src
 from playledger.sources import landed
+from playledger.sources import scrobbles as scrob_src
 from playledger.sources.plays import explode_play_items
 
 
@@ -83,6 +85,18 @@ class ListeningSources:
         """The imported export history without its payloads: the first event per key."""
         return first_per_key(self.export_events(landed.EXPORT_FILES), ["listener_id", "event_key"], ["uploaded_at", "source_file", "archive_id", "position"])
 
+    @cached_property
+    def scrobble_events(self) -> DataFrame:
+        """Keyed scrobbles without their items, copies of one event included."""
+        pages = scrob_src.distinct_scrobble_pages(self.scrobble_pages)
+        keyed = scrob_ops.key_scrobbles(scrob_ops.normalize_scrobbles(scrob_src.explode_scrobble_items(pages)))
+        return keyed.select("listener_id", "event_key", "scrobbled_at", "track_name", "artist_name", "album_name", "fetched_at", "fetch_id", "page", "position")
+
+    @cached_property
+    def scrobbles(self) -> DataFrame:
+        """The raw scrobbles without their payloads: the first event per key."""
+        return first_per_key(self.scrobble_events, ["listener_id", "event_key"], ["fetched_at", "fetch_id", "page", "position"])
+
     def localized(self) -> DataFrame:
         return timezones.localize(self.mart, self.zones)
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from playledger.operators import matching
 from playledger.operators import reports as rep
 from playledger.operators import timezones
 from playledger.plans.datasets import ListeningSources
@@ -328,14 +330,11 @@ def listener_yearly_recap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_play_overlap(spark: SparkSession, source_dir: str, window_seconds: int = 300) -> DataFrame:
     """How many events of each listener's exports the play and scrobble feeds report, too."""
-    from playledger.operators import matching, scrobbles
     from playledger.sources import landed
-    from playledger.sources.scrobbles import distinct_scrobble_pages, explode_scrobble_items
 
     s = ListeningSources(spark, source_dir)
     events = s.export_events(landed.EXPORT_FILES, landed.RECENT_EXPORTS).dropDuplicates(["listener_id", "event_key"])
-    scrobbled = scrobbles.normalize_scrobbles(explode_scrobble_items(distinct_scrobble_pages(s.scrobble_pages)))
-    return matching.play_overlap(events, s.mart, scrobbled, window_seconds)
+    return matching.play_overlap(events, s.mart, s.scrobble_events, window_seconds)
 
 
 def similar_artists_by_tags(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -349,3 +348,24 @@ def similar_artists_by_tags(spark: SparkSession, source_dir: str, k: int = 10) -
     credited = artists.credited_artist_ids(credited_by_items(explode_play_items(s.play_pages)))
     tagged = artists.current_lookups(s.artist_lookups).join(credited, "artist_id", "left_semi").select("artist_id", "tags")
     return discovery.similar_artists(fresh_warehouse(spark, "similar").stage(tagged, "tags"), k)
+
+
+def listening_sessions(spark: SparkSession, source_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return rep.listening_sessions(ListeningSources(spark, source_dir).mart, gap_minutes)
+
+
+def artist_discoveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each listener's first hearing of each artist over plays, scrobbles and imported history."""
+    from playledger.sources import landed
+
+    s = ListeningSources(spark, source_dir)
+    return matching.artist_discoveries(s.mart, s.scrobble_events, s.export_events(landed.EXPORT_FILES))
+
+
+def link_scrobbles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scrobble with the catalogue track that its names mean."""
+    from playledger.plans.jobs import fresh_warehouse
+
+    s = ListeningSources(spark, source_dir)
+    wh = fresh_warehouse(spark, "links")
+    return matching.link_scrobbles(wh.stage(s.scrobbles, "scrobbles"), wh.stage(s.mart.select("track_id", "track_name", "artist_names", "album_name"), "plays"))

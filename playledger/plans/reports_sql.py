@@ -119,6 +119,12 @@ SELECT artist_id, CAST(row_number() OVER (PARTITION BY artist_id ORDER BY shared
        similar_artist_id, shared / (sizes - shared) AS similarity, CAST(shared AS INTEGER) AS shared_tags
 FROM pairs QUALIFY rank <= 10"""
 
+LISTENING_SESSIONS_SQL = MART_CTES + """,
+cut AS (SELECT *, CAST(played_at - lag(played_at) OVER w > INTERVAL 30 MINUTE AS INTEGER) AS pause FROM mart WINDOW w AS (PARTITION BY listener_id ORDER BY played_at)),
+numbered AS (SELECT *, sum(COALESCE(pause, 0)) OVER (PARTITION BY listener_id ORDER BY played_at) AS session FROM cut)
+SELECT listener_id, min(played_at) AS started_at, max(played_at) AS ended_at, count(*) AS play_count, count(DISTINCT track_id) AS unique_tracks
+FROM numbered GROUP BY listener_id, session"""
+
 LISTENER_RECENT_PLAYS_SQL = TAGGED_CTES + f""", {_PERIOD},
 latest AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS INTEGER) AS rank

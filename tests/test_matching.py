@@ -70,3 +70,22 @@ def test_recap_by_local_year_with_ties(spark):
     zones = spark.createDataFrame([(1, "Europe/Berlin")], "listener_id long, timezone_name string")
     found = sorted(tuple(r) for r in yearly_recap(localize(events, zones)).collect())
     assert found == [(1, 2023, 1, 5, 1, 1, "", "A", ""), (1, 2024, 5, 260, 5, 3, "W", "D", "W")]
+
+
+def test_first_hearing_by_folded_name(spark):
+    plays, scrobbles, exported = _feeds(
+        spark, [("2024-01-03T00:00:00Z", "A", ["Strauß", None, " "])], [("2024-01-02T00:00:00Z", "B", " STRAUSS "), ("2024-01-05T00:00:00Z", "B", "Bo")],
+        [("2024-01-02T00:00:00Z", "C", "strauss"), ("2024-01-06T00:00:00Z", "C", "BO")])
+    found = sorted((r.artist_key, r.first_heard_at.day, r.source) for r in matching.artist_discoveries(plays, scrobbles, exported).collect())
+    assert found == [("bo", 5, "scrobbles"), ("strauss", 2, "exports")]
+
+
+def test_scrobbles_link_to_the_album_then_the_most_played_track(spark):
+    plays = spark.createDataFrame(
+        [("t1", "Song", ["Band"], "One"), ("t1", "Song", ["Band"], "One"), ("t2", "SONG", ["Guest", "band "], "Two"), ("t3", "Song", ["Other"], "One"), (None, "Song", ["Band"], "Two")],
+        "track_id string, track_name string, artist_names array<string>, album_name string")
+    scrobbles = spark.createDataFrame(
+        [(1, "a", "song", "BAND", "two"), (1, "b", "song", "BAND", None), (2, "c", " Song", "Band", "Three"), (2, "d", "Else", "Band", None)],
+        "listener_id long, event_key string, track_name string, artist_name string, album_name string")
+    found = sorted(tuple(r) for r in matching.link_scrobbles(scrobbles, plays).collect())
+    assert found == [(1, "a", "t2", 2), (1, "b", "t1", 2), (2, "c", "t1", 2), (2, "d", None, 0)]

@@ -11,6 +11,9 @@ least ``threshold``; the first of each kind stays.  The join is exact:
 * what is left is confirmed on the full sets, in the tasks that hold the pairs,
   and a line found to be a repeat is compared no further.
 
+A first round meets short descriptions of the lines; only at words where a line
+met one that may be similar does a second round meet it with all its words.
+
 Equal lines are one entry of the join, so a line that millions of documents
 share costs as much as a unique one.  Sets too small to be similar to any but an
 equal one need no join.  Lines without words stay.  Null texts stay null.
@@ -113,7 +116,8 @@ def _prefix(size: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _entries(batches: Iterator[pa.RecordBatch], threshold: float, whole: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each prefix word of each line, with its bitmap, or with all its words if ``whole``.
+    """A row for each prefix word of each line, with its bitmap.  If ``whole``, only for the
+    ``shared`` ones, at which it may have a similar line, but with all its words.
 
     Long lines have many entries, each with all words, so batches are cut by the words they hold.
     Sets that one more word would make too different have none: only an equal set is similar to them."""
@@ -126,7 +130,13 @@ def _entries(batches: Iterator[pa.RecordBatch], threshold: float, whole: bool) -
         start = np.cumsum(size) - size
         every = np.repeat(np.arange(len(size)), _prefix(size, threshold))
         places = np.arange(len(every)) - np.searchsorted(every, every)
-        if not whole:
+        if whole:
+            shared = batch.column("shared")
+            owner = np.repeat(np.arange(len(size)), pa.compute.list_value_length(shared).to_numpy())
+            met = owner << 32 | shared.flatten().to_numpy().view(np.uint32).astype(np.int64)
+            useful = np.isin(every << 32 | words[start[every] + places].astype(np.int64), met)
+            every, places = every[useful], places[useful]
+        else:
             bit = (words * np.uint32(0x9E3779B1)) >> np.uint32(25)
             grid = np.zeros((len(size), 128), np.uint8)
             grid[np.repeat(np.arange(len(size)), size), bit] = 1
@@ -182,7 +192,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 
     for rows in _by_word(batches, threshold, similar):
         if met.any():
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(rows.column("line_key").to_numpy()[met]))], names=["line_key"])
+            yield from rows.select(["line_key", "word"]).filter(pa.array(met)).to_batches()
         met = np.zeros(0, bool)
 
 
@@ -211,10 +221,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     """``docs`` without repeated lines; other columns stay, and ``n_removed`` counts the lines taken out.
 
     Rows that share an id but not a text are separate documents."""
-    docs = docs.withColumn("version", F.hash("text"))
-    spark = docs.sparkSession
+    others = [name for name in docs.columns if name not in ("text", "n_removed")]
+    spark, columns = docs.sparkSession, [name for name in docs.columns if name != "n_removed"]
+    # Given columns lie in a struct, where their names cannot clash with those used here.
+    docs = docs.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), F.col("doc_id").cast("long"), "text", F.hash("text").alias("version"))
     uses = spark.sparkContext.broadcast(word_rarity(docs))
-    texts = docs.select(F.col("doc_id").cast("long"), "version", "text")
+    texts = docs.select("doc_id", "version", "text")
     sets = "line_key long, doc_id long, version int, line int, words binary"
     # The words of all lines would take more room than the texts, so they are read anew where they are needed.
     lines = keep(texts.mapInArrow(lambda batches: _line_sets(batches, uses.value), sets).drop("words"), "lines")
@@ -223,13 +235,14 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     light = (texts.mapInArrow(lambda batches: _entries(_once(_line_sets(batches, uses.value)), threshold, False),
                               "word int, size int, place int, line_key long, low long, high long")
              .repartition("word").sortWithinPartitions("word", "size"))
-    met = keep(light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long").distinct(), "similar-lines")
+    met = keep(light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long, word int")
+               .groupBy("line_key").agg(F.collect_set("word").alias("shared")), "similar-lines")
     wanted = spark.sparkContext.broadcast(key_bitmap(met))
 
     # Places become numbers whose order is that of the documents and lines.
-    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"))
+    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.first("shared").alias("shared"))
     ordered = keep(firsts.sort("first", "line_key").withColumn("position", F.monotonically_increasing_id()), "line-order")
-    heavy = (ordered.select("line_key", "position", "words")
+    heavy = (ordered.select("line_key", "position", "words", "shared")
              .mapInArrow(lambda batches: _entries(batches, threshold, True), "word int, size int, place int, line_key long, position long, words binary")
              .repartition("word").sortWithinPartitions("word", "size"))
     similar = heavy.mapInArrow(lambda batches: _repeats(batches, threshold), "line_key long").distinct().withColumn("similar", F.lit(True))
@@ -239,11 +252,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     gone = (lines.join(marked, "line_key").filter(F.col("similar").isNotNull() | (place != F.col("first")))
             .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("gone")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    joined = docs.join(gone, same, "left").drop("_doc", "_version")
+    joined = docs.join(gone, same, "left")
     rows = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(rows) - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(rows, i)), "\n"))
-    return joined.withColumns({"text": text, "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")}).drop("gone", "version")
+    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed")
+    return joined.select(*[text.alias("text") if name == "text" else F.col(f"row.`{name}`") for name in columns], removed)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

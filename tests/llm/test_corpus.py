@@ -110,6 +110,13 @@ def test_short_repeated_lines_go(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: ("No.\n", 2), 2: ("All rights\nfour three two", 1), 3: (None, 0)}
 
 
+def test_columns_named_like_inner_ones_stay_with_repeated_lines(spark):
+    docs = spark.createDataFrame([(1, "a b\nA B", 5, "x", "y", 9), (2, "c", 6, None, "z", 9)], "doc_id int, text string, version int, gone string, row string, n_removed int")
+    rows = remove_repeated_lines(docs)
+    assert sorted(map(tuple, rows.collect())) == [(1, "a b", 5, "x", "y", 1), (2, "c", 6, None, "z", 0)]
+    assert rows.columns == docs.columns and dict(rows.dtypes)["doc_id"] == "int"
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
 

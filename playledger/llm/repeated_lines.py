@@ -50,12 +50,6 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return words.names, np.cumsum(new) - 1, words.text[new], number[new]
 
 
-def _distinct(names: np.ndarray, line: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    names, line = names[order], line[order]
-    new = np.r_[True, (np.diff(line) != 0) | (names[1:] != names[:-1])] if len(names) else np.zeros(0, bool)
-    return names[new], line[new]
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(RARITY_BUCKETS, np.int64)
     for batch in slices(batches):
@@ -73,32 +67,42 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Every line as a set of words, or only those that may be among the ``wanted`` (see ``key_bitmap``)."""
+def _line_sets(batches: Iterator[pa.RecordBatch], uses: np.ndarray) -> Iterator[tuple]:
+    """Lines as sets of words: the batch, the lines' keys, texts and numbers, where each set begins, and all words.
+
+    A set's words lie together, rarest first; the name settles ties, so every task sorts alike."""
+    # A bucket's place among all, by its uses; words of one bucket follow each other.
+    rarity = np.empty(RARITY_BUCKETS, np.uint64)
+    rarity[np.argsort(uses, kind="stable")] = np.arange(RARITY_BUCKETS, dtype=np.uint64)
     for batch in slices(batches):
         names, line, text, number = line_words(batch.column("text"))
-        # Rarest first; the name settles ties, so every task sorts alike.
-        rank = uses[(names >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
-        names, line = _distinct(names, line, np.lexsort((names, rank, line)))
+        place = rarity[(names >> np.uint64(48)).astype(np.int64)]
+        if len(text) < 1 << 16:  # one number sorts faster than three
+            rough = line.astype(np.uint64) << np.uint64(48) | place << np.uint64(32) | (names >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
+            order = np.argsort(rough)
+            tied = np.flatnonzero((rough[order[1:]] == rough[order[:-1]]) & (names[order[1:]] != names[order[:-1]])) if len(order) else []
+        if len(text) >= 1 << 16 or len(tied):
+            order = np.lexsort((names, place, line))
+        names, line = names[order], line[order]
+        new = np.r_[True, (np.diff(line) != 0) | (names[1:] != names[:-1])] if len(names) else np.zeros(0, bool)
+        names, line = names[new], line[new]
         edges = np.searchsorted(line, np.arange(len(text) + 1))
         sums = np.r_[np.uint64(0), np.cumsum(mix(names ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)]
-        packed = (names & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        keys = mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
-        found = pa.RecordBatch.from_arrays([
-            pa.array(keys), batch.column("doc_id").take(pa.array(text)),
-            batch.column("version").take(pa.array(text)), pa.array(number.astype(np.int32)),
-            pa.array([packed[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-        ], names=["line_key", "doc_id", "version", "line", "words"])
-        if wanted is not None:
-            bit = keys & (KEY_BITS - 1)
-            found = found.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
-        yield found
+        yield batch, mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64), text, number, edges, (names & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
-def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each line set of a batch."""
-    for batch in batches:
-        yield batch.take(pa.array(np.unique(batch.column("line_key").to_numpy(), return_index=True)[1]))
+def _line_places(batches: Iterator[pa.RecordBatch], uses: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Where each line stands; or, of those that may be among the ``wanted`` (see ``key_bitmap``), with their words."""
+    for batch, keys, text, number, edges, words in _line_sets(batches, uses):
+        row = np.arange(len(keys))
+        if wanted is not None:
+            bit = keys & (KEY_BITS - 1)
+            row = row[(wanted[bit >> 6] >> (bit & 63)) & 1 == 1]
+        columns = {"line_key": pa.array(keys[row]), "doc_id": batch.column("doc_id").take(pa.array(text[row])),
+                   "version": batch.column("version").take(pa.array(text[row])), "line": pa.array(number[row].astype(np.int32))}
+        if wanted is not None:
+            columns["words"] = pa.array([words[a:b].tobytes() for a, b in zip(edges[row], edges[row + 1])], pa.binary())
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def key_bitmap(keys: DataFrame) -> np.ndarray:
@@ -115,40 +119,50 @@ def _prefix(size: np.ndarray, threshold: float) -> np.ndarray:
     return size - np.ceil(threshold * size - _SLACK).astype(np.int64) + 1
 
 
-def _entries(batches: Iterator[pa.RecordBatch], threshold: float, whole: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each prefix word of each line, with its bitmap.  If ``whole``, only for the
-    ``shared`` ones, at which it may have a similar line, but with all its words.
+def _prefix_words(size: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's row, once for every word of its prefix, and the word's place in the set.
 
-    Long lines have many entries, each with all words, so batches are cut by the words they hold.
     Sets that one more word would make too different have none: only an equal set is similar to them."""
+    every = np.repeat(np.arange(len(size)), np.where(size >= threshold * (size + 1) - _SLACK, _prefix(size, threshold), 0))
+    return every, np.arange(len(every)) - np.searchsorted(every, every)
+
+
+def _described(batches: Iterator[pa.RecordBatch], uses: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row for each prefix word of each line, with a bitmap of the line's words; equal lines of a batch count once."""
+    for _, keys, _, _, edges, words in _line_sets(batches, uses):
+        size = np.diff(edges)
+        bit = (words * np.uint32(0x9E3779B1)) >> np.uint32(25)
+        grid = np.zeros((len(size), 128), np.uint8)
+        grid[np.repeat(np.arange(len(size)), size), bit] = 1
+        bitmap = np.packbits(grid, axis=1).view(np.int64)
+        one = np.unique(keys, return_index=True)[1]
+        every, places = _prefix_words(size[one], threshold)
+        for at in range(0, len(every), ENTRY_WORDS):
+            row, place = one[every[at : at + ENTRY_WORDS]], places[at : at + ENTRY_WORDS]
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(words[edges[row] + place].view(np.int32)), "size": pa.array(size[row].astype(np.int32)), "place": pa.array(place.astype(np.int32)),
+                "line_key": pa.array(keys[row]), "low": pa.array(bitmap[row, 0]), "high": pa.array(bitmap[row, 1])})
+
+
+def _whole(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row with all words of a line for each of its ``shared`` words, at which it may have a similar line.
+
+    Long lines have many such rows, so batches are cut by the words they hold."""
     for batch in batches:
         size = pa.compute.binary_length(batch.column("words")).to_numpy() // 4
-        batch = batch.filter(pa.array(size >= threshold * (size + 1) - _SLACK))
-        payload = batch.column("words")
-        size = pa.compute.binary_length(payload).to_numpy() // 4
-        words = np.frombuffer(b"".join(payload.to_pylist()), np.uint32)
+        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint32)
         start = np.cumsum(size) - size
-        every = np.repeat(np.arange(len(size)), _prefix(size, threshold))
-        places = np.arange(len(every)) - np.searchsorted(every, every)
-        if whole:
-            shared = batch.column("shared")
-            owner = np.repeat(np.arange(len(size)), pa.compute.list_value_length(shared).to_numpy())
-            met = owner << 32 | shared.flatten().to_numpy().view(np.uint32).astype(np.int64)
-            useful = np.isin(every << 32 | words[start[every] + places].astype(np.int64), met)
-            every, places = every[useful], places[useful]
-        else:
-            bit = (words * np.uint32(0x9E3779B1)) >> np.uint32(25)
-            grid = np.zeros((len(size), 128), np.uint8)
-            grid[np.repeat(np.arange(len(size)), size), bit] = 1
-            bitmap = np.packbits(grid, axis=1).view(np.int64)
+        every, places = _prefix_words(size, threshold)
+        shared = batch.column("shared")
+        owner = np.repeat(np.arange(len(size)), pa.compute.list_value_length(shared).to_numpy())
+        met = owner << 32 | shared.flatten().to_numpy().view(np.uint32).astype(np.int64)
+        useful = np.isin(every << 32 | words[start[every] + places].astype(np.int64), met)
+        every, places = every[useful], places[useful]
         cuts = np.flatnonzero(np.diff(np.cumsum(size[every], dtype=np.int64) // ENTRY_WORDS)) + 1
         for row, place in zip(np.split(every, cuts), np.split(places, cuts)):
-            columns = {"word": pa.array(words[start[row] + place].view(np.int32)), "size": pa.array(size[row].astype(np.int32)), "place": pa.array(place.astype(np.int32))}
-            if whole:
-                columns |= {name: batch.column(name).take(pa.array(row)) for name in ("line_key", "position", "words")}
-            else:
-                columns |= {"line_key": batch.column("line_key").take(pa.array(row)), "low": pa.array(bitmap[row, 0]), "high": pa.array(bitmap[row, 1])}
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(words[start[row] + place].view(np.int32)), "size": pa.array(size[row].astype(np.int32)), "place": pa.array(place.astype(np.int32)),
+                **{name: batch.column(name).take(pa.array(row)) for name in ("line_key", "position", "words")}})
         pa.default_memory_pool().release_unused()
 
 
@@ -227,12 +241,12 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     docs = docs.select(F.struct(*[F.col(f"`{name}`") for name in others]).alias("row"), F.col("doc_id").cast("long"), "text", F.hash("text").alias("version"))
     uses = spark.sparkContext.broadcast(word_rarity(docs))
     texts = docs.select("doc_id", "version", "text")
-    sets = "line_key long, doc_id long, version int, line int, words binary"
+    places = "line_key long, doc_id long, version int, line int"
     # The words of all lines would take more room than the texts, so they are read anew where they are needed.
-    lines = keep(texts.mapInArrow(lambda batches: _line_sets(batches, uses.value), sets).drop("words"), "lines")
+    lines = keep(texts.mapInArrow(lambda batches: _line_places(batches, uses.value), places), "lines")
     place = F.struct("doc_id", "version", "line")
 
-    light = (texts.mapInArrow(lambda batches: _entries(_once(_line_sets(batches, uses.value)), threshold, False),
+    light = (texts.mapInArrow(lambda batches: _described(batches, uses.value, threshold),
                               "word int, size int, place int, line_key long, low long, high long")
              .repartition("word").sortWithinPartitions("word", "size"))
     met = keep(light.mapInArrow(lambda batches: _candidates(batches, threshold), "line_key long, word int")
@@ -240,10 +254,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     wanted = spark.sparkContext.broadcast(key_bitmap(met))
 
     # Places become numbers whose order is that of the documents and lines.
-    firsts = texts.mapInArrow(lambda batches: _line_sets(batches, uses.value, wanted.value), sets).join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.first("shared").alias("shared"))
+    firsts = texts.mapInArrow(lambda batches: _line_places(batches, uses.value, wanted.value), f"{places}, words binary").join(met, "line_key").groupBy("line_key").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.first("shared").alias("shared"))
     ordered = keep(firsts.sort("first", "line_key").withColumn("position", F.monotonically_increasing_id()), "line-order")
     heavy = (ordered.select("line_key", "position", "words", "shared")
-             .mapInArrow(lambda batches: _entries(batches, threshold, True), "word int, size int, place int, line_key long, position long, words binary")
+             .mapInArrow(lambda batches: _whole(batches, threshold), "word int, size int, place int, line_key long, position long, words binary")
              .repartition("word").sortWithinPartitions("word", "size"))
     similar = heavy.mapInArrow(lambda batches: _repeats(batches, threshold), "line_key long").distinct().withColumn("similar", F.lit(True))
 
@@ -252,7 +266,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     gone = (lines.join(marked, "line_key").filter(F.col("similar").isNotNull() | (place != F.col("first")))
             .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("gone")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    joined = docs.join(gone, same, "left")
+    # Line numbers take a small part of the room that the texts beside them take, so a hash table of them fits where a part of the texts does.
+    joined = docs.join(gone.hint("shuffle_hash"), same, "left")
     rows = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(rows) - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(rows, i)), "\n"))

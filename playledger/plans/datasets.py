@@ -1,6 +1,6 @@
 """Derived datasets of a folder of landed tables, as lazy DataFrames.
 
-``ListeningSources`` names the tables every report needs: mart plays, imported export history, each listener's current zone and
+``ListeningSources`` names the tables every report needs: raw and mart plays, imported export history, each listener's current zone and
 each artist's current tags.  Nothing is computed until an action runs, so a
 report's filters and column pruning reach the Parquet scans.
 """
@@ -57,6 +57,11 @@ class ListeningSources:
     def listener_settings(self) -> DataFrame:
         return self.table(landed.LISTENER_SETTINGS)
 
+    @cached_property
+    def raw_plays(self) -> DataFrame:
+        """First item per (listener_id, played_at); repeated pages are absorbed."""
+        return play_ops.first_plays(explode_play_items(self.play_pages))
+
     @cached_property
     def mart(self) -> DataFrame:
         """Mart plays; only typed columns are shuffled to pick first items."""

@@ -6,8 +6,8 @@ that stays the same at its place in nearly all of them belongs to the template,
 and the container with most varying text holds the content.  Every page of the
 host then gives the blocks of its content, without the template's texts and
 without parts marked as menus, headers, footers, sidebars, notices, adverts,
-forms or comments.  Hosts with few different pages, pages without a host and
-pages that lack the container go by the marks alone.
+forms or comments.  Hosts with a single article, pages without a host and pages
+that lack the container go by the marks alone.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by an empty line.  Null or empty pages give an empty text.
@@ -32,7 +32,8 @@ from playledger.llm.words import slices
 SAMPLE_PAGES = 16
 CANDIDATE_PAGES = 64  # of a host, to choose the sample from
 COPY_SHARE = 0.9  # of the text; pages that share more have the same article
-LEAST_PAGES = 6
+FEW_PAGES = 6  # fewer must differ more: a passage that two of them tell would pass for template
+FEW_COPY_SHARE = 0.75
 TEMPLATE_SHARE = 0.9
 CONTENT_SHARE = 0.9
 LEAST_BODY = 0.1  # of the text that may be the main body
@@ -43,7 +44,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?/][^>]*+(?:>|\Z)", re.S | re.I)
 _BETWEEN_TEXTS = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
-_ATTRIBUTE = re.compile(r"(class|id|role|itemprop|hidden|aria-hidden)(?![\w-])(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -53,7 +54,7 @@ BLOCKS = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SIBLING_SCOPE = frozenset("ul ol dl table select".split())
 TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre".split())
-SIDE_ELEMENTS = frozenset("nav footer aside form button select dialog menu svg object canvas audio video head".split())
+SIDE_ELEMENTS = frozenset("nav footer aside button select dialog menu svg object canvas audio video head".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 #: Words in class names and ids that mark what is not the article.
 SIDE_NAMES = frozenset(
@@ -61,6 +62,8 @@ SIDE_NAMES = frozenset(
     "sidebar footer masthead cookie cookies consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup login share sharing "
     "social related recommended recommendations comment comments replies disqus pagination pager widget toolbar skip".split())
 MAIN_NAMES = frozenset(["articlebody"])
+#: A form without any of these is one to fill in; with them, it may be put around the whole page.
+WRITTEN_ELEMENTS = frozenset("article main p h1 h2 h3".split())
 
 
 class Node:
@@ -77,7 +80,7 @@ class Node:
 
 def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, bool, bool, bool]:
     """An element's kind, whether it is beside the article, whether it holds the article, and whether only its names say it is beside."""
-    side, main, kind, named = tag in SIDE_ELEMENTS or (tag == "header" and not in_main), tag in ("article", "main"), tag, False
+    side, main, kind, named = tag in SIDE_ELEMENTS or (tag == "header" and not in_main), tag in ("article", "main"), tag, tag == "form"
     if attributes and not attributes.isspace():
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
@@ -98,6 +101,7 @@ def parse(page: str, container: str | None = None) -> Node:
     number = 0
     depth_main = 0
     any_named = False
+    forms: list[Node] = []
 
     def flush() -> None:
         nonlocal number
@@ -162,18 +166,31 @@ def parse(page: str, container: str | None = None) -> Node:
             any_named = any_named or named
         child = Node(tag, kind, node, side, main, named)
         node.children.append(child)
+        if tag == "form":
+            forms.append(child)
         node = child
         depth_main += main
     if at < len(page):
         text.append(html.unescape(page[at:]))
     flush()
+    for form in forms:
+        form.side = form.side or not _is_written(form)
     if any_named:
         _judge_names(root, container)
     return root
 
 
+def _is_written(form: Node) -> bool:
+    nodes = [form]
+    for node in nodes:
+        if node.tag in WRITTEN_ELEMENTS:
+            return True
+        nodes += node.children
+    return False
+
+
 def _judge_names(root: Node, container: str | None) -> None:
-    """Put elements beside the article that are named so, unless they hold the page's main body.
+    """Put forms and elements named so beside the article, unless they hold the page's main body.
 
     The main body is text of the container; without one, of article elements; without
     these, any.  Of this text, it is what lies in the fewest elements with such names,
@@ -321,7 +338,7 @@ def _path(node: Node) -> str:
     return ">".join(reversed(kinds))
 
 
-def _different(pages: list[str]) -> list[Node]:
+def _different(pages: list[str], copy_share: float) -> list[Node]:
     """Trees of pages with different articles: near copies would pass their article off as template."""
     trees, known = [], []
     for page in dict.fromkeys(pages):
@@ -331,7 +348,7 @@ def _different(pages: list[str]) -> list[Node]:
             nodes += node.children
             if not node.side:
                 texts.update({text: len(text) for _, text in node.blocks})
-        if all(sum((texts & other).values()) < COPY_SHARE * max(texts.total(), other.total(), 1) for other in known):
+        if all(sum((texts & other).values()) < copy_share * max(texts.total(), other.total(), 1) for other in known):
             trees.append(tree)
             known.append(texts)
             if len(trees) == SAMPLE_PAGES:
@@ -341,8 +358,10 @@ def _different(pages: list[str]) -> list[Node]:
 
 def induce(pages: list[str]) -> tuple[list[str], str | None]:
     """The texts of the template, each with its path, and the path of the container of the content."""
-    trees = _different(pages)
-    if len(trees) < LEAST_PAGES:
+    trees = _different(pages, COPY_SHARE)
+    if len(trees) < FEW_PAGES:
+        trees = _different(pages, FEW_COPY_SHARE)
+    if len(trees) < 2:
         return [], None
     constant, nodes = Counter(), {}
     reference = trees[0]

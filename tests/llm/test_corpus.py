@@ -207,6 +207,35 @@ def test_names_do_not_drop_the_main_body(page):
     assert main_text(page) == "The story"
 
 
+@pytest.mark.parametrize("page", [
+    '<div style="overflow:hidden"><p>The story</p></div>',
+    '<article data-title="The hidden valley"><p>The story</p></article>',
+    '<article data-role="banner"><p>The story</p></article>',
+    '<form id="page"><nav>Menu</nav><div><p>The story</p></div><div class="comments"><p>Nice</p></div></form>',
+    '<article><p>The story</p><form><p>Your address</p></form></article><form>Name <input></form>',
+    '<p hidden>Later</p><p>The story</p><p aria-hidden = "true">Icon</p>',
+])
+def test_attributes_and_forms_are_read_as_they_are_meant(page):
+    assert main_text(page) == "The story"
+
+
+def test_a_form_to_fill_in_is_no_article():
+    assert main_text("<form>Name <input> Password <input></form>") == ""
+
+
+@pytest.mark.parametrize("count", [2, 3, 5])
+def test_hosts_with_few_pages_have_a_template(count):
+    pages = [f"<div class=top>Always the same words</div><div class=x><h1>Title {i}</h1><p>Story {i} of many that are told here</p></div>" for i in range(count)]
+    template, container = induce(pages)
+    assert template == ["div.top|Always the same words"] and container == "div.x"
+    assert main_text(pages[1], frozenset(template), container) == "Title 1\n\nStory 1 of many that are told here"
+
+
+def test_few_near_copies_keep_their_article():
+    story = "<p>The same long story is told on both of these pages, word for word.</p><p>It has a second part that is also the same.</p>"
+    assert induce([f"<div class=x>{story}<p>Changed on day {i}</p></div>" for i in range(2)]) == ([], None)
+
+
 def test_a_body_of_named_parts_stays_whole():
     assert main_text("".join(f'<div class="text-widget">Part {i}</div>' for i in range(4))) == "Part 0\n\nPart 1\n\nPart 2\n\nPart 3"
 

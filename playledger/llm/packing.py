@@ -11,6 +11,7 @@ Repeated rows are packed as often as they come.
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import json
 import os
@@ -155,51 +156,91 @@ def best_fit(sizes: np.ndarray, most: int) -> np.ndarray:
     return bins
 
 
-def swap_search(sizes: np.ndarray, bins: np.ndarray, most: int, patience: int = 50) -> np.ndarray:
-    """Empty bins by moving one item, or swapping one or two for a smaller one.
+class Bins:
+    """Bins with their items, and what could make way in those with room.
+
+    ``places[n]`` is a heap of places that take a group of size ``n`` in: the size of
+    the item that must leave, the item, and its bin; free room is an item -1 of size 0.
+    Changes leave old places behind, so each is checked when its turn comes."""
+
+    def __init__(self, sizes: np.ndarray, bins: np.ndarray, most: int):
+        self.most, self.sizes, self.bins = most, sizes.tolist(), bins.tolist()
+        self.fill = np.bincount(bins, weights=sizes).astype(np.int64).tolist()
+        self.items: list[set[int]] = [set() for _ in self.fill]
+        for item, b in enumerate(self.bins):
+            self.items[b].add(item)
+
+    def open_all(self) -> None:
+        self.places: list[list[tuple[int, int, int]]] = [[] for _ in range(self.most + 1)]
+        self.least = np.full(self.most + 1, self.most + 1)  # size of the first of each heap
+        for b in range(len(self.fill)):
+            self.open(b)
+
+    def open(self, b: int) -> None:
+        room = self.most - self.fill[b]
+        if room and self.fill[b]:
+            for size, item in [(0, -1), *((self.sizes[item], item) for item in self.items[b])]:
+                heapq.heappush(self.places[size + room], (size, item, b))
+                self.least[size + room] = self.places[size + room][0][0]
+
+    def improve(self, source: int) -> bool:
+        """Take the step that moves most out of ``source`` into a bin at least as full; false if there is none."""
+        alike: dict[int, list[int]] = {}  # a bin has room for few different sizes, so all pairs of them are tried
+        for item in self.items[source]:
+            alike.setdefault(self.sizes[item], []).append(item)
+        groups = {size: items[:1] for size, items in alike.items()}
+        for one, other in itertools.combinations_with_replacement(alike, 2):
+            if one != other or len(alike[one]) > 1:
+                groups.setdefault(one + other, alike[one][:2] if one == other else [alike[one][0], alike[other][0]])
+        sizes = np.array(list(groups))
+        while True:
+            least = np.minimum.accumulate(self.least[::-1])[::-1]  # a place that takes a group takes smaller ones too
+            gains = sizes - least[sizes]
+            size = int(sizes[gains.argmax()])
+            if gains.max() <= 0:
+                return False
+            takes = size + int(np.argmax(self.least[size:] == least[size]))
+            leaving, item, target = self.places[takes][0]
+            if (target != source and self.fill[target] >= self.fill[source] and leaving + self.most - self.fill[target] == takes
+                    and (item < 0 or self.bins[item] == target)):
+                break
+            heapq.heappop(self.places[takes])
+            self.least[takes] = self.places[takes][0][0] if self.places[takes] else self.most + 1
+        for moved, old, new in [*((x, source, target) for x in groups[size]), *([(item, target, source)] if item >= 0 else [])]:
+            self.items[old].remove(moved)
+            self.items[new].add(moved)
+            self.bins[moved] = new
+        self.fill[target] += size - leaving
+        self.fill[source] -= size - leaving
+        self.open(target)
+        return True
+
+
+def swap_search(sizes: np.ndarray, bins: np.ndarray, most: int) -> np.ndarray:
+    """Empty bins by moving one or two items, or swapping them for a smaller one.
 
     Items leave the emptiest bin for fuller ones, so each step raises the sum of
-    squared fills.  A bin that no step improves is set aside; the search ends at
-    the least possible number of bins or after ``patience`` such bins in a row.
+    squared fills.  The search ends at the least possible number of bins, or when
+    no step is left for any bin.
     """
-    bins = bins.copy()
-    fill = np.bincount(bins, weights=sizes).astype(np.int64)
-    least, given_up, failures = -(-int(sizes.sum()) // most), np.zeros(len(fill), bool), 0
-    while failures < patience and (fill > 0).sum() > least:
-        candidates = np.flatnonzero((fill > 0) & (fill < most) & ~given_up)
-        if not len(candidates):
-            break
-        source = candidates[np.argmin(fill[candidates])]
-        improved = True
-        while fill[source] and improved:
-            own = np.flatnonzero(bins == source)
-            room = most - fill
-            room[(fill == 0) | (fill < fill[source])] = 0
-            room[source] = 0
-            improved, inner = False, np.flatnonzero(room[bins] > 0)
-            for group in itertools.chain(((i,) for i in own), itertools.combinations(own[:40], 2)):
-                size = int(sizes[list(group)].sum())
-                fits = np.flatnonzero(room >= size)
-                if len(fits):
-                    target = fits[np.argmin(room[fits])]
-                    bins[list(group)] = target
-                    gain = size
-                else:
-                    gains = size - sizes[inner]
-                    gains[gains > room[bins[inner]]] = 0
-                    best = int(np.argmax(gains)) if len(gains) else 0
-                    if not len(gains) or gains[best] <= 0:
-                        continue
-                    gain, target = int(gains[best]), bins[inner[best]]
-                    bins[inner[best]] = source
-                    bins[list(group)] = target
-                fill[target] += gain
-                fill[source] -= gain
+    least, state = -(-int(sizes.sum()) // most), Bins(sizes, bins, most)
+    used, improved = len(state.fill) - state.fill.count(0), True
+    while improved and used > least:
+        improved = False
+        state.open_all()
+        waiting = [(fill, b) for b, fill in enumerate(state.fill) if 0 < fill < most]
+        heapq.heapify(waiting)
+        while waiting and used > least:
+            fill, source = heapq.heappop(waiting)
+            if fill != state.fill[source]:  # it took something in: its turn comes later
+                if state.fill[source] < most:
+                    heapq.heappush(waiting, (state.fill[source], source))
+                continue
+            while state.fill[source] and state.improve(source):
                 improved = True
-                break
-        failures = 0 if not fill[source] else failures + 1
-        given_up[source] = bool(fill[source])
-    return bins
+            used -= not state.fill[source]
+            state.open(source)
+    return np.array(state.bins, np.int64)
 
 
 def pack_sizes(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -215,21 +256,22 @@ def pack_sizes(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every row of ``pieces`` (any columns, with a ``length`` up to ``most``) its
-    ``sequence_id`` and ``offset``.
+    ``sequence_id`` and ``offset``, in place of columns with these names.
 
     Pieces are dealt at random into groups of about ``group_pieces``, each packed
     in one task; a group wastes at most a sequence more than packing all at once.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    dealt = pieces.select(*kept).withColumn("_group", F.pmod(F.xxhash64(*kept), F.lit(groups)).cast("long"))
+    group = "_group" + "_" * max(map(len, kept))  # longer than any given name
+    dealt = pieces.select(*[F.col(f"`{c}`") for c in kept]).withColumn(group, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in kept]), F.lit(groups)).cast("long"))
     schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = pack_sizes(rows["length"].to_numpy(np.int64), most)
-        return rows.assign(sequence_id=(rows["_group"].to_numpy(np.int64) << 32) + bins, offset=offsets)
+        return rows.assign(sequence_id=(rows[group].to_numpy(np.int64) << 32) + bins, offset=offsets)
 
-    return dealt.groupBy("_group").applyInPandas(pack_group, schema).drop("_group")
+    return dealt.groupBy(group).applyInPandas(pack_group, schema).drop(group)
 
 
 def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:

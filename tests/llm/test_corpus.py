@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,7 +15,7 @@ from playledger.llm.close_vectors import close_vectors
 from playledger.llm.decontamination import find_leaks
 from playledger.llm.languages import identify_languages
 from playledger.llm.near_duplicates import band_names, band_rows, near_duplicates, slot_minima
-from playledger.llm.packing import pack, token_pieces
+from playledger.llm.packing import best_fit, pack, swap_search, token_pieces
 from playledger.llm.page_text import Shapes, extract_text, induce, main_text, parse
 from playledger.llm.quality import score_quality
 from playledger.llm.repeated_lines import remove_repeated_lines
@@ -136,6 +137,40 @@ def test_packing_is_a_round_trip(docs):
         assert sum(n for _, n in places) <= 64
 
 
+def _steps(bins: list[list[int]], most: int):
+    """Every move of one or two items, or swap of them for one, that makes a fuller bin fuller still."""
+    for source, target in itertools.permutations(filter(None, bins), 2):
+        if sum(target) >= sum(source):
+            for group in [*((x,) for x in source), *itertools.combinations(source, 2)]:
+                for back in [0, *target]:
+                    if back < sum(group) <= most - sum(target) + back:
+                        yield source, target, group, back
+
+
+def test_packing_search_leaves_no_step():
+    draw = np.random.default_rng(3)
+    for most, low, high, count in [(30, 8, 20, 40), (100, 26, 45, 60), (64, 1, 64, 50), (20, 1, 6, 80), (50, 17, 26, 33), (9, 5, 9, 12), (9, 9, 10, 1)]:
+        for _ in range(6):
+            sizes = draw.integers(low, high, count)
+            first = best_fit(sizes, most)
+            found = swap_search(sizes, first, most)
+            bins = [sizes[found == b].tolist() for b in range(first.max() + 1)]
+            used = sum(map(bool, bins))
+            assert sum(map(len, bins)) == count and max(map(sum, bins)) <= most and used <= first.max() + 1
+            assert used == -(-sizes.sum() // most) or not list(_steps(bins, most))
+
+
+def test_packing_search_empties_bins_that_best_fit_fills():
+    sizes = np.random.default_rng(1).integers(600, 1200, 300)
+    first = best_fit(sizes, 2048)
+    assert len(np.unique(swap_search(sizes, first, 2048))) < len(np.unique(first))
+
+
+def test_packing_keeps_columns_named_like_inner_ones(spark):
+    rows = pack(spark.createDataFrame([(3, "a", 7), (4, "b", None)], "length long, _group string, `odd.name` long"), 8).collect()
+    assert sorted((r["_group"], r["odd.name"] or 0) for r in rows) == [("a", 7), ("b", 0)] and len({r.sequence_id for r in rows}) == 1
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     first, second = "one two three four five six seven eight".split(), "red green blue black white brown pink grey".split()
     items = spark.createDataFrame([(1, " ".join(first + second)), (2, "too short"), (3, None)], "item_id long, text string")

@@ -263,15 +263,16 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     """
     groups = max(1, -(-pieces.count() // group_pieces))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    group = "_group" + "_" * max(map(len, kept))  # longer than any given name
-    dealt = pieces.select(*[F.col(f"`{c}`") for c in kept]).withColumn(group, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in kept]), F.lit(groups)).cast("long"))
-    schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    # Given columns go by number meanwhile, so their names cannot clash with those used here.
+    numbered = pieces.select(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(kept)])
+    dealt = numbered.withColumn("group", F.pmod(F.xxhash64(*numbered.columns), F.lit(groups)).cast("long"))
+    schema, length = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())]), f"c{kept.index('length')}"
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = pack_sizes(rows["length"].to_numpy(np.int64), most)
-        return rows.assign(sequence_id=(rows[group].to_numpy(np.int64) << 32) + bins, offset=offsets)
+        bins, offsets = pack_sizes(rows[length].to_numpy(np.int64), most)
+        return rows.assign(sequence_id=(rows["group"].to_numpy(np.int64) << 32) + bins, offset=offsets)
 
-    return dealt.groupBy(group).applyInPandas(pack_group, schema).drop(group)
+    return dealt.groupBy("group").applyInPandas(pack_group, schema).drop("group").toDF(*kept, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:

@@ -28,6 +28,20 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the hash's base and of its inverse."""
+    powers = np.stack([np.full(count, _ODD, np.uint64), np.full(count, _ODD_INVERSE, np.uint64)])
+    powers[:, 0] = 1
+    return np.cumprod(powers, axis=1, dtype=np.uint64)
+
+
+_POWERS = _powers(SLICE_BYTES + 1)  # enough for all but long texts
+
+
+def _translate(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     with np.errstate(over="ignore"):
@@ -78,26 +92,19 @@ def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: bool
     """Split every text at ``separators`` (by byte); ``fold`` lower-cases A-Z first."""
     data, offsets = text_bytes(texts)
     if fold:
-        data = _LOWER[data]
-    inside = ~separators[data]
-    before = np.empty_like(inside)
-    before[1:] = inside[:-1]
-    firsts = offsets[:-1][offsets[:-1] < len(data)]
-    before[firsts] = False
-    start = np.flatnonzero(inside & ~before)
-    after = np.empty_like(inside)
-    after[:-1] = inside[1:]
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
-    end = np.flatnonzero(inside & ~after) + 1
+        data = _translate(data, _LOWER)
+    inside = _translate(data, (~separators).view(np.uint8)).view(bool)
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1]
+    last[:-1] &= ~inside[1:]
+    for edges, found in ((offsets[:-1][offsets[:-1] < len(data)], first), (offsets[1:][offsets[1:] > 0] - 1, last)):
+        found[edges] = inside[edges]
+    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    powers, back = (_POWERS[:, : len(data) + 1] if len(data) < _POWERS.shape[1] else _powers(len(data) + 1))
     with np.errstate(over="ignore"):
-        powers = np.full(len(data) + 1, _ODD, np.uint64)
-        powers[0] = 1
-        np.cumprod(powers, out=powers)
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
-        back = np.full(len(data) + 1, _ODD_INVERSE, np.uint64)
-        back[0] = 1
-        np.cumprod(back, out=back)
+        np.multiply(_BYTE_CODES[data], powers[:-1], out=sums[1:])
+        np.cumsum(sums, out=sums)
     text = np.searchsorted(offsets, start, side="right") - 1
     words = Words(start, text, start, end, data, offsets, sums, back)
     words.names = words.named(start, end)

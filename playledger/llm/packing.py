@@ -29,7 +29,7 @@ from playledger.llm.words import slices
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 100_000
 END = np.uint32(0).tobytes()
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from playledger.llm.components import components
 from playledger.llm.tables import keep, read_table
 
-BLOCK_VECTORS = 4096
+BLOCK_NUMBERS = 2**19
+BLOCKS_A_PART = 2
 STRIP_VECTORS = 512
 CHECKED_PAIRS = 20_000
 
@@ -70,35 +71,35 @@ def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _tile(blocks: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    parts = []
-    for x in blocks.sort_values("block").itertuples():
-        nodes = np.frombuffer(x.nodes, np.int64)
-        shape = (len(nodes), -1)
-        parts.append((nodes, np.frombuffer(x.rounded, np.int8).reshape(shape), np.frombuffer(x.step, np.float64), np.frombuffer(x.moved, np.float64),
-                      np.frombuffer(x.unit, np.float64).reshape(shape)))
-    left, right, same = parts[0], parts[-1], len(parts) == 1
-    offset = 0 if same else len(left[0])
-    nodes = left[0] if same else np.r_[left[0], right[0]]
+def _block_of(row, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's nodes, rounded vectors, how far rounding moved them, and unit vectors."""
+    nodes, step = np.frombuffer(getattr(row, f"{side}_nodes"), np.int64), np.frombuffer(getattr(row, f"{side}_step"), np.float64)
+    rounded = np.frombuffer(getattr(row, f"{side}_rounded"), np.int8).reshape(len(nodes), -1) * step[:, None].astype(np.float32)
+    unit = np.frombuffer(getattr(row, f"{side}_unit"), np.float64).reshape(len(nodes), -1)
+    return nodes, rounded, np.frombuffer(getattr(row, f"{side}_moved"), np.float64)[:, None], unit
+
+
+def _tile(row, threshold: float) -> pd.DataFrame:
+    same = row.left_block == row.right_block
+    ids, rounded, moved, unit = _block_of(row, "left")
+    other_ids, other_rounded, other_moved, other_unit = _block_of(row, "right")
+    offset = 0 if same else len(ids)
+    nodes = ids if same else np.r_[ids, other_ids]
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    # 32-bit sums of products of 8-bit numbers can be off by this much for wide vectors.
-    slack = 1e-6 + left[1].shape[1] * 2.0**-22
-    columns = right[1].astype(np.float32).T
-    for at in range(0, len(left[0]), STRIP_VECTORS):
-        rows = slice(at, at + STRIP_VECTORS)
-        bound = left[1][rows].astype(np.float32) @ columns
-        bound *= left[2][rows, None].astype(np.float32)
-        bound *= right[2][None, :].astype(np.float32)
-        # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |x'| <= 1 + |x - x'|
-        moved = left[3][rows]
-        worst = moved[:, None] + (1 + moved.max()) * right[3][None, :] + slack
-        i, j = np.nonzero(bound >= (threshold - worst).astype(np.float32))
+    # 32-bit sums of products can be off by this much for wide vectors.
+    slack = 1e-6 + rounded.shape[1] * 2.0**-22
+    # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |x'| <= 1 + |x - x'|.  Two more
+    # columns add this distance, so one product of matrices gives the bounds themselves.
+    rows = np.hstack([rounded, moved, np.ones_like(moved)]).astype(np.float32)
+    columns = np.hstack([other_rounded, np.ones_like(other_moved), (1 + moved.max()) * other_moved + slack]).astype(np.float32).T
+    for at in range(0, len(ids), STRIP_VECTORS):
+        i, j = np.divmod(np.flatnonzero(rows[at : at + STRIP_VECTORS] @ columns >= np.float32(threshold)), len(other_ids))
         i += at
         if same:
             i, j = i[i < j], j[i < j]
         for k in range(0, len(i), CHECKED_PAIRS):
             a, b = i[k : k + CHECKED_PAIRS], j[k : k + CHECKED_PAIRS]
-            close = np.einsum("nd,nd->n", left[4][a], right[4][b]) >= threshold
+            close = np.einsum("nd,nd->n", unit[a], other_unit[b]) >= threshold
             a, b = a[close], b[close] + offset
             links += np.bincount(a, minlength=len(nodes)) + np.bincount(b, minlength=len(nodes))
             root = join_groups(root, a, b)
@@ -106,22 +107,35 @@ def _tile(blocks: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[met], "links": links[met], "group": nodes[root[met]]})
 
 
+def _tiles(blocks: DataFrame, count: int) -> DataFrame:
+    """Every two blocks of one width side by side, each also with itself.
+
+    Tasks read the blocks they compare from where one shuffle has put them, so
+    nothing is stored a tile, of which there are as many as blocks squared.
+    """
+    spread = blocks.repartition(-(-count // BLOCKS_A_PART))
+    left, right = (spread.toDF(*[f"{side}_{name}" for name in blocks.columns]) for side in ("left", "right"))
+    return left.join(right.hint("shuffle_replicate_nl"), F.expr("left_width = right_width AND left_block <= right_block"))
+
+
 def close_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """For each row of ``vectors`` (``vec_id``, ``embedding``): ``n_links``, the number of
     others with a cosine of at least ``threshold``; ``component_id``, the least id it is
     linked to, directly or through others; ``kept``, whether that is its own."""
     rows = keep(vectors.select(F.col("vec_id").cast("long"), "embedding").withColumn("node", F.monotonically_increasing_id()), "vectors")
     usable = rows.select("node", "embedding").mapInArrow(_usable, "node long, width long, vector binary")
-    count = max(1, -(-rows.count() // BLOCK_VECTORS))
+    numbers = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(0)))).first()[0] or 0
+    count = max(1, -(-numbers // BLOCK_NUMBERS))
     blocks = keep(
         usable.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(count))).groupBy("width", "block")
         .applyInPandas(_block, "width long, block long, nodes binary, rounded binary, step binary, moved binary, unit binary"), "vector-blocks")
-    # Each block goes to every tile it is part of.
-    tiles = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = keep(tiles.groupBy("width", "low", "high").applyInPandas(
-        lambda key, pair: _tile(pair, threshold) if len(pair) == 1 + (key[1] != key[2]) else pd.DataFrame({"node": [], "links": [], "group": []}),
-        "node long, links long, group long"), "vector-links")
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield _tile(row, threshold)
+
+    found = keep(_tiles(blocks, count).mapInPandas(links, "node long, links long, group long"), "vector-links")
     linked = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     groups = components(found.select(F.col("node").alias("a"), F.col("group").alias("b")))
     placed = rows.select("vec_id", "node").join(linked, "node", "left").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

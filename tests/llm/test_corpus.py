@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+from playledger.llm import close_vectors as close_vectors_module
 from playledger.llm.close_vectors import close_vectors
 from playledger.llm.decontamination import find_leaks
 from playledger.llm.languages import identify_languages
@@ -194,6 +195,23 @@ def test_close_vectors_match_brute_force(spark):
     assert all(r.n_links == 0 and r.kept for r in found if 100 <= r.vec_id < 105)
 
 
+def test_close_vectors_in_many_blocks_store_nothing_a_tile(spark, monkeypatch, capsys):
+    monkeypatch.setattr(close_vectors_module, "BLOCK_NUMBERS", 64)
+    draw = np.random.default_rng(5)
+    vectors = np.repeat(draw.normal(size=(12, 8)), 8, axis=0) + draw.normal(size=(96, 8)) * 0.15
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    found = close_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+    blocks = spark.range(9).selectExpr("8L AS width", "id AS block", "binary('') AS unit")
+    tiles = close_vectors_module._tiles(blocks, 9)
+    assert tiles.count() == 45
+    tiles.explain()
+    plan = capsys.readouterr().out
+    # Blocks are shuffled before they are paired, never after.
+    assert "CartesianProduct" in plan and "Exchange" not in plan.split("CartesianProduct")[0]
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = ('<body><header>Site</header><nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>One <i>t</i>wo<br>three<p>Four</article>'
             '<div class="comments"><p>Nice</p></div><script>"<p>"</script><footer>End</footer>')

@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import wraps
+from functools import reduce, wraps
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -67,6 +68,7 @@ def _clears_staging(load: Callable) -> Callable:
     return run
 
 
+@_clears_staging
 def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime) -> InsertResult:
     """Keep each distinct landed response once.
 
@@ -75,14 +77,19 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame, now: datetime)
     Copies of one response share (source, fetch_id, page) and are equal, so
     the batch is the same however often it is recomputed and needs no
     staging; the fetch dates it touches come from a light scan of
-    ``fetched_at`` alone.
+    ``fetched_at`` alone.  Only responses that have copies are shuffled to drop
+    these; their keys are staged, so Spark knows how few they are.
     """
-    batch = responses.dropDuplicates(["source", "fetch_id", "page"]).select(
+    keys = ["source", "fetch_id", "page"]
+    repeated = warehouse.stage(responses.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"repeated_{k}") for k in keys]), "copied")
+    copied = reduce(and_, [F.col(k).eqNullSafe(F.col(f"repeated_{k}")) for k in keys])
+    once = responses.join(repeated, copied, "left_anti").unionByName(responses.join(repeated, copied, "left_semi").dropDuplicates(keys))
+    batch = once.select(
         "source", "listener_id", "fetch_id", "page", "fetched_at", "file_name", "username", "body",
         F.lit(now).alias("archived_at"), utc_date(F.col("fetched_at")).alias("fetch_date"),
     )
     return warehouse.insert_absent(
-        "response_archive", batch, ["source", "fetch_id", "page"], "fetch_date", stage=False, count=False,
+        "response_archive", batch, keys, "fetch_date", stage=False, count=False,
     )
 
 
@@ -157,7 +164,7 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
     def log_batch(months: list | None) -> None:
         warehouse.append("play_batches", warehouse.spark.createDataFrame([(batch_id, months, now)], warehouse.schema("play_batches")))
 
-    parsed = warehouse.stage(play_src.parse_play_pages(pages), "play_items")
+    parsed = warehouse.stage(play_src.parse_play_pages(pages).withColumn("row_id", F.monotonically_increasing_id()), "play_items")
     status = play_src.parsed_status(parsed).dropDuplicates(["fetch_id"]).select(
         "*", ledger.run_id(PLAYS_PIPELINE, F.col("fetch_id")).alias("run_id"),
         F.lit(PLAYS_PIPELINE).alias("pipeline_name"), F.col("fetched_at").alias("started_at"),
@@ -167,16 +174,13 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
         if archive:
             archive_responses(warehouse, play_responses(pages), now)
         items = play_src.parsed_items(parsed)
-        winners = first_per_key(
-            items.where(F.col("played_at").isNotNull()),
-            ["listener_id", "played_at"], ["fetched_at", "file_name", "position"],
-        )
-        batch = winners.select(
-            "listener_id", "played_at", "track_id", F.col("item").alias("payload"), "fetch_id", "file_name",
+        plays = items.where(F.col("played_at").isNotNull()).select(
+            "row_id", "position", "listener_id", "played_at", "track_id", F.col("item").alias("payload"), "fetch_id", "file_name",
             "fetched_at", F.lit(now).alias("ingested_at"), F.lit(batch_id).alias("batch_id"),
             utc_month(F.col("played_at")).alias("event_month"),
         )
-        result = warehouse.insert_absent("raw_recently_played", batch, ["listener_id", "played_at"], announce=log_batch)
+        result = warehouse.insert_first("raw_recently_played", plays, ["row_id", "position"], ["listener_id", "played_at"],
+                                        ["fetched_at", "file_name", "position"], announce=log_batch)
         _advance(warehouse, cur.play_cursors(items), now)
         won = (
             warehouse.read("raw_recently_played")
@@ -202,7 +206,7 @@ def ingest_recent_plays(warehouse: Warehouse, pages: DataFrame, now: datetime |
 
 def _page_states(parsed: DataFrame, now: datetime) -> DataFrame:
     """Per landed page: error flag, stated total, item count and dated range."""
-    status = parsed.drop("tracks").dropDuplicates(["fetch_id", "page"])
+    status = parsed.drop("tracks", "row_id").dropDuplicates(["fetch_id", "page"])
     dated = cur.dated_scrobble_items(scrob_src.parsed_scrobble_items(parsed)).groupBy("fetch_id", "page").agg(
         F.max("event_at").alias("newest_dated_at"),
         F.min(utc_month(F.col("event_at"))).alias("first_event_month"),
@@ -225,7 +229,7 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
     counts every item before filtering, inserted counts raw rows won by it.
     """
     now = now or now_utc()
-    parsed = warehouse.stage(scrob_src.page_status(pages), "scrobble_pages")
+    parsed = warehouse.stage(scrob_src.page_status(pages).withColumn("row_id", F.monotonically_increasing_id()), "scrobble_pages")
     fetches = parsed.groupBy("fetch_id").agg(
         F.max("listener_id").alias("listener_id"),
         F.min("fetched_at").alias("started_at"),
@@ -241,13 +245,13 @@ def ingest_scrobbles(warehouse: Warehouse, pages: DataFrame, now: datetime | Non
         warehouse.insert_absent("scrobble_page_log", _page_states(parsed, now), ["fetch_id", "page"], None)
         items = scrob_src.parsed_scrobble_items(parsed)
         keyed = scrob_ops.key_scrobbles(scrob_ops.normalize_scrobbles(items))
-        winners = first_per_key(keyed, ["listener_id", "event_key"], ["fetched_at", "fetch_id", "page", "position"])
-        batch = winners.select(
-            "listener_id", "event_key", "scrobbled_at", "artist_name", "track_name", "album_name",
+        scrobbles = keyed.select(
+            "row_id", "listener_id", "event_key", "scrobbled_at", "artist_name", "track_name", "album_name",
             F.col("item").alias("payload"), "fetch_id", "page", "position", "fetched_at",
             F.lit(now).alias("ingested_at"), utc_month(F.col("scrobbled_at")).alias("event_month"),
         )
-        result = warehouse.insert_absent("raw_scrobbles", batch, ["listener_id", "event_key"])
+        result = warehouse.insert_first("raw_scrobbles", scrobbles, ["row_id", "position"], ["listener_id", "event_key"],
+                                        ["fetched_at", "fetch_id", "page", "position"])
 
         page_log = warehouse.read("scrobble_page_log").join(fetches.select("fetch_id"), "fetch_id", "left_semi")
         completeness = cur.fetch_completeness(page_log)
@@ -366,7 +370,7 @@ def import_streaming_history(
         elements = export_src.explode_objects(
             docs.where(F.col("reject_reason").isNull()), ["listener_id", "archive_id", "source_file", "uploaded_at", "run_id"]
         )
-        read = warehouse.stage(export_ops.read_export_elements(elements), "export_elements")
+        read = warehouse.stage(export_ops.read_export_elements(elements).withColumn("row_id", F.monotonically_increasing_id()), "export_elements")
         zoneless = read.where(F.col("complete") & ~F.col("zoned")).select(
             "listener_id", "source_file", "position", F.lit("time_without_zone").alias("reason"), "run_id",
         )
@@ -377,13 +381,13 @@ def import_streaming_history(
 
         normalized = read.where(F.col("complete") & F.col("zoned"))
         keyed = export_ops.key_export(normalized)
-        winners = first_per_key(keyed, ["listener_id", "event_key"], ["uploaded_at", "source_file", "archive_id", "position"])
-        batch = winners.select(
-            "listener_id", "event_key", "ended_at", "track_uri", "track_name", "artist_name", "album_name",
+        events = keyed.select(
+            "row_id", "archive_id", "listener_id", "event_key", "ended_at", "track_uri", "track_name", "artist_name", "album_name",
             "ms_played", "source_file", F.col("element").alias("payload"), "uploaded_at", "position", "run_id",
             F.lit(now).alias("ingested_at"), utc_month(F.col("ended_at")).alias("event_month"),
         )
-        result = warehouse.insert_absent("raw_export_history", batch, ["listener_id", "event_key"])
+        result = warehouse.insert_first("raw_export_history", events, ["row_id"], ["listener_id", "event_key"],
+                                        ["uploaded_at", "source_file", "archive_id", "position"])
 
         # One pass over what is stored now gives the counts of files and of runs.
         loaded = docs.where(F.col("reject_reason").isNull()).select("run_id", "listener_id", "source_file").distinct()
@@ -462,9 +466,9 @@ def build_listening_mart(warehouse: Warehouse, now: datetime | None = None,
     done = warehouse.existing_keys("mart_listening_history", keys, "event_month", months).unionByName(
         warehouse.existing_keys("mart_rejects", keys, "event_month", months))
     pending = raw.join(done, keys, "left_anti")
-    flat = warehouse.stage(
-        play_ops.flatten_plays(pending).withColumn("event_month", utc_month(F.col("played_at"))), "mart_batch"
-    )
+    # Only rejected plays need their item again.
+    flat = warehouse.stage(play_ops.flatten_plays(pending).withColumns({
+        "event_month": utc_month(F.col("played_at")), "payload": F.when(F.col("reject_reason").isNotNull(), F.col("payload"))}), "mart_batch")
     good = flat.where(F.col("reject_reason").isNull()).select(
         *play_ops.MART_COLUMNS, F.col("ingested_at").alias("raw_ingested_at"),
         F.lit(now).alias("transformed_at"), "event_month",

@@ -22,7 +22,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,8 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return self.spark.createDataFrame([], schema)
+                # The filter tells the planner that there are no rows, so it drops joins with them.
+                return self.spark.createDataFrame([], schema).where(F.lit(False))
             raise
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -68,7 +69,7 @@ class Warehouse:
             # Rows of a day or month meet in few files, but adaptive execution
             # splits a value that is too large for one writer task.
             out = out.hint("rebalance", *[F.col(p) for p in parts])
-        writer = out.write.mode("append")
+        writer = out.write.mode("append").option("compression", "zstd")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
@@ -92,7 +93,7 @@ class Warehouse:
         """
         path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex}"
         self._staged.append(path)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
     @contextmanager
@@ -136,10 +137,40 @@ class Warehouse:
             self.append(name, fresh)
         return InsertResult(inserted, dates, staged)
 
+    def insert_first(self, name: str, rows: DataFrame, row_id: Sequence[str], keys: Sequence[str], order: Sequence[str],
+                     announce: Callable[[list | None], None] | None = None) -> InsertResult:
+        """Append, for each key not yet in the table, the first of its ``rows`` by ``order``.
+
+        Only keys are shuffled and staged to choose the rows.  ``row_id`` names
+        columns that tell all rows apart and stay the same when ``rows`` are
+        computed again, as they are for the append.  The shorter list, of rows
+        to keep or to leave out, then meets the whole rows; while it is small,
+        these are not shuffled to meet it.
+        """
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        ranked = self.stage(rows.select(*row_id, *keys, "event_month", *[c for c in order if c not in row_id]).withColumn("place", place)
+                            .select(*row_id, *keys, "event_month", "place"), f"{name}-keys")
+        first, later = ranked.where("place = 1"), ranked.where("place > 1").select(*row_id)
+        dates = self.partition_values(first, "event_month")
+        known = self.existing_keys(name, keys, "event_month", dates).toDF(*[f"known_{key}" for key in keys])
+        same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"known_{key}")) for key in keys])
+        fresh = self.stage(first.join(known, same, "left_anti").select(*row_id), f"{name}-fresh")
+        inserted = fresh.count()
+        if inserted:
+            if announce:
+                announce(dates)
+            if inserted * 2 < ranked.count():
+                chosen = rows.join(fresh, list(row_id), "left_semi")
+            else:
+                left_out = later.unionByName(first.join(known, same, "left_semi").select(*row_id))
+                chosen = rows.join(self.stage(left_out, f"{name}-left-out"), list(row_id), "left_anti")
+            self.append(name, chosen)
+        return InsertResult(inserted, dates, ranked)
+
 
 @dataclass
 class InsertResult:
-    """Outcome of an insert-if-absent: rows appended, dates touched, the staged batch."""
+    """Outcome of an insert: rows appended, dates touched, the staged batch or its keys."""
 
     inserted: int
     dates: list | None

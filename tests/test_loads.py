@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -113,3 +114,27 @@ def test_scrobble_load_is_idempotent(spark, odd_dir):
     assert first.inserted > 0 and again.inserted == 0
     keys = loads.raw_scrobbles_table(wh).select("listener_id", "event_key")
     assert keys.distinct().count() == keys.count()
+
+
+def test_first_rows_are_chosen_by_keys_alone(spark, tmp_path, monkeypatch):
+    """Payloads are neither staged nor shuffled to find the first row per key; made-up rows."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    staged = []
+    monkeypatch.setattr(wh, "stage", lambda df, label, stage=wh.stage: staged.append(df.columns) or stage(df, label))
+    schema = "row_id long, position int, listener_id long, played_at timestamp, payload string, fetched_at timestamp, event_month date"
+
+    def insert(*rows):
+        at, month = datetime(2024, 5, 1, tzinfo=timezone.utc), date(2024, 5, 1)
+        made = spark.createDataFrame([(i, p, who, at, text, at, month) for i, p, who, text in rows], schema)
+        return wh.insert_first("raw_recently_played", made.selectExpr("*", *[
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in wh.schema("raw_recently_played") if f.name not in made.columns]),
+            ["row_id", "position"], ["listener_id", "played_at"], ["fetched_at", "position"]).inserted
+
+    stored = lambda: {(r.listener_id, r.payload) for r in wh.read("raw_recently_played").collect()}
+    assert "Join" not in spark.range(3).join(wh.read("raw_recently_played"), F.col("id") == F.col("listener_id"), "left_anti")._jdf.queryExecution().optimizedPlan().toString()
+    assert insert((0, 1, 1, "later"), (1, 0, 1, "first"), (2, 0, None, "nobody")) == 2
+    assert insert((0, 0, 1, "known"), (1, 0, 2, "new"), (1, 1, None, "known"), (1, 2, 2, "later")) == 1
+    assert insert((0, 0, 1, "known"), (1, 0, 3, "new"), (2, 0, 4, "new")) == 2
+    assert insert((0, 0, 1, "known")) == 0
+    assert stored() == {(1, "first"), (None, "nobody"), (2, "new"), (3, "new"), (4, "new")}
+    assert staged and not any("payload" in columns for columns in staged)

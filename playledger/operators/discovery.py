@@ -6,7 +6,7 @@ listeners or artists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.text import casefold
@@ -40,34 +40,52 @@ def artist_albums(plays: DataFrame) -> DataFrame:
     )
 
 
+def albums_in_reach(favourites: DataFrame, albums: DataFrame, names: DataFrame, played: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """Per listener, the first albums of each favourite artist: ``k`` more than they may know of."""
+    pair = ["listener_id", "artist_id"]
+    of_name = albums.groupBy("artist_id", "_folded").agg(F.count(F.lit(1)).alias("albums"))
+    known = names.join(of_name, ["artist_id", "_folded"]).select(*pair, "albums").unionByName(
+        played.join(albums.select("album_id", "artist_id"), "album_id").select(*pair, F.lit(1).cast("long").alias("albums")))
+    reach = favourites.select(*pair).join(known.groupBy(*pair).agg(F.sum("albums").alias("known")), pair, "left")
+    places = reach.select(*pair, F.explode(F.sequence(F.lit(1), (F.coalesce("known", F.lit(0)) + k).cast("int"))).alias("place"))
+    ranking = albums.select("artist_id", "album_id", F.row_number().over(Window.partitionBy("artist_id").orderBy(*order)).alias("place"))
+    return places.join(ranking, ["artist_id", "place"]).select("listener_id", "album_id").distinct()
+
+
 def album_recommendations(plays: DataFrame, favourites_per_listener: int = 5, k: int = 10) -> DataFrame:
     """Albums of each listener's favourite artists that the listener never played.
 
     A release counts as known when the listener played its album id or an
     album of the same artist with the same case-folded name (re-releases).
     Ranked by how many listeners played the album, then newest release, then
-    album id.
+    album id.  ``plays`` is read several times and should be stored.
+
+    An artist's albums are ranked once for everybody.  Who knows ``m`` of them
+    finds ``k`` new ones among the first ``m + k``, so only these are looked at: the
+    rows grow with what listeners have played, not with the catalogue.
     """
     favourites = favourite_artists(plays, favourites_per_listener)
-    albums = artist_albums(plays)
-    candidates = favourites.join(albums, "artist_id").withColumn("_folded", casefold(F.col("album_name")))
+    released = plays.groupBy("album_id").agg(F.max("album_release_date").alias("album_release_date"))
+    albums = artist_albums(plays).drop("album_release_date").join(released, "album_id").withColumn("_folded", casefold(F.col("album_name")))
     heard = plays.where(F.col("album_id").isNotNull()).select(
         "listener_id", "album_id", casefold(F.col("album_name")).alias("_folded"),
         F.explode(F.array_distinct("artist_ids")).alias("artist_id"),
     )
     # Albums of plays that name no artist count as heard, too.
     played = plays.where(F.col("album_id").isNotNull()).select("listener_id", "album_id").distinct()
-    unheard = candidates.join(played, ["listener_id", "album_id"],
-                              "left_anti").join(
-        heard.select("listener_id", "artist_id", "_folded").distinct(), ["listener_id", "artist_id", "_folded"],
-        "left_anti")
+    names = heard.select("listener_id", "artist_id", "_folded").distinct()
+    order = [F.col("album_listeners").desc(), F.col("album_release_date").desc_nulls_last(), F.col("album_id").asc()]
+    near = albums_in_reach(favourites, albums, names, played, order, k).join(played, ["listener_id", "album_id"], "left_anti")
+
+    # An album of several favourite artists counts for each of them.
+    candidates = near.join(albums, "album_id").join(favourites, ["listener_id", "artist_id"])
+    unheard = candidates.join(names, ["listener_id", "artist_id", "_folded"], "left_anti")
     best = unheard.groupBy("listener_id", "album_id").agg(
         F.max("album_listeners").alias("album_listeners"),
         F.max("album_name").alias("album_name"),
         F.max("album_release_date").alias("album_release_date"),
         F.min_by("artist_name", F.struct(F.col("artist_plays") * -1, F.col("artist_id"))).alias("because_of"),
     )
-    order = [F.col("album_listeners").desc(), F.col("album_release_date").desc_nulls_last(), F.col("album_id").asc()]
     return top_k(best, order, k, ("listener_id",)).select(
         "listener_id", "rank", "album_id", "album_name", "album_release_date", "because_of", "album_listeners",
     )

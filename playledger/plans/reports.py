@@ -307,8 +307,11 @@ def render_period_report(spark: SparkSession, source_dir: str, start: str = PERI
 def album_recommendations(spark: SparkSession, source_dir: str, k: int = 10, favourites: int = 5) -> DataFrame:
     """Per listener, unheard albums of their most played artists; ``favourites`` says how many artists count."""
     from playledger.operators import discovery
+    from playledger.plans.jobs import fresh_warehouse
 
-    return discovery.album_recommendations(ListeningSources(spark, source_dir).mart, favourites, k)
+    plays = ListeningSources(spark, source_dir).mart.select(
+        "listener_id", "played_at", "artist_ids", "artist_names", "album_id", "album_name", "album_release_date")
+    return discovery.album_recommendations(fresh_warehouse(spark, "recommendations").stage(plays, "plays"), favourites, k)
 
 
 def artist_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

@@ -32,6 +32,17 @@ def test_recommends_unheard_albums_of_favourites(spark):
     assert set(recs) == {(1, "al2")}
 
 
+def test_album_candidates_do_not_grow_with_the_catalogue(spark, monkeypatch):
+    """Forty made-up listeners of one artist, each with an album of their own: only the first few albums are looked at."""
+    plays = _mart(spark, [(i, "2024-01-01T00:00:00Z", f"t{i}", "T", ["Ann"], ["a1"], f"al{i:02}", f"Album {i}", "2020") for i in range(40)])
+    looked_at = []
+    reach = discovery.albums_in_reach
+    monkeypatch.setattr(discovery, "albums_in_reach", lambda *args: looked_at.append(reach(*args)) or looked_at[0])
+    found = {(r.listener_id, r.rank): r.album_id for r in discovery.album_recommendations(plays, 5, 3).collect()}
+    assert found == {(i, n): f"al{j:02}" for i in range(40) for n, j in enumerate([j for j in range(5) if j != i][:3], 1)}
+    assert looked_at[0].count() <= 40 * 5
+
+
 def test_recommends_artists_never_played(spark):
     plays = _mart(spark, [(listener, f"2024-01-{day:02}T00:00:00Z", "t", "T", [artist], [artist], "al", "Al", "2020") for day, (listener, artist) in enumerate(
         [(1, "a"), (1, "b"), (2, "a"), (2, "c"), (2, "c"), (2, "d"), (3, "e")], 1)])

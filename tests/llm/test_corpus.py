@@ -9,9 +9,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.llm import close_vectors as close_vectors_module
+from playledger.llm import repeated_lines
 from playledger.llm.close_vectors import close_vectors
 from playledger.llm.decontamination import find_leaks
 from playledger.llm.languages import identify_languages
@@ -112,6 +114,30 @@ def test_short_repeated_lines_go(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {0: (texts[0], 0), 1: ("No.\n", 2), 2: ("All rights\nfour three two", 1), 3: (None, 0)}
 
 
+def test_similar_lines_are_found_wherever_they_stand(spark):
+    line = " ".join(f"w{i}" for i in range(20))
+    near, other = line.replace("w3 ", "x "), " ".join(f"v{i}" for i in range(20))
+    texts = ["", "\n\n" + near, None, "\n", near + "\n" + other + "\n", line, "a\r\n" + other.replace("v7 ", "") + "\nlast", "\n" + line + "\n\n"]
+    rows = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == ["", texts[1], None, "\n", other + "\n", "", "a\r\nlast", "\n\n"]
+
+
+def test_two_lines_are_compared_once_at_a_word(monkeypatch):
+    monkeypatch.setattr(repeated_lines, "BLOCK_BYTES", 1)
+    keys = [1, 2, 2, 3, 1, 4, 5, 3]  # equal lines of several batches
+    rows = pa.RecordBatch.from_pydict({"meeting": pa.array([7 << 32 | 10] * 8), "place": pa.array([0] * 8, pa.int32()), "line_key": pa.array(keys)})
+    pairs = []
+
+    def similar(rows, i, j, need):
+        key = rows.column("line_key").to_numpy()
+        pairs.extend(tuple(sorted(pair)) for pair in zip(key[i].tolist(), key[j].tolist()))
+
+    same = np.zeros(8, np.int64)
+    for _ in repeated_lines._by_word((rows.slice(at, 2) for at in range(0, 8, 2)), 0.8, lambda rows: (same[:rows.num_rows], same[:rows.num_rows]), similar):
+        pass
+    assert sorted(pairs) == list(itertools.combinations(range(1, 6), 2))
+
+
 def test_columns_named_like_inner_ones_stay_with_repeated_lines(spark):
     docs = spark.createDataFrame([(1, "a b\nA B", 5, "x", "y", 9), (2, "c", 6, None, "z", 9)], "doc_id int, text string, version int, gone string, row string, n_removed int")
     rows = remove_repeated_lines(docs)
